@@ -37,7 +37,9 @@ def pairs_of_items(frequent_items: DataFrame, group_cols: Sequence[str] = ()) ->
     return joined.where(F.col("_a") < F.col("_b")).select(*group_cols, F.array("_a", "_b").alias("itemset"))
 
 
-def join_prefix(frequent: DataFrame, k: int, group_cols: Sequence[str] = ()) -> DataFrame:
+def join_prefix(
+    frequent: DataFrame, k: int, group_cols: Sequence[str] = (), frequent_rows: int | None = None
+) -> DataFrame:
     """Size-``k`` sets from two frequent ``(k-1)``-sets with equal ``k-2`` prefix.
 
     ``frequent`` has ``group..., itemset`` with every itemset of size ``k-1``.
@@ -51,6 +53,8 @@ def join_prefix(frequent: DataFrame, k: int, group_cols: Sequence[str] = ()) ->
     )
     a = keyed.withColumnRenamed("_last", "_a")
     b = keyed.withColumnRenamed("_last", "_b")
+    if frequent_rows is not None:
+        b = broadcast_if_small(b, frequent_rows)
     return (
         a.join(b, [*group_cols, "_prefix"], "inner")
         .where(F.col("_a") < F.col("_b"))
@@ -80,20 +84,23 @@ def prune_candidates(
     k: int,
     group_cols: Sequence[str] = (),
     frequent_rows: int | None = None,
+    skip_last_two: bool = False,
 ) -> DataFrame:
-    """Keep size-``k`` candidates all of whose ``(k-1)``-subsets are frequent."""
-    subsets = candidates.select(
-        *group_cols,
-        "itemset",
-        F.explode(F.transform("itemset", lambda x: F.array_remove(F.col("itemset"), x))).alias("_sub"),
-    )
+    """Keep size-``k`` candidates all of whose ``(k-1)``-subsets are frequent.
+
+    One left-semi join per subset position; with the frequent table broadcast
+    they run in a single stage with no shuffle.  ``skip_last_two`` skips the
+    subsets that drop the last or second-last item, which are known frequent
+    for candidates made by :func:`join_prefix`.
+    """
     known = frequent.select(*group_cols, F.col("itemset").alias("_sub"))
     if frequent_rows is not None:
         known = broadcast_if_small(known, frequent_rows)
-    return (
-        subsets.join(known, [*group_cols, "_sub"], "left_semi")
-        .groupBy(*group_cols, "itemset")
-        .agg(F.count(F.lit(1)).alias("_present"))
-        .where(F.col("_present") == k)
-        .select(*group_cols, "itemset")
-    )
+    out = candidates
+    positions = range(k - 2) if skip_last_two else range(k)
+    for i in positions:
+        sub = F.concat(F.slice("itemset", 1, i), F.slice("itemset", i + 2, k)) if i > 0 else F.slice(
+            "itemset", 2, k - 1
+        )
+        out = out.withColumn("_sub", sub).join(known, [*group_cols, "_sub"], "left_semi").drop("_sub")
+    return out

@@ -35,18 +35,24 @@ from pyspark.sql import functions as F
 
 from basketmine.operators.baskets import baskets_from_memberships, item_support
 from basketmine.operators.candidates import join_prefix, pairs_of_items, prune_candidates
-from basketmine.operators.support import count_containment, with_thresholds
-from basketmine.runtime import broadcast_if_small, check_positive, materialize
+from basketmine.operators.support import count_containment
+from basketmine.runtime import (
+    broadcast_if_small,
+    check_positive,
+    fits_broadcast,
+    materialize,
+    materialize_counted,
+)
 
 _ALL = "_all"
 
 
 def _prepare_thresholds(min_support, group_cols: Sequence[str]):
     if isinstance(min_support, DataFrame):
-        th = materialize(min_support.select(*group_cols, F.col("min_support").cast("bigint")))
+        th, rows = materialize_counted(min_support.select(*group_cols, F.col("min_support").cast("bigint")))
         if th.where(F.col("min_support") < 1).limit(1).count():
             raise ValueError("every group's min_support must be >= 1")
-        return th
+        return broadcast_if_small(th, rows)
     if isinstance(min_support, bool) or int(min_support) != min_support or int(min_support) < 1:
         raise ValueError(f"min_support must be an integer >= 1, got {min_support!r}")
     return int(min_support)
@@ -54,15 +60,19 @@ def _prepare_thresholds(min_support, group_cols: Sequence[str]):
 
 def _frequent(counted: DataFrame, thresholds, group_cols: Sequence[str]) -> DataFrame:
     if isinstance(thresholds, DataFrame):
-        joined = counted.join(F.broadcast(thresholds), list(group_cols), "inner")
+        joined = counted.join(thresholds, list(group_cols), "inner")
         return joined.where(F.col("support") >= F.col("min_support")).drop("min_support")
     return counted.where(F.col("support") >= F.lit(thresholds))
 
 
+def _pairs_bound(n: int) -> int:
+    return n * (n - 1) // 2
+
+
 class LevelwiseRun:
     """State of one level-wise mining run, exposed level by level.
 
-    ``levels`` holds one checkpointed DataFrame per finished size
+    ``levels`` holds one written table per finished size
     (``group..., itemset, k, support``); after level ``k`` finishes, every
     frequent set of size at most ``k`` is known with its support.
     """
@@ -81,59 +91,60 @@ class LevelwiseRun:
             raise ValueError("a threshold table needs group columns")
         self.max_size = max_size
         self.levels: list[DataFrame] = []
+        self.level_rows: list[int] = []
         self.done = False
         self._trimmed = None
-        self._trimmed_rows = 0
         self._items = None
         self._items_rows = 0
 
     # -- level 1 ---------------------------------------------------------
-    def _level_one(self) -> DataFrame:
+    def _level_one(self):
         counted = item_support(self.memberships, self.groups)
-        frequent = materialize(_frequent(counted, self.thresholds, self.user_groups).select(*self.groups, "item", "support"))
-        self._items = frequent
-        self._items_rows = frequent.count()
+        frequent, rows = materialize_counted(
+            _frequent(counted, self.thresholds, self.user_groups).select(*self.groups, "item", "support")
+        )
+        self._items, self._items_rows = frequent, rows
         level = frequent.select(
             *self.groups,
             F.array("item").alias("itemset"),
             F.lit(1).alias("k"),
             F.col("support").cast("bigint").alias("support"),
         )
-        if self._items_rows:
-            keep = broadcast_if_small(frequent.select(*self.groups, "item"), self._items_rows)
+        if rows and (self.max_size is None or self.max_size > 1):
+            # baskets trimmed to frequent items, reused by every later level
+            keep = broadcast_if_small(frequent.select(*self.groups, "item"), rows)
             trimmed = baskets_from_memberships(
                 self.memberships.join(keep, [*self.groups, "item"], "left_semi"), self.groups
             ).where(F.col("width") >= 2)
             self._trimmed = materialize(trimmed.select(*self.groups, "basket_id", "items"))
-            self._trimmed_rows = self._trimmed.count()
-        return level, self._items_rows
+        return level, rows
 
     # -- level k >= 2 ----------------------------------------------------
-    def _candidates(self, k: int, prev: DataFrame, prev_rows: int) -> DataFrame:
+    def _candidates(self, k: int, prev: DataFrame, prev_rows: int) -> tuple[DataFrame, int]:
+        """Candidates of size ``k`` and an upper bound of their number."""
         if k == 2:
             items = broadcast_if_small(self._items.select(*self.groups, "item"), self._items_rows)
-            return pairs_of_items(items, self.groups)
-        joined = join_prefix(prev.select(*self.groups, "itemset"), k, self.groups)
-        return prune_candidates(joined, prev, k, self.groups, frequent_rows=prev_rows)
+            return pairs_of_items(items, self.groups), _pairs_bound(self._items_rows)
+        joined = join_prefix(prev.select(*self.groups, "itemset"), k, self.groups, frequent_rows=prev_rows)
+        pruned = prune_candidates(joined, prev, k, self.groups, frequent_rows=prev_rows, skip_last_two=True)
+        return pruned, _pairs_bound(prev_rows)
 
     def _level(self, k: int, prev: DataFrame, prev_rows: int):
-        cands = materialize(
-            self._candidates(k, prev, prev_rows).withColumn("cand_id", F.monotonically_increasing_id())
-        )
-        cand_rows = cands.count()
-        if cand_rows == 0:
-            return None, 0
+        cands, bound = self._candidates(k, prev, prev_rows)
+        if not fits_broadcast(bound, k):
+            # the bound is too loose to broadcast on: count exactly
+            cands, bound = materialize_counted(cands)
+            if bound == 0:
+                return None, 0
         baskets = self._trimmed.where(F.size("items") >= k)
-        counted = count_containment(baskets, cands, self.groups, candidate_rows=cand_rows)
-        frequent = _frequent(counted, self.thresholds, self.user_groups)
-        level = frequent.join(cands, [*self.groups, "cand_id"], "inner").select(
+        counted = count_containment(baskets, cands, self.groups, candidate_rows=bound, max_size=k)
+        level = _frequent(counted, self.thresholds, self.user_groups).select(
             *self.groups,
             "itemset",
             F.lit(k).alias("k"),
             F.col("support").cast("bigint").alias("support"),
         )
-        level = materialize(level)
-        return level, level.count()
+        return materialize_counted(level)
 
     def run_level(self) -> bool:
         """Mine the next size; returns False once mining has finished."""
@@ -142,16 +153,15 @@ class LevelwiseRun:
         k = len(self.levels) + 1
         if k == 1:
             level, rows = self._level_one()
-        elif self._trimmed is None or self._trimmed_rows == 0:
+        elif self._trimmed is None:
             level, rows = None, 0
         else:
-            prev = self.levels[-1]
-            level, rows = self._level(k, prev, self._prev_rows)
+            level, rows = self._level(k, self.levels[-1], self.level_rows[-1])
         if rows == 0:
             self.done = True
             return False
         self.levels.append(level)
-        self._prev_rows = rows
+        self.level_rows.append(rows)
         if self.max_size is not None and k >= self.max_size:
             self.done = True
         return True
@@ -240,13 +250,13 @@ def count_candidates(
     join_groups = groups or [_ALL]
     cands = candidates if groups else candidates.withColumn(_ALL, F.lit(0))
     m = memberships if groups else memberships.withColumn(_ALL, F.lit(0))
-    tagged = materialize(
-        cands.select(*join_groups, "itemset", "k").withColumn("cand_id", F.monotonically_increasing_id())
-    )
-    cand_rows = tagged.count()
+    cands, cand_rows = materialize_counted(cands.select(*join_groups, "itemset").distinct())
+    max_k = cands.agg(F.max(F.size("itemset"))).first()[0] or 1
     # baskets only need the items some candidate mentions
-    cand_items = materialize(tagged.select(*join_groups, F.explode("itemset").alias("item")).distinct())
-    keep = broadcast_if_small(cand_items, cand_items.count())
+    cand_items, item_rows = materialize_counted(
+        cands.select(*join_groups, F.explode("itemset").alias("item")).distinct()
+    )
+    keep = broadcast_if_small(cand_items, item_rows)
     m = m.select(*join_groups, "basket_id", "item").join(keep, [*join_groups, "item"], "left_semi")
     by = []
     if chunks is not None:
@@ -255,13 +265,19 @@ def count_candidates(
     baskets = baskets_from_memberships(m, [*join_groups, *by])
     counted = count_containment(
         baskets.select(*join_groups, *by, "basket_id", "items"),
-        tagged.select(*join_groups, "cand_id", "itemset"),
+        cands,
         join_groups,
         candidate_rows=cand_rows,
         by=by,
+        max_size=max_k,
+    )
+    return counted.select(
+        *groups,
+        *by,
+        "itemset",
+        F.size("itemset").cast("int").alias("k"),
+        F.col("support").cast("bigint").alias("support"),
     )
-    out = counted.join(tagged, [*join_groups, "cand_id"], "inner")
-    return out.select(*groups, *by, "itemset", "k", F.col("support").cast("bigint").alias("support"))
 
 
 def mine_two_pass(memberships: DataFrame, s: int, chunks: int = 4, group_cols: Sequence[str] = ()) -> DataFrame:

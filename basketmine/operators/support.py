@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.itemsets import contains_all
-from basketmine.runtime import BROADCAST_ROW_LIMIT
+from basketmine.runtime import fits_broadcast
 
 DEFAULT_SALTS = 32
 
@@ -39,13 +39,16 @@ def containment_matches(
     candidate_rows: int | None = None,
     salts: int = DEFAULT_SALTS,
     carry: Sequence[str] = (),
+    max_size: int = 8,
 ) -> DataFrame:
-    """Rows ``(group..., carry..., basket_id, cand_id)`` for every candidate a
+    """Rows ``(group..., carry..., basket_id, itemset)`` for every candidate a
     basket holds.
 
     ``baskets`` has ``group..., carry..., basket_id, items`` (sorted,
-    distinct); ``candidates`` has ``group..., cand_id, itemset`` (sorted,
-    distinct).  ``carry`` names basket columns passed through to the output.
+    distinct); ``candidates`` has ``group..., itemset`` (sorted, distinct).
+    ``carry`` names basket columns passed through to the output.
+    ``candidate_rows`` is the candidate count or a proven upper bound of it;
+    the candidates are broadcast only when it is within the broadcast limits.
     """
     exploded = baskets.select(
         *group_cols,
@@ -56,13 +59,12 @@ def containment_matches(
     )
     cands = candidates.select(
         *group_cols,
-        "cand_id",
         F.col("itemset").alias("_itemset"),
         F.element_at("itemset", 1).alias("_anchor"),
         F.size("itemset").alias("_k"),
     )
     keys = [*group_cols, "_anchor"]
-    small = candidate_rows is not None and candidate_rows <= BROADCAST_ROW_LIMIT
+    small = candidate_rows is not None and fits_broadcast(candidate_rows, max_size)
     if small:
         joined = exploded.join(F.broadcast(cands), keys, "inner")
     else:
@@ -71,7 +73,7 @@ def containment_matches(
         joined = salted_baskets.join(salted_cands, [*keys, "_salt"], "inner")
     return joined.where(
         (F.col("_pos") + F.col("_k") <= F.size("items")) & contains_all("items", "_itemset")
-    ).select(*group_cols, *carry, "basket_id", "cand_id")
+    ).select(*group_cols, *carry, "basket_id", F.col("_itemset").alias("itemset"))
 
 
 def count_containment(
@@ -81,14 +83,15 @@ def count_containment(
     candidate_rows: int | None = None,
     salts: int = DEFAULT_SALTS,
     by: Sequence[str] = (),
+    max_size: int = 8,
 ) -> DataFrame:
-    """``(group..., by..., cand_id, support)``: baskets holding each candidate,
+    """``(group..., by..., itemset, support)``: baskets holding each candidate,
     counted per group and per basket column ``by`` (such as a chunk id).
 
     Candidates no basket holds get no row.
     """
-    matches = containment_matches(baskets, candidates, group_cols, candidate_rows, salts, carry=by)
-    return matches.groupBy(*group_cols, *by, "cand_id").agg(F.count(F.lit(1)).alias("support"))
+    matches = containment_matches(baskets, candidates, group_cols, candidate_rows, salts, by, max_size)
+    return matches.groupBy(*group_cols, *by, "itemset").agg(F.count(F.lit(1)).alias("support"))
 
 
 def with_thresholds(df: DataFrame, min_support, group_cols: Sequence[str] = ()) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Largest row count of a candidate or frequent-set table that is shipped to
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 # megabytes; beyond it the joins fall back to shuffles.
 BROADCAST_ROW_LIMIT = 200_000
 
+# Largest estimated size of a broadcast side, in bytes.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -60,22 +63,48 @@ def work_dir(spark: SparkSession, name: str, key: str | None = None) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliably checkpoint ``df``: computed once, written to the shared folder,
-    lineage cut.  Lost executors cannot lose it, and loops that build on it do
-    not grow their plans."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once and write it as a Parquet table in the shared
+    checkpoint folder; return a DataFrame reading that table.
+
+    The lineage is cut (later plans start from the files), a lost executor
+    cannot lose the data, and loops that build on it do not grow their plans.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "tables")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
-def row_count(df: DataFrame) -> int:
-    return df.count()
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` plus the number of rows written.
+
+    The count is observed while writing, so it costs no extra job.  After a
+    task retry it can only be too high, never too low; callers use it for
+    emptiness tests and broadcast bounds, where that errs on the safe side.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, "tables")
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(seen.get["rows"])
 
 
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when its exact row count is within ``limit``."""
+    """Mark ``df`` for broadcast when its row count (exact, or a proven upper
+    bound) is within ``limit``."""
     return F.broadcast(df) if rows <= limit else df
 
 
+def itemset_row_bytes(k: int) -> int:
+    """Rough in-memory bytes of one row holding a size-``k`` id array."""
+    return 48 + 8 * k
+
+
+def fits_broadcast(rows: int, k: int) -> bool:
+    """Whether ``rows`` rows of size-``k`` sets may be broadcast."""
+    return rows <= BROADCAST_ROW_LIMIT * 5 and rows * itemset_row_bytes(k) <= BROADCAST_BYTE_LIMIT
+
+
 def fraction_threshold(fraction: float, n: int) -> int:
     """``ceil(fraction * n)`` as an absolute support, at least 1."""
     return max(1, math.ceil(round(fraction * n, 9)))
