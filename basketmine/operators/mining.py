@@ -46,6 +46,20 @@ from basketmine.runtime import (
 
 _ALL = "_all"
 
+# Fewest baskets a chunk should hold in two-pass mining when the chunk count is
+# free to choose: below it the scaled-down threshold is too noisy and pass 1
+# finds far more local sets than exist globally.
+MIN_CHUNK_BASKETS = 1000
+
+# Default most candidate rows one level may count before mining stops with an
+# error.  Low thresholds on wide baskets can ask for more sets than exist
+# atoms; failing loudly beats running for days.  Results are never truncated.
+DEFAULT_CANDIDATE_BUDGET = 50_000_000
+
+
+class MiningBudgetExceeded(RuntimeError):
+    """A level needs more candidates than the budget allows."""
+
 
 def _prepare_thresholds(min_support, group_cols: Sequence[str]):
     if isinstance(min_support, DataFrame):
@@ -77,7 +91,14 @@ class LevelwiseRun:
     frequent set of size at most ``k`` is known with its support.
     """
 
-    def __init__(self, memberships: DataFrame, min_support, group_cols: Sequence[str] = (), max_size=None):
+    def __init__(
+        self,
+        memberships: DataFrame,
+        min_support,
+        group_cols: Sequence[str] = (),
+        max_size=None,
+        candidate_budget: int | None = DEFAULT_CANDIDATE_BUDGET,
+    ):
         if max_size is not None:
             check_positive("max_size", max_size)
         self.user_groups = list(group_cols)
@@ -90,6 +111,7 @@ class LevelwiseRun:
         if isinstance(self.thresholds, DataFrame) and not self.user_groups:
             raise ValueError("a threshold table needs group columns")
         self.max_size = max_size
+        self.candidate_budget = candidate_budget
         self.levels: list[DataFrame] = []
         self.level_rows: list[int] = []
         self.done = False
@@ -136,6 +158,11 @@ class LevelwiseRun:
             cands, bound = materialize_counted(cands)
             if bound == 0:
                 return None, 0
+            if self.candidate_budget is not None and bound > self.candidate_budget:
+                raise MiningBudgetExceeded(
+                    f"size-{k} candidates: {bound} rows exceed the budget of {self.candidate_budget}; "
+                    "raise the support or the budget"
+                )
         baskets = self._trimmed.where(F.size("items") >= k)
         counted = count_containment(baskets, cands, self.groups, candidate_rows=bound, max_size=k)
         level = _frequent(counted, self.thresholds, self.user_groups).select(
@@ -188,14 +215,20 @@ class LevelwiseRun:
 
 
 def mine_levelwise(
-    memberships: DataFrame, min_support, group_cols: Sequence[str] = (), max_size: int | None = None
+    memberships: DataFrame,
+    min_support,
+    group_cols: Sequence[str] = (),
+    max_size: int | None = None,
+    candidate_budget: int | None = DEFAULT_CANDIDATE_BUDGET,
 ) -> DataFrame:
     """All sets with support at least ``min_support`` in each group.
 
     Returns ``group..., itemset, k, support``; ``itemset`` ascending.
     ``max_size`` stops after that size (used by pair-only reports).
+    ``candidate_budget`` makes a level with more candidates raise
+    :class:`MiningBudgetExceeded` (``None`` for no limit).
     """
-    return LevelwiseRun(memberships, min_support, group_cols, max_size).run()
+    return LevelwiseRun(memberships, min_support, group_cols, max_size, candidate_budget).run()
 
 
 # ---------------------------------------------------------------------------
@@ -280,10 +313,31 @@ def count_candidates(
     )
 
 
-def mine_two_pass(memberships: DataFrame, s: int, chunks: int = 4, group_cols: Sequence[str] = ()) -> DataFrame:
-    """SON: chunk-local mining, candidate merge, one exact recount, filter."""
+def effective_chunks(baskets: int, chunks: int, min_chunk_baskets: int = MIN_CHUNK_BASKETS) -> int:
+    """At most ``chunks`` chunks, each holding about ``min_chunk_baskets`` or more.
+
+    The two-pass result does not depend on the chunk count, so fewer, larger
+    chunks are always allowed; they keep the scaled-down threshold meaningful.
+    """
+    return max(1, min(chunks, baskets // max(1, min_chunk_baskets)))
+
+
+def mine_two_pass(
+    memberships: DataFrame,
+    s: int,
+    chunks: int = 4,
+    group_cols: Sequence[str] = (),
+    min_chunk_baskets: int = MIN_CHUNK_BASKETS,
+) -> DataFrame:
+    """SON: chunk-local mining, candidate merge, one exact recount, filter.
+
+    Uses at most ``chunks`` chunks, fewer when chunks would hold under
+    ``min_chunk_baskets`` baskets; the result is the same for any count.
+    """
     s = check_positive("s", s)
     chunks = check_positive("chunks", chunks)
+    baskets = memberships.select("basket_id").distinct().count()
+    chunks = effective_chunks(baskets, chunks, min_chunk_baskets)
     local = mine_chunks(memberships, s, chunks, group_cols)
     candidates = merge_candidates(local, group_cols)
     counted = count_candidates(memberships, candidates, None, group_cols)

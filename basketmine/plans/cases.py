@@ -84,3 +84,100 @@ def case_share(case: int) -> float:
 
 def with_case(df: DataFrame, case: int) -> DataFrame:
     return df.select(F.lit(case).cast("int").alias("case"), "itemset", "k", "support")
+
+
+# ---------------------------------------------------------------------------
+# Building blocks of the two cases, each a query of its own
+# ---------------------------------------------------------------------------
+
+
+def cohort_viewers(spark: SparkSession, tables_dir: str, g: str = MALE) -> DataFrame:
+    """Distinct user ids with a viewers row whose gender equals ``g`` exactly."""
+    return B.cohort_users(tables.viewers(spark, tables_dir), g)
+
+
+def cohort_ratings(spark: SparkSession, tables_dir: str, g: str = MALE) -> DataFrame:
+    """The cohort's rating rows (with a film), as ``user_id, movie_id``."""
+    users = B.cohort_users(tables.viewers(spark, tables_dir), g)
+    return B.cohort_ratings(tables.ratings(spark, tables_dir), users)
+
+
+def viewer_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First-case baskets: each male viewer's distinct films, with width."""
+    return B.baskets_from_memberships(movie_memberships(spark, tables_dir)).select(
+        "basket_id", "items", F.col("width").cast("int").alias("width")
+    )
+
+
+def movie_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Second-case baskets: each film's distinct female raters, with width."""
+    return B.baskets_from_memberships(viewer_memberships(spark, tables_dir)).select(
+        "basket_id", "items", F.col("width").cast("int").alias("width")
+    )
+
+
+def movie_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film, the number of male viewers who rated it."""
+    return B.item_support(movie_memberships(spark, tables_dir)).select(
+        F.col("item").alias("movie_id"), F.col("support").cast("bigint").alias("support")
+    )
+
+
+def viewer_support(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per female viewer, the number of distinct films rated."""
+    return B.item_support(viewer_memberships(spark, tables_dir)).select(
+        F.col("item").alias("user_id"), F.col("support").cast("bigint").alias("support")
+    )
+
+
+def frequent_movies(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
+    """Films held by at least ``s`` first-case baskets."""
+    if s is not None:
+        check_support(s)
+    m = materialize(movie_memberships(spark, tables_dir))
+    s = resolve_support(m, s, FIRST_CASE_SHARE)
+    return (
+        B.item_support(m)
+        .where(F.col("support") >= F.lit(s))
+        .select(F.col("item").alias("movie_id"), F.col("support").cast("bigint").alias("support"))
+    )
+
+
+def basket_width_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many first-case baskets have each width."""
+    return B.width_profile(B.baskets_from_memberships(movie_memberships(spark, tables_dir))).select(
+        "width", F.col("baskets").cast("bigint").alias("baskets")
+    )
+
+
+def _pairs(m: DataFrame, s: int) -> DataFrame:
+    pairs = mine_levelwise(m, s, max_size=2).where(F.col("k") == 2)
+    return pairs.select(
+        F.element_at("itemset", 1).alias("first"),
+        F.element_at("itemset", 2).alias("second"),
+        F.col("support").cast("bigint").alias("support"),
+    )
+
+
+def frequent_movie_pairs(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
+    """Film pairs rated by at least ``s`` of the same male viewers."""
+    if s is not None:
+        check_support(s)
+    m = materialize(movie_memberships(spark, tables_dir))
+    return _pairs(m, resolve_support(m, s, FIRST_CASE_SHARE))
+
+
+def frequent_viewer_pairs(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
+    """Female viewer pairs who rated at least ``s`` of the same films."""
+    if s is not None:
+        check_support(s)
+    m = materialize(viewer_memberships(spark, tables_dir))
+    return _pairs(m, resolve_support(m, s, SECOND_CASE_SHARE))
+
+
+def itemset_size_counts(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
+    """Per set size: how many frequent film sets and their summed support."""
+    frequent = frequent_movie_sets(spark, tables_dir, s)
+    return frequent.groupBy("k").agg(
+        F.count(F.lit(1)).alias("sets"), F.sum("support").cast("bigint").alias("support_sum")
+    )

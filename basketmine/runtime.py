@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 # Largest row count of a candidate or frequent-set table that is shipped to
 # every task.  Rows hold an array of a few longs, so this stays in the tens of
 # megabytes; beyond it the joins fall back to shuffles.
-BROADCAST_ROW_LIMIT = 200_000
+BROADCAST_ROW_LIMIT = 100_000
 
 # Largest estimated size of a broadcast side, in bytes.
-BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -102,7 +102,7 @@ def itemset_row_bytes(k: int) -> int:
 
 def fits_broadcast(rows: int, k: int) -> bool:
     """Whether ``rows`` rows of size-``k`` sets may be broadcast."""
-    return rows <= BROADCAST_ROW_LIMIT * 5 and rows * itemset_row_bytes(k) <= BROADCAST_BYTE_LIMIT
+    return rows <= BROADCAST_ROW_LIMIT * 4 and rows * itemset_row_bytes(k) <= BROADCAST_BYTE_LIMIT
 
 
 def fraction_threshold(fraction: float, n: int) -> int:
