@@ -24,10 +24,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def cohort_members(viewers: DataFrame, value: str = "M", column: str = "gender") -> DataFrame:
+    """User ids of viewers rows whose ``column`` equals ``value`` exactly (case,
+    blanks and Unicode form matter; null never matches); a user may repeat.
+    Enough for semi joins, which never multiply rows."""
+    return viewers.where(F.col(column) == F.lit(value)).select("user_id")
+
+
 def cohort_users(viewers: DataFrame, value: str = "M", column: str = "gender") -> DataFrame:
-    """Distinct user ids having at least one viewers row whose ``column`` equals
-    ``value`` exactly (case, blanks and Unicode form matter; null never matches)."""
-    return viewers.where(F.col(column) == F.lit(value)).select("user_id").distinct()
+    """Distinct user ids having at least one viewers row whose ``column``
+    equals ``value`` exactly."""
+    return cohort_members(viewers, value, column).distinct()
 
 
 def cohort_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
@@ -93,6 +100,6 @@ def ratings_memberships(
 ) -> DataFrame:
     """Distinct memberships of one cohort, baskets keyed ``by`` user or item."""
     rows = ratings if extra_filter is None else ratings.where(extra_filter)
-    pairs = cohort_ratings(rows, cohort_users(viewers, cohort))
+    pairs = cohort_ratings(rows, cohort_members(viewers, cohort))
     keyed = key_by_user(pairs) if by == "user" else key_by_item(pairs)
     return distinct_memberships(keyed)

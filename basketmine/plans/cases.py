@@ -98,7 +98,7 @@ def cohort_viewers(spark: SparkSession, tables_dir: str, g: str = MALE) -> DataF
 
 def cohort_ratings(spark: SparkSession, tables_dir: str, g: str = MALE) -> DataFrame:
     """The cohort's rating rows (with a film), as ``user_id, movie_id``."""
-    users = B.cohort_users(tables.viewers(spark, tables_dir), g)
+    users = B.cohort_members(tables.viewers(spark, tables_dir), g)
     return B.cohort_ratings(tables.ratings(spark, tables_dir), users)
 
 

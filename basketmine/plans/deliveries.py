@@ -145,7 +145,7 @@ def _delivery_case(
     rraw = tables.rating_lines(spark, tables_dir)
     _write(L.rejected_viewer_lines(vraw), _out(spark, output_dir, f"case{case}_viewer_lines_rejected"))
     _write(L.rejected_rating_lines(rraw), _out(spark, output_dir, f"case{case}_rating_lines_rejected"))
-    users = B.cohort_users(L.parse_viewer_lines(vraw), cohort)
+    users = B.cohort_members(L.parse_viewer_lines(vraw), cohort)
     pairs = B.cohort_ratings(L.parse_rating_lines(rraw).select("user_id", "movie_id"), users)
     keyed = B.key_by_user(pairs) if by == "user" else B.key_by_item(pairs)
     m = materialize(B.distinct_memberships(keyed))
@@ -198,7 +198,7 @@ def movie_sets_after_delivery(spark: SparkSession, tables_dir: str, s: int | Non
     """The first case over the loaded tables plus every valid delivered line."""
     if s is not None:
         check_support(s)
-    users = B.cohort_users(_all_viewers(spark, tables_dir), MALE)
+    users = B.cohort_members(_all_viewers(spark, tables_dir), MALE)
     pairs = B.cohort_ratings(_all_ratings(spark, tables_dir), users)
     m = materialize(B.distinct_memberships(B.key_by_user(pairs)))
     return mine_levelwise(m, resolve_support(m, s, FIRST_CASE_SHARE))

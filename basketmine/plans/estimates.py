@@ -40,7 +40,7 @@ SAMPLE_SEED = 17
 
 def approx_movie_support(spark: SparkSession, tables_dir: str, rsd: float = HLL_RELATIVE_ERROR) -> DataFrame:
     """Per film, an estimate of the number of male viewers who rated it."""
-    pairs = B.cohort_ratings(tables.ratings(spark, tables_dir), B.cohort_users(tables.viewers(spark, tables_dir), MALE))
+    pairs = B.cohort_ratings(tables.ratings(spark, tables_dir), B.cohort_members(tables.viewers(spark, tables_dir), MALE))
     return pairs.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_support"))
 
 

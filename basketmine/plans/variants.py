@@ -56,7 +56,7 @@ def monthly_movie_sets(spark: SparkSession, tables_dir: str, share: float = FIRS
 
     A basket is one (viewer, month); ``month`` is rated_at's UTC ``YYYY-MM``.
     """
-    users = B.cohort_users(tables.viewers(spark, tables_dir), MALE)
+    users = B.cohort_members(tables.viewers(spark, tables_dir), MALE)
     rated = tables.ratings(spark, tables_dir).where(F.col("rated_at").isNotNull() & F.col("movie_id").isNotNull())
     m = materialize(
         rated.join(users, "user_id", "left_semi")

@@ -113,7 +113,7 @@ def streaming_rejected_rating_lines(spark: SparkSession, output: str) -> DataFra
 
 
 def _cohort_pairs(spark: SparkSession, tables_dir: str, stream: DataFrame) -> DataFrame:
-    users = B.cohort_users(tables.viewers(spark, tables_dir), MALE)
+    users = B.cohort_members(tables.viewers(spark, tables_dir), MALE)
     return stream.where(F.col("movie_id").isNotNull()).join(users, "user_id", "left_semi")
 
 
