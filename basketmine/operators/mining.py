@@ -67,7 +67,9 @@ def _prepare_thresholds(min_support, group_cols: Sequence[str]):
         if th.where(F.col("min_support") < 1).limit(1).count():
             raise ValueError("every group's min_support must be >= 1")
         return broadcast_if_small(th, rows)
-    if isinstance(min_support, bool) or int(min_support) != min_support or int(min_support) < 1:
+    if not isinstance(min_support, (int, float)) or isinstance(min_support, bool):
+        raise ValueError(f"min_support must be an integer >= 1, got {min_support!r}")
+    if int(min_support) != min_support or int(min_support) < 1:
         raise ValueError(f"min_support must be an integer >= 1, got {min_support!r}")
     return int(min_support)
 

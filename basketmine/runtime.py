@@ -111,12 +111,12 @@ def fraction_threshold(fraction: float, n: int) -> int:
 
 
 def check_support(s) -> int:
-    if s is None or isinstance(s, bool) or int(s) != s or int(s) < 1:
+    if not isinstance(s, (int, float)) or isinstance(s, bool) or int(s) != s or int(s) < 1:
         raise ValueError(f"support must be an integer >= 1, got {s!r}")
     return int(s)
 
 
 def check_positive(name: str, value) -> int:
-    if value is None or isinstance(value, bool) or int(value) != value or int(value) < 1:
+    if not isinstance(value, (int, float)) or isinstance(value, bool) or int(value) != value or int(value) < 1:
         raise ValueError(f"{name} must be an integer >= 1, got {value!r}")
     return int(value)
