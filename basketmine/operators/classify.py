@@ -7,6 +7,8 @@ item (bounded by the item catalogue), broadcast only after an exact count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,6 @@ def train_naive_bayes(memberships: DataFrame, labels: DataFrame, alpha: float =
         F.count(F.when(F.col("label") == 1, 1)).alias("n1"), F.count(F.when(F.col("label") == 0, 1)).alias("n0")
     ).first()
     n1, n0 = counts["n1"], counts["n0"]
-    import math
-
     prior = math.log((n1 + alpha) / (n0 + alpha))
     model = per_item.select(
         "item",

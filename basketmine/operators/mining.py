@@ -100,6 +100,7 @@ class LevelwiseRun:
         group_cols: Sequence[str] = (),
         max_size=None,
         candidate_budget: int | None = DEFAULT_CANDIDATE_BUDGET,
+        distinct: bool = False,
     ):
         if max_size is not None:
             check_positive("max_size", max_size)
@@ -108,7 +109,9 @@ class LevelwiseRun:
         m = memberships
         if not self.user_groups:
             m = m.withColumn(_ALL, F.lit(0))
-        self.memberships = m.select(*self.groups, "basket_id", "item")
+        m = m.select(*self.groups, "basket_id", "item").where(F.col("basket_id").isNotNull() & F.col("item").isNotNull())
+        # an item counts once per basket; skip the shuffle when the caller knows
+        self.memberships = m if distinct else m.distinct()
         self.thresholds = _prepare_thresholds(min_support, self.user_groups)
         if isinstance(self.thresholds, DataFrame) and not self.user_groups:
             raise ValueError("a threshold table needs group columns")
@@ -222,15 +225,17 @@ def mine_levelwise(
     group_cols: Sequence[str] = (),
     max_size: int | None = None,
     candidate_budget: int | None = DEFAULT_CANDIDATE_BUDGET,
+    distinct: bool = False,
 ) -> DataFrame:
     """All sets with support at least ``min_support`` in each group.
 
     Returns ``group..., itemset, k, support``; ``itemset`` ascending.
     ``max_size`` stops after that size (used by pair-only reports).
     ``candidate_budget`` makes a level with more candidates raise
-    :class:`MiningBudgetExceeded` (``None`` for no limit).
+    :class:`MiningBudgetExceeded` (``None`` for no limit).  ``distinct=True``
+    promises the memberships hold no repeated rows, saving a deduplication.
     """
-    return LevelwiseRun(memberships, min_support, group_cols, max_size, candidate_budget).run()
+    return LevelwiseRun(memberships, min_support, group_cols, max_size, candidate_budget, distinct).run()
 
 
 # ---------------------------------------------------------------------------
@@ -253,7 +258,9 @@ def local_threshold(s: int, chunks: int) -> int:
     return max(1, -(-s // chunks))
 
 
-def mine_chunks(memberships: DataFrame, s: int, chunks: int, group_cols: Sequence[str] = ()) -> DataFrame:
+def mine_chunks(
+    memberships: DataFrame, s: int, chunks: int, group_cols: Sequence[str] = (), distinct: bool = False
+) -> DataFrame:
     """Pass 1: every chunk's sets with ``chunks * support >= s``.
 
     Returns ``group..., chunk_id, itemset, k, support`` (chunk support).
@@ -261,7 +268,7 @@ def mine_chunks(memberships: DataFrame, s: int, chunks: int, group_cols: Sequenc
     check_positive("s", s)
     check_positive("chunks", chunks)
     chunked = memberships.withColumn("chunk_id", chunk_key("basket_id", chunks))
-    return mine_levelwise(chunked, local_threshold(s, chunks), [*group_cols, "chunk_id"])
+    return mine_levelwise(chunked, local_threshold(s, chunks), [*group_cols, "chunk_id"], distinct=distinct)
 
 
 def merge_candidates(local_sets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -330,6 +337,7 @@ def mine_two_pass(
     chunks: int = 4,
     group_cols: Sequence[str] = (),
     min_chunk_baskets: int = MIN_CHUNK_BASKETS,
+    distinct: bool = False,
 ) -> DataFrame:
     """SON: chunk-local mining, candidate merge, one exact recount, filter.
 
@@ -340,7 +348,7 @@ def mine_two_pass(
     chunks = check_positive("chunks", chunks)
     baskets = memberships.select("basket_id").distinct().count()
     chunks = effective_chunks(baskets, chunks, min_chunk_baskets)
-    local = mine_chunks(memberships, s, chunks, group_cols)
+    local = mine_chunks(memberships, s, chunks, group_cols, distinct)
     candidates = merge_candidates(local, group_cols)
     counted = count_candidates(memberships, candidates, None, group_cols)
     return counted.where(F.col("support") >= F.lit(s))

@@ -51,7 +51,7 @@ def resolve_support(memberships: DataFrame, s, share: float) -> int:
 
 def mine_case(memberships: DataFrame, s: int) -> DataFrame:
     """Frequent sets of one case: ``itemset, k, support``."""
-    return mine_levelwise(memberships, s)
+    return mine_levelwise(memberships, s, distinct=True)
 
 
 def frequent_movie_sets(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
@@ -151,7 +151,7 @@ def basket_width_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _pairs(m: DataFrame, s: int) -> DataFrame:
-    pairs = mine_levelwise(m, s, max_size=2).where(F.col("k") == 2)
+    pairs = mine_levelwise(m, s, max_size=2, distinct=True).where(F.col("k") == 2)
     return pairs.select(
         F.element_at("itemset", 1).alias("first"),
         F.element_at("itemset", 2).alias("second"),

@@ -150,7 +150,7 @@ def _delivery_case(
     keyed = B.key_by_user(pairs) if by == "user" else B.key_by_item(pairs)
     m = materialize(B.distinct_memberships(keyed))
     s = resolve_support(m, s, share)
-    frequent = _write(mine_levelwise(m, s), _out(spark, output_dir, f"case{case}_{s}_sets"))
+    frequent = _write(mine_levelwise(m, s, distinct=True), _out(spark, output_dir, f"case{case}_{s}_sets"))
     write_report(report_lines(frequent), _out(spark, output_dir, f"case{case}_{s}"))
     return frequent
 
@@ -201,7 +201,7 @@ def movie_sets_after_delivery(spark: SparkSession, tables_dir: str, s: int | Non
     users = B.cohort_members(_all_viewers(spark, tables_dir), MALE)
     pairs = B.cohort_ratings(_all_ratings(spark, tables_dir), users)
     m = materialize(B.distinct_memberships(B.key_by_user(pairs)))
-    return mine_levelwise(m, resolve_support(m, s, FIRST_CASE_SHARE))
+    return mine_levelwise(m, resolve_support(m, s, FIRST_CASE_SHARE), distinct=True)
 
 
 def movie_sets_per_delivery(spark: SparkSession, tables_dir: str, share: float = FIRST_CASE_SHARE) -> DataFrame:
@@ -233,5 +233,5 @@ def movie_sets_per_delivery(spark: SparkSession, tables_dir: str, share: float =
         "day", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item")
     )
     m = materialize(expanded)
-    out = mine_levelwise(m, share_thresholds(m, ["day"], share), ["day"])
+    out = mine_levelwise(m, share_thresholds(m, ["day"], share), ["day"], distinct=True)
     return out.select("day", "itemset", "k", "support")

@@ -2,7 +2,8 @@
 
 * :func:`approx_movie_support`: distinct raters per film with HyperLogLog++
   (``approx_count_distinct``), a fixed-size mergeable sketch per film, so
-  repeated rows never inflate it and no (viewer, film) distinct is shuffled.
+  repeated rows never inflate it and heavy films never shuffle their
+  (viewer, film) pairs; films with small estimates are recounted exactly.
 * :func:`heavy_hitter_movies`: films in at least a share ``phi`` of the
   baskets.  Counts are exact partial aggregates (one pass over the
   memberships), so the reported support is within any ``epsilon`` of the truth.
@@ -26,10 +27,11 @@ from basketmine.operators import baskets as B
 from basketmine.operators.classify import predict_naive_bayes, train_naive_bayes
 from basketmine.operators.mining import count_candidates, mine_levelwise
 from basketmine.plans.cases import FEMALE, FIRST_CASE_SHARE, MALE, movie_memberships, resolve_support
-from basketmine.runtime import check_support, materialize
+from basketmine.runtime import broadcast_if_small, check_support, materialize, materialize_counted
 from basketmine.sources import tables
 
 HLL_RELATIVE_ERROR = 0.01
+EXACT_BELOW = 2_000
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
 SAMPLE_FRACTION = 0.5
@@ -38,10 +40,28 @@ MIN_SAMPLE_BASKETS = 2_000
 SAMPLE_SEED = 17
 
 
-def approx_movie_support(spark: SparkSession, tables_dir: str, rsd: float = HLL_RELATIVE_ERROR) -> DataFrame:
-    """Per film, an estimate of the number of male viewers who rated it."""
-    pairs = B.cohort_ratings(tables.ratings(spark, tables_dir), B.cohort_members(tables.viewers(spark, tables_dir), MALE))
-    return pairs.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_support"))
+def approx_movie_support(
+    spark: SparkSession, tables_dir: str, rsd: float = HLL_RELATIVE_ERROR, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Per film, an estimate of the number of male viewers who rated it.
+
+    Films whose sketch estimate is under ``exact_below`` are recounted
+    exactly: small counts are where a sketch's relative error is largest, and
+    their rows are few.  Larger counts keep the sketch estimate.
+    """
+    pairs = materialize(
+        B.cohort_ratings(tables.ratings(spark, tables_dir), B.cohort_members(tables.viewers(spark, tables_dir), MALE))
+    )
+    sketched, _ = materialize_counted(
+        pairs.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_support"))
+    )
+    light, light_rows = materialize_counted(sketched.where(F.col("est_support") < exact_below).select("movie_id"))
+    exact = (
+        pairs.join(broadcast_if_small(light, light_rows), "movie_id", "left_semi")
+        .groupBy("movie_id")
+        .agg(F.countDistinct("user_id").cast("double").alias("est_support"))
+    )
+    return sketched.where(F.col("est_support") >= exact_below).unionByName(exact)
 
 
 def heavy_hitter_movies(
@@ -81,12 +101,12 @@ def sampled_movie_sets(
     s = resolve_support(m, s, FIRST_CASE_SHARE)
     fraction = max(fraction, min(1.0, MIN_SAMPLE_BASKETS / max(1, n)))
     if fraction >= 1.0:
-        found = mine_levelwise(m, s)
+        found = mine_levelwise(m, s, distinct=True)
     else:
         sample = materialize(sample_baskets(m, fraction, seed))
         n_sample = sample.select("basket_id").distinct().count()
         local = max(1, int(SAMPLE_THRESHOLD_FACTOR * s * n_sample / max(1, n)))
-        candidates = mine_levelwise(sample, local).select("itemset", "k")
+        candidates = mine_levelwise(sample, local, distinct=True).select("itemset", "k")
         found = count_candidates(m, candidates).where(F.col("support") >= F.lit(s))
     return found.select("itemset", "k", F.col("support").cast("double").alias("est_support"))
 

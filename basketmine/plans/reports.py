@@ -7,7 +7,7 @@ it suits small results (a line holds a whole level).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketmine.operators.mining import mine_levelwise
@@ -60,7 +60,7 @@ def movie_sets_report(
         check_support(s)
     m = materialize(movie_memberships(spark, tables_dir))
     s = resolve_support(m, s, FIRST_CASE_SHARE)
-    return _report(spark, mine_levelwise(m, s), 1, s, output_dir)
+    return _report(spark, mine_levelwise(m, s, distinct=True), 1, s, output_dir)
 
 
 def viewer_groups_report(
@@ -71,7 +71,7 @@ def viewer_groups_report(
         check_support(s)
     m = materialize(case_memberships(spark, tables_dir, 2))
     s = resolve_support(m, s, case_share(2))
-    return _report(spark, mine_levelwise(m, s), 2, s, output_dir)
+    return _report(spark, mine_levelwise(m, s, distinct=True), 2, s, output_dir)
 
 
 def run_case(
@@ -90,7 +90,7 @@ def run_case(
         check_support(s)
     m = materialize(case_memberships(spark, tables_dir, case))
     s = resolve_support(m, s, case_share(case))
-    frequent, _ = materialize_counted(mine_levelwise(m, s))
+    frequent, _ = materialize_counted(mine_levelwise(m, s, distinct=True))
     out = output_dir or _default_output(spark)
     with_case(frequent, case).write.mode("overwrite").parquet(f"{report_path(out, case, s)}_sets")
     write_report(report_lines(frequent), report_path(out, case, s))
@@ -112,7 +112,7 @@ def top_movie_pairs(spark: SparkSession, tables_dir: str, n: int = 100) -> DataF
     t = max(1, top_item)
     while True:
         pairs, rows = materialize_counted(
-            mine_levelwise(m, t, max_size=2).where(F.col("k") == 2).select("itemset", "support")
+            mine_levelwise(m, t, max_size=2, distinct=True).where(F.col("k") == 2).select("itemset", "support")
         )
         if rows >= n or t == 1:
             return _ranked(pairs, n)
@@ -125,8 +125,6 @@ def _ranked(pairs: DataFrame, n: int) -> DataFrame:
         F.element_at("itemset", 2).alias("second"),
         F.col("support").cast("bigint").alias("support"),
     ).orderBy(F.desc("support"), "first", "second").limit(n)
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.desc("support"), "first", "second")
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "first", "second", "support")
 

@@ -87,7 +87,7 @@ def resumable_movie_sets(
     cand_dir, result_dir = f"{folder}/{PASS_ONE}", f"{folder}/{PASS_TWO}"
     if not finished(spark, cand_dir):
         baskets = m.select("basket_id").distinct().count()
-        local = mine_chunks(m, s_abs, effective_chunks(baskets, chunks))
+        local = mine_chunks(m, s_abs, effective_chunks(baskets, chunks), distinct=True)
         merge_candidates(local).write.mode("overwrite").parquet(cand_dir)
     if stop_after == PASS_ONE:
         return spark.read.parquet(cand_dir)

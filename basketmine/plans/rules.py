@@ -20,7 +20,7 @@ def _mined(spark: SparkSession, tables_dir: str, s: int | None):
     m = materialize(movie_memberships(spark, tables_dir))
     n = m.select("basket_id").distinct().count()
     s = resolve_support(m, s, FIRST_CASE_SHARE)
-    return m, n, materialize(mine_levelwise(m, s))
+    return m, n, materialize(mine_levelwise(m, s, distinct=True))
 
 
 def movie_association_rules(
@@ -66,4 +66,4 @@ def movie_pair_lift(spark: SparkSession, tables_dir: str, s: int | None = None)
     m = materialize(movie_memberships(spark, tables_dir))
     n = m.select("basket_id").distinct().count()
     s = resolve_support(m, s, FIRST_CASE_SHARE)
-    return R.pair_lift(materialize(mine_levelwise(m, s, max_size=2)), n)
+    return R.pair_lift(materialize(mine_levelwise(m, s, max_size=2, distinct=True)), n)

@@ -36,7 +36,7 @@ def _memberships_and_support(spark, tables_dir, s, share):
 
 
 def _frequent_pairs_and_items(m: DataFrame, s: int):
-    frequent, _ = materialize_counted(mine_levelwise(m, s, max_size=2))
+    frequent, _ = materialize_counted(mine_levelwise(m, s, max_size=2, distinct=True))
     items = frequent.where(F.col("k") == 1).select(F.element_at("itemset", 1).alias("item"))
     pairs = frequent.where(F.col("k") == 2).select("itemset")
     return items, pairs
@@ -74,7 +74,7 @@ def triple_containment(spark: SparkSession, tables_dir: str, s: int | None = Non
 def levelwise_movie_sets(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
     """The first case mined one size at a time until a size yields nothing."""
     m, s = _memberships_and_support(spark, tables_dir, s, FIRST_CASE_SHARE)
-    return mine_levelwise(m, s)
+    return mine_levelwise(m, s, distinct=True)
 
 
 def two_pass_movie_sets(
@@ -83,7 +83,7 @@ def two_pass_movie_sets(
     """The first case mined by SON: chunk-local mining, then one exact recount."""
     check_positive("chunks", chunks)
     m, s = _memberships_and_support(spark, tables_dir, s, FIRST_CASE_SHARE)
-    return mine_two_pass(m, s, chunks)
+    return mine_two_pass(m, s, chunks, distinct=True)
 
 
 def chunk_local_sets(
@@ -92,13 +92,13 @@ def chunk_local_sets(
     """Pass 1: sets with ``chunks * chunk support >= s`` in each chunk."""
     check_positive("chunks", chunks)
     m, s = _memberships_and_support(spark, tables_dir, s, TWO_PASS_STEP_SHARE)
-    return mine_chunks(m, s, chunks).select("chunk_id", "itemset", "k", "support")
+    return mine_chunks(m, s, chunks, distinct=True).select("chunk_id", "itemset", "k", "support")
 
 
 def _candidates(spark, tables_dir, s, chunks):
     check_positive("chunks", chunks)
     m, s = _memberships_and_support(spark, tables_dir, s, TWO_PASS_STEP_SHARE)
-    cands = materialize(merge_candidates(mine_chunks(m, s, chunks)))
+    cands = materialize(merge_candidates(mine_chunks(m, s, chunks, distinct=True)))
     return m, s, cands
 
 

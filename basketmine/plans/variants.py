@@ -47,7 +47,7 @@ def frequent_sets_by_age(spark: SparkSession, tables_dir: str, share: float = FI
         .select("age", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"))
         .distinct()
     )
-    out = mine_levelwise(m, share_thresholds(m, ["age"], share), ["age"])
+    out = mine_levelwise(m, share_thresholds(m, ["age"], share), ["age"], distinct=True)
     return out.select(F.col("age").cast("int").alias("age"), "itemset", "k", "support")
 
 
@@ -67,7 +67,7 @@ def monthly_movie_sets(spark: SparkSession, tables_dir: str, share: float = FIRS
         )
         .distinct()
     )
-    out = mine_levelwise(m, share_thresholds(m, ["month"], share), ["month"])
+    out = mine_levelwise(m, share_thresholds(m, ["month"], share), ["month"], distinct=True)
     return out.select("month", "itemset", "k", "support")
 
 
@@ -84,7 +84,7 @@ def liked_movie_sets(spark: SparkSession, tables_dir: str, s: int | None = None)
             extra_filter=F.col("rating").isin(4, 5),
         )
     )
-    return mine_levelwise(m, resolve_support(m, s, FIRST_CASE_SHARE))
+    return mine_levelwise(m, resolve_support(m, s, FIRST_CASE_SHARE), distinct=True)
 
 
 def genre_memberships(films: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def frequent_genre_sets(spark: SparkSession, tables_dir: str, s: int | None = No
     if s is not None:
         check_support(s)
     m = materialize(genre_memberships(tables.films(spark, tables_dir)))
-    return mine_levelwise(m, resolve_support(m, s, GENRE_SHARE))
+    return mine_levelwise(m, resolve_support(m, s, GENRE_SHARE), distinct=True)
 
 
 def cohort_shared_sets(spark: SparkSession, tables_dir: str, share: float = FIRST_CASE_SHARE) -> DataFrame:
@@ -121,7 +121,7 @@ def cohort_shared_sets(spark: SparkSession, tables_dir: str, share: float = FIRS
         .select("cohort", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"))
         .distinct()
     )
-    mined = materialize(mine_levelwise(m, share_thresholds(m, ["cohort"], share), ["cohort"]))
+    mined = materialize(mine_levelwise(m, share_thresholds(m, ["cohort"], share), ["cohort"], distinct=True))
     male = mined.where(F.col("cohort") == MALE).select("itemset", "k", F.col("support").alias("support_m"))
     female = mined.where(F.col("cohort") == FEMALE).select("itemset", F.col("support").alias("support_f"))
     return male.join(female, "itemset").select("itemset", "k", "support_m", "support_f")
@@ -139,7 +139,7 @@ def recent_movie_pairs(spark: SparkSession, tables_dir: str, days: int = RECENT_
     recent = ratings.where(F.unix_micros("rated_at") > F.lit(start))
     m = materialize(B.ratings_memberships(recent, tables.viewers(spark, tables_dir), MALE, by="user"))
     s = resolve_support(m, None, FIRST_CASE_SHARE)
-    pairs = mine_levelwise(m, s, max_size=2).where(F.col("k") == 2)
+    pairs = mine_levelwise(m, s, max_size=2, distinct=True).where(F.col("k") == 2)
     return pairs.select(
         F.element_at("itemset", 1).alias("first"),
         F.element_at("itemset", 2).alias("second"),

@@ -60,12 +60,16 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (columns in declared order)."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    """Read one table with its declared schema (columns in declared order).
+
+    Declaring the schema skips inference and reads stored timestamps as UTC
+    instants whatever the session time zone (timestamps written without a
+    zone would otherwise be read as local wall-clock values).
+    """
     schema = SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(tables_dir, name))
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
 def films(spark: SparkSession, tables_dir: str) -> DataFrame:
