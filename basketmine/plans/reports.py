@@ -102,14 +102,17 @@ def top_movie_pairs(spark: SparkSession, tables_dir: str, n: int = 100) -> DataF
 
     Exact without counting every co-rated pair: pairs are mined at a support
     threshold that halves until at least ``n`` pairs reach it (or it reaches
-    1); the top ``n`` then all lie among those pairs.
+    1); the top ``n`` then all lie among those pairs.  The first threshold is
+    the support of the ``m``-th most held film, where ``m`` films are the
+    fewest that can form ``n`` pairs.
     """
     n = check_positive("n", n)
     m = materialize(movie_memberships(spark, tables_dir))
-    top_item = m.groupBy("item").count().agg(F.max("count")).first()[0]
-    if top_item is None:
+    fewest = next(c for c in range(2, n + 3) if c * (c - 1) // 2 >= n)
+    top = m.groupBy("item").count().orderBy(F.desc("count")).limit(fewest).agg(F.min("count")).first()[0]
+    if top is None:
         return _ranked(m.limit(0).select(F.array("item", "item").alias("itemset"), F.lit(0).alias("support")), n)
-    t = max(1, top_item)
+    t = max(1, top)
     while True:
         pairs, rows = materialize_counted(
             mine_levelwise(m, t, max_size=2, distinct=True).where(F.col("k") == 2).select("itemset", "support")
