@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.operators import baskets as B
-from basketmine.operators.candidates import extend_candidates, prune_candidates
+from basketmine.operators.candidates import extend_candidates, join_prefix, prune_candidates
 from basketmine.operators.mining import (
     count_candidates,
     merge_candidates,
@@ -43,16 +43,26 @@ def _frequent_pairs_and_items(m: DataFrame, s: int):
 
 
 def candidate_triples(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
-    """Distinct 3-sets made of a frequent pair plus one frequent film."""
+    """Distinct 3-sets made of a frequent pair plus one frequent film.
+
+    By definition this pairs every frequent pair with every frequent film;
+    both sides are frequent-set tables, bounded by the result, not by the
+    ratings.  The miners themselves use the prefix join instead.
+    """
     m, s = _memberships_and_support(spark, tables_dir, s, FIRST_CASE_SHARE)
     items, pairs = _frequent_pairs_and_items(m, s)
     return extend_candidates(pairs, items)
 
 
 def _pruned(m: DataFrame, s: int) -> DataFrame:
-    items, pairs = _frequent_pairs_and_items(m, s)
+    """Triples all of whose pairs are frequent: the pairs' prefix join (an
+    equi-join on the first film) pruned by the third pair.  Equal to extending
+    every frequent pair by every frequent film and pruning, without the
+    product."""
+    _, pairs = _frequent_pairs_and_items(m, s)
     pairs, pair_rows = materialize_counted(pairs)
-    return prune_candidates(extend_candidates(pairs, items), pairs, 3, frequent_rows=pair_rows)
+    joined = join_prefix(pairs, 3, frequent_rows=pair_rows)
+    return prune_candidates(joined, pairs, 3, frequent_rows=pair_rows, skip_last_two=True)
 
 
 def pruned_triples(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
