@@ -1,8 +1,8 @@
 """Reports over the frequent sets, and the project's entry point ``run_case``.
 
 The frequent-set table is the main output and can go to any Spark writer.  The
-text report puts every set of one size on one line, as the original job did;
-it suits small results (a line holds a whole level).
+text report puts every set of one size on one line; it suits small results (a
+line holds a whole level).
 """
 
 from __future__ import annotations
