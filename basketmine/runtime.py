@@ -29,19 +29,14 @@ BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables.
 
-    Raises when the session has none: on a cluster that folder must be a
-    shared file system, so it is the deployment's choice, not the library's.
+    This is the folder named by ``spark.checkpoint.dir`` or, where a session has
+    none, one beside the tables in its warehouse: both are places that every
+    executor can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
