@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketmine.llm.components import components
@@ -151,6 +151,19 @@ def _candidates(table: pa.Table) -> pa.Table:
     return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links (a, b with b < a) that connect the same texts.
+
+    A text gets at most two links in each order, mostly to a few small ids that
+    lead its regions.  It keeps the one to the smallest; the others are passed on
+    to that leader, where they are the same for all texts of a group.
+    """
+    least = F.min("b").over(Window.partitionBy("a")).alias("least")
+    led = links.distinct().select("a", "b", least)
+    own = led.where("b = least").select("a", "b")
+    return own.union(led.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+
+
 def _settle(width: int, percent: int):
     """A function that finds the true links in cells of texts, as far as they join
     texts that are still apart.  With visitors, only pairs with one are tried."""
@@ -257,7 +270,7 @@ def near_copy_groups(
 
         region = F.when(F.col("n_region").isNull(), region).otherwise(F.array(block("deeper"), block("region")))
     dealt = regions.select(F.explode(region).alias("region"), "id", "marks").withColumn("part", F.pmod("region", F.lit(4 * parts_for(docs))))
-    candidates = components(dealt.groupBy("part").applyInArrow(_candidates, "a bigint, b bigint"))
+    candidates = components(_thinned(materialize(dealt.groupBy("part").applyInArrow(_candidates, "a bigint, b bigint"))))
 
     bodies = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     groups = components(_confirmed(bodies, candidates, width, percent, block_texts))
