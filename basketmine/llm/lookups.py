@@ -24,14 +24,20 @@ NO_ID = np.iinfo(np.int64).max
 
 
 def in_chunks(docs: DataFrame, chunk: str) -> DataFrame:
-    """Add the number of each row's chunk: several chunks for every shuffle partition."""
-    return docs.withColumn(chunk, F.pmod(F.xxhash64("doc_id", "text"), F.lit(4 * parts_for(docs))))
+    """Add the number of each row's chunk: two chunks for every shuffle partition."""
+    return docs.withColumn(chunk, F.pmod(F.xxhash64("doc_id", "text"), F.lit(2 * partitions(docs))))
 
 
-def parts_for(docs: DataFrame) -> int:
+def partitions(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def key_ranges(docs: DataFrame) -> int:
+    """One range of keys for two partitions: keys take less room than texts, and
+    each chunk sends a row to each range."""
+    return max(1, partitions(docs) // 2)
+
+
 class Distinct:
     """The distinct ``values`` of some keys; ``order`` sorts the keys and ``heads``
     are the places in it where each value begins.  Equal keys keep their order."""

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketmine.llm.components import components
-from basketmine.llm.lookups import parts_for
+from basketmine.llm.lookups import partitions
 from basketmine.llm.text import SpanHasher, Words, mix, read_table, slices, windows
 from basketmine.runtime import materialize, materialize_counted
 
@@ -203,7 +203,7 @@ def _confirmed(texts: DataFrame, groups: DataFrame, width: int, percent: int, bl
 
     ``texts`` has id and text; ``groups`` has id and component.
     """
-    cells = 16 * parts_for(texts)
+    cells = 16 * partitions(texts)
 
     def links(members: DataFrame) -> DataFrame:
         """Settle rows of (id, component, block, label, visits)."""
@@ -269,7 +269,7 @@ def near_copy_groups(
             return F.xxhash64(key, F.pmod(F.xxhash64("id", key), F.ceil(F.coalesce(f"n_{key}", F.lit(1)) / region_texts)))
 
         region = F.when(F.col("n_region").isNull(), region).otherwise(F.array(block("deeper"), block("region")))
-    dealt = regions.select(F.explode(region).alias("region"), "id", "marks").withColumn("part", F.pmod("region", F.lit(4 * parts_for(docs))))
+    dealt = regions.select(F.explode(region).alias("region"), "id", "marks").withColumn("part", F.pmod("region", F.lit(4 * partitions(docs))))
     candidates = components(_thinned(materialize(dealt.groupBy("part").applyInArrow(_candidates, "a bigint, b bigint"))))
 
     bodies = docs.select(F.col("doc_id").cast("long").alias("id"), "text")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketmine.llm.lookups import NO_ID, QUESTIONS, Distinct, answered, answers_to, ask, held_by_two, in_chunks, parts_for
+from basketmine.llm.lookups import NO_ID, QUESTIONS, Distinct, answered, answers_to, ask, held_by_two, in_chunks, key_ranges
 from basketmine.llm.text import IS_SPACE, SpanHasher, Words, covered, free_name, per_document, read_table, slices, windows
 
 WIDTH = 13
@@ -115,7 +115,7 @@ def cut_repeated_passages(docs: DataFrame, width: int = WIDTH, joined: bool = Fa
     """
     if width < 2 * PERIOD - 1:
         raise ValueError(f"a passage needs at least {2 * PERIOD - 1} words")
-    chunk, parts = free_name(docs.columns, "chunk"), parts_for(docs)
+    chunk, parts = free_name(docs.columns, "chunk"), key_ranges(docs)
     dealt = in_chunks(docs, chunk)
     more = [T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())] if counted else []
     schema = T.StructType([*docs.schema.fields, *more])

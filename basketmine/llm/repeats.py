@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.llm.lookups import QUESTIONS, Distinct, answered, answers_to, ask, held_by_two, in_chunks, parts_for
+from basketmine.llm.lookups import QUESTIONS, Distinct, answered, answers_to, ask, held_by_two, in_chunks, key_ranges
 from basketmine.llm.text import SpanHasher, covered, mix, per_document, read_table, slices
 
 WIDTH = 200
@@ -115,7 +115,7 @@ def _compare_spans(picks: np.ndarray, spans: np.ndarray) -> np.ndarray:
 
 def cut_repeated_bytes(docs: DataFrame, width: int = WIDTH, picked: int = PICKED) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): n_bytes, n_spans (removed runs) and ``kept`` (binary)."""
-    dealt, parts = in_chunks(docs.select("doc_id", "text"), "chunk"), parts_for(docs)
+    dealt, parts = in_chunks(docs.select("doc_id", "text"), "chunk"), key_ranges(docs)
 
     def read(table: pa.Table) -> _Chunk:
         return _Chunk(table["text"].combine_chunks(), width, picked)
