@@ -9,11 +9,9 @@ Scale notes:
 
 * the cohort is applied as a left-semi join, so repeated viewer rows never
   multiply ratings and the ratings side is never deduplicated on a wide key;
-* memberships are deduplicated with an aggregate on ``(basket_id, item)``;
-  Catalyst plans it with a map-side partial aggregate, so a hot basket (one
-  account holding a large share of all ratings) is collapsed to at most one row
-  per item and map task before it is shuffled, and the shuffle hashes on both
-  columns so even that basket spreads over all reducers.
+* memberships are deduplicated on both ids before the cohort join, with a
+  partial aggregate on the map side, so a hot account spreads over all reducers
+  and reaches the join with at most one row for each film.
 """
 
 from __future__ import annotations
@@ -72,10 +70,6 @@ def baskets_from_memberships(memberships: DataFrame, group_cols: Sequence[str] =
     )
 
 
-def memberships_from_baskets(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    return baskets.select(*group_cols, "basket_id", F.explode("items").alias("item"))
-
-
 def item_support(memberships: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Number of baskets holding each item (memberships must be distinct)."""
     return memberships.groupBy(*group_cols, "item").agg(F.count(F.lit(1)).alias("support"))
@@ -100,6 +94,8 @@ def ratings_memberships(
 ) -> DataFrame:
     """Distinct memberships of one cohort, baskets keyed ``by`` user or item."""
     rows = ratings if extra_filter is None else ratings.where(extra_filter)
-    pairs = cohort_ratings(rows, cohort_members(viewers, cohort))
-    keyed = key_by_user(pairs) if by == "user" else key_by_item(pairs)
-    return distinct_memberships(keyed)
+    # Repeats go first, in a shuffle on both ids: an account with a large share of
+    # all ratings is then down to one row for each film.
+    pairs = rows.where("user_id is not null and movie_id is not null").select("user_id", "movie_id").distinct()
+    pairs = pairs.join(cohort_members(viewers, cohort), "user_id", "left_semi")
+    return key_by_user(pairs) if by == "user" else key_by_item(pairs)

@@ -2,7 +2,6 @@
 
 Candidates of size ``k`` come from the frequent sets of size ``k - 1``:
 
-* :func:`pairs_of_items` joins the frequent items of a group with themselves;
 * :func:`join_prefix` joins frequent ``(k-1)``-sets that share their first
   ``k - 2`` items, the classic Apriori join, which never forms a set that
   pruning would drop for its two generating subsets;
@@ -26,17 +25,6 @@ from pyspark.sql import functions as F
 from basketmine.runtime import broadcast_if_small
 
 
-def pairs_of_items(frequent_items: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """All 2-sets of frequent items within each group.
-
-    ``frequent_items`` has ``group..., item``.
-    """
-    a = frequent_items.select(*group_cols, F.col("item").alias("_a"))
-    b = frequent_items.select(*group_cols, F.col("item").alias("_b"))
-    joined = a.join(b, list(group_cols), "inner") if group_cols else a.crossJoin(b)
-    return joined.where(F.col("_a") < F.col("_b")).select(*group_cols, F.array("_a", "_b").alias("itemset"))
-
-
 def join_prefix(
     frequent: DataFrame, k: int, group_cols: Sequence[str] = (), frequent_rows: int | None = None
 ) -> DataFrame:

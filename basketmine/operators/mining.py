@@ -1,222 +1,96 @@
 """Exact frequent-itemset mining on DataFrames.
 
-Two miners share the operators of :mod:`candidates` and :mod:`support`:
-
-* :func:`mine_levelwise` (Apriori): count items, keep the frequent ones, then
-  for ``k = 2, 3, ...`` generate size-``k`` candidates from the frequent
-  ``(k-1)``-sets, prune, count by containment and filter, until a size yields
-  nothing.  Every level is checkpointed to the shared checkpoint folder, so
-  plans do not grow with depth and a lost executor never forces a recount of
-  earlier levels.
-* :func:`mine_two_pass` (SON): split baskets into ``P`` chunks by a
-  deterministic key, mine every chunk at the scaled-down threshold
-  ``support * P >= s`` (pass 1), merge the chunk-local sets into one candidate
-  table, then count every candidate over all baskets in a single containment
-  join and keep those reaching ``s`` (pass 2).  A set below ``s / P`` in every
-  chunk is below ``s`` overall, so pass 1 misses nothing.
-
-Both miners take *memberships* (distinct ``group..., basket_id, item`` rows)
-and mine every group independently; group columns carry chunk ids, months, age
-bands and the like.  The threshold is either one integer or a table of
-``group..., min_support``.
-
-Scale notes: baskets are trimmed to frequent items once and reused by every
-level; candidate and frequent tables are only broadcast after an exact count;
-counts use map-side partial aggregation, so only ``(candidate, count)`` rows
-are shuffled.  Items may be any orderable type (ids or strings).
+Support is counted from the baskets themselves.  A *holding* says that a basket
+holds one known set: its ``prefix`` (the set without its last item) and that
+last ``item``.  Two holdings of a basket with the same prefix make one set that
+is an item larger, so every level joins the holdings of the one before with
+themselves and counts.  Only sets that some basket holds are ever formed, no
+basket is searched, and nothing is collected into arrays.
+
+* :func:`mine_levelwise` (Apriori) goes on with the sets that reach the support,
+  until a size yields nothing.
+* :func:`mine_two_pass` (SON) mines chunks of the baskets at the scaled-down
+  support, merges what they found, and counts those sets over all baskets.  A
+  set below ``s / P`` in every chunk is below ``s`` overall, so none is missed.
+
+Both take *memberships* (distinct ``group..., basket_id, item`` rows) and mine
+every group on its own; the support is one integer or a table of
+``group..., min_support``.  Items may be of any orderable type.
+
+Joins are spread by basket and prefix.  A basket wider than ``WIDE_BASKET`` is
+dealt into parts, each paired with the whole basket in a task of its own.
+Levels are written to the shared folder, so plans don't grow with depth.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketmine.operators.baskets import baskets_from_memberships, item_support
-from basketmine.operators.candidates import join_prefix, pairs_of_items, prune_candidates
-from basketmine.operators.support import count_containment
-from basketmine.runtime import (
-    broadcast_if_small,
-    check_positive,
-    fits_broadcast,
-    materialize,
-    materialize_counted,
-)
+from basketmine.operators.baskets import item_support
+from basketmine.runtime import broadcast_if_small, check_positive, materialize, materialize_counted
 
 _ALL = "_all"
 
-# Fewest baskets a chunk should hold in two-pass mining when the chunk count is
-# free to choose: below it the scaled-down threshold is too noisy and pass 1
-# finds far more local sets than exist globally.
-MIN_CHUNK_BASKETS = 1000
-
-# Default most candidate rows one level may count before mining stops with an
-# error.  Low thresholds on wide baskets can ask for more sets than exist
-# atoms; failing loudly beats running for days.  Results are never truncated.
-DEFAULT_CANDIDATE_BUDGET = 50_000_000
-
-
-class MiningBudgetExceeded(RuntimeError):
-    """A level needs more candidates than the budget allows."""
+# Items of a basket that one task pairs with all its others.
+WIDE_BASKET = 1000
 
 
 def _prepare_thresholds(min_support, group_cols: Sequence[str]):
     if isinstance(min_support, DataFrame):
+        if not group_cols:
+            raise ValueError("a threshold table needs group columns")
         th, rows = materialize_counted(min_support.select(*group_cols, F.col("min_support").cast("bigint")))
-        if th.where(F.col("min_support") < 1).limit(1).count():
+        if not th.where("min_support < 1").isEmpty():
             raise ValueError("every group's min_support must be >= 1")
         return broadcast_if_small(th, rows)
-    if not isinstance(min_support, (int, float)) or isinstance(min_support, bool):
-        raise ValueError(f"min_support must be an integer >= 1, got {min_support!r}")
-    if int(min_support) != min_support or int(min_support) < 1:
-        raise ValueError(f"min_support must be an integer >= 1, got {min_support!r}")
-    return int(min_support)
+    return check_positive("min_support", min_support)
 
 
 def _frequent(counted: DataFrame, thresholds, group_cols: Sequence[str]) -> DataFrame:
     if isinstance(thresholds, DataFrame):
         joined = counted.join(thresholds, list(group_cols), "inner")
         return joined.where(F.col("support") >= F.col("min_support")).drop("min_support")
-    return counted.where(F.col("support") >= F.lit(thresholds))
+    return counted.where(F.col("support") >= thresholds)
 
 
-def _pairs_bound(n: int) -> int:
-    return n * (n - 1) // 2
+def _grouped(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with at least one group column, and the group columns."""
+    return (df, list(groups)) if groups else (df.withColumn(_ALL, F.lit(0)), [_ALL])
 
 
-class LevelwiseRun:
-    """State of one level-wise mining run, exposed level by level.
+def single_holdings(memberships: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Holdings of single items, of all baskets with two items or more."""
+    width = F.count(F.lit(1)).over(Window.partitionBy(*groups, "basket_id"))
+    return (
+        memberships.withColumn("parts", F.ceil(width / WIDE_BASKET).cast("int"))
+        .withColumn("width", width)
+        .where("width > 1")
+        .withColumn("prefix", F.lit(0).cast("bigint"))
+        .drop("width")
+    )
 
-    ``levels`` holds one written table per finished size
-    (``group..., itemset, k, support``); after level ``k`` finishes, every
-    frequent set of size at most ``k`` is known with its support.
-    """
 
-    def __init__(
-        self,
-        memberships: DataFrame,
-        min_support,
-        group_cols: Sequence[str] = (),
-        max_size=None,
-        candidate_budget: int | None = DEFAULT_CANDIDATE_BUDGET,
-        distinct: bool = False,
-    ):
-        if max_size is not None:
-            check_positive("max_size", max_size)
-        self.user_groups = list(group_cols)
-        self.groups = self.user_groups or [_ALL]
-        m = memberships
-        if not self.user_groups:
-            m = m.withColumn(_ALL, F.lit(0))
-        m = m.select(*self.groups, "basket_id", "item").where(F.col("basket_id").isNotNull() & F.col("item").isNotNull())
-        # an item counts once per basket; skip the shuffle when the caller knows
-        self.memberships = m if distinct else m.distinct()
-        self.thresholds = _prepare_thresholds(min_support, self.user_groups)
-        if isinstance(self.thresholds, DataFrame) and not self.user_groups:
-            raise ValueError("a threshold table needs group columns")
-        self.max_size = max_size
-        self.candidate_budget = candidate_budget
-        self.levels: list[DataFrame] = []
-        self.level_rows: list[int] = []
-        self.done = False
-        self._trimmed = None
-        self._items = None
-        self._items_rows = 0
-
-    # -- level 1 ---------------------------------------------------------
-    def _level_one(self):
-        counted = item_support(self.memberships, self.groups)
-        frequent, rows = materialize_counted(
-            _frequent(counted, self.thresholds, self.user_groups).select(*self.groups, "item", "support")
-        )
-        self._items, self._items_rows = frequent, rows
-        level = frequent.select(
-            *self.groups,
-            F.array("item").alias("itemset"),
-            F.lit(1).alias("k"),
-            F.col("support").cast("bigint").alias("support"),
-        )
-        if rows and (self.max_size is None or self.max_size > 1):
-            # baskets trimmed to frequent items, reused by every later level
-            keep = broadcast_if_small(frequent.select(*self.groups, "item"), rows)
-            trimmed = baskets_from_memberships(
-                self.memberships.join(keep, [*self.groups, "item"], "left_semi"), self.groups
-            ).where(F.col("width") >= 2)
-            self._trimmed = materialize(trimmed.select(*self.groups, "basket_id", "items"))
-        return level, rows
-
-    # -- level k >= 2 ----------------------------------------------------
-    def _candidates(self, k: int, prev: DataFrame, prev_rows: int) -> tuple[DataFrame, int]:
-        """Candidates of size ``k`` and an upper bound of their number."""
-        if k == 2:
-            items = broadcast_if_small(self._items.select(*self.groups, "item"), self._items_rows)
-            return pairs_of_items(items, self.groups), _pairs_bound(self._items_rows)
-        joined = join_prefix(prev.select(*self.groups, "itemset"), k, self.groups, frequent_rows=prev_rows)
-        pruned = prune_candidates(joined, prev, k, self.groups, frequent_rows=prev_rows, skip_last_two=True)
-        return pruned, _pairs_bound(prev_rows)
-
-    def _level(self, k: int, prev: DataFrame, prev_rows: int):
-        cands, bound = self._candidates(k, prev, prev_rows)
-        if not fits_broadcast(bound, k):
-            # the bound is too loose to broadcast on: count exactly
-            cands, bound = materialize_counted(cands)
-            if bound == 0:
-                return None, 0
-            if self.candidate_budget is not None and bound > self.candidate_budget:
-                raise MiningBudgetExceeded(
-                    f"size-{k} candidates: {bound} rows exceed the budget of {self.candidate_budget}; "
-                    "raise the support or the budget"
-                )
-        baskets = self._trimmed.where(F.size("items") >= k)
-        counted = count_containment(baskets, cands, self.groups, candidate_rows=bound, max_size=k)
-        level = _frequent(counted, self.thresholds, self.user_groups).select(
-            *self.groups,
-            "itemset",
-            F.lit(k).alias("k"),
-            F.col("support").cast("bigint").alias("support"),
-        )
-        return materialize_counted(level)
+def larger_holdings(holdings: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """``group..., basket_id, parts, prefix, item`` of all sets one item larger."""
+    keys = [*groups, "basket_id", "prefix", "part"]
+    left = holdings.select(
+        *groups, "basket_id", "prefix", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int").alias("part"),
+        F.col("set_id").alias("_left"), F.col("item").alias("_less"),
+    )
+    right = holdings.select(*groups, "basket_id", "prefix", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "item", "parts")
+    return left.join(right, keys).where(F.col("_less") < F.col("item")).select(
+        *groups, "basket_id", "parts", F.col("_left").alias("prefix"), "item"
+    )
 
-    def run_level(self) -> bool:
-        """Mine the next size; returns False once mining has finished."""
-        if self.done:
-            return False
-        k = len(self.levels) + 1
-        if k == 1:
-            level, rows = self._level_one()
-        elif self._trimmed is None:
-            level, rows = None, 0
-        else:
-            level, rows = self._level(k, self.levels[-1], self.level_rows[-1])
-        if rows == 0:
-            self.done = True
-            return False
-        self.levels.append(level)
-        self.level_rows.append(rows)
-        if self.max_size is not None and k >= self.max_size:
-            self.done = True
-        return True
-
-    def run(self) -> DataFrame:
-        while self.run_level():
-            pass
-        return self.result()
-
-    def result(self) -> DataFrame:
-        out = None
-        for level in self.levels:
-            out = level if out is None else out.unionByName(level)
-        if out is None:
-            out = self.memberships.limit(0).select(
-                *self.groups,
-                F.array("item").alias("itemset"),
-                F.lit(1).alias("k"),
-                F.lit(0).cast("bigint").alias("support"),
-            )
-        if not self.user_groups:
-            out = out.drop(_ALL)
-        return out
+
+def pair_support(memberships: DataFrame) -> DataFrame:
+    """``first, second, support`` of every pair of items that some basket holds."""
+    m, groups = _grouped(memberships.select("basket_id", "item"), ())
+    pairs = larger_holdings(single_holdings(m.withColumn("set_id", F.col("item")), groups), groups)
+    return pairs.groupBy(F.col("prefix").alias("first"), F.col("item").alias("second")).agg(F.count(F.lit(1)).alias("support"))
 
 
 def mine_levelwise(
@@ -224,18 +98,55 @@ def mine_levelwise(
     min_support,
     group_cols: Sequence[str] = (),
     max_size: int | None = None,
-    candidate_budget: int | None = DEFAULT_CANDIDATE_BUDGET,
     distinct: bool = False,
 ) -> DataFrame:
     """All sets with support at least ``min_support`` in each group.
 
     Returns ``group..., itemset, k, support``; ``itemset`` ascending.
-    ``max_size`` stops after that size (used by pair-only reports).
-    ``candidate_budget`` makes a level with more candidates raise
-    :class:`MiningBudgetExceeded` (``None`` for no limit).  ``distinct=True``
-    promises the memberships hold no repeated rows, saving a deduplication.
+    ``max_size`` stops after that size.  ``distinct=True`` promises that no
+    membership is repeated, saving a deduplication.
     """
-    return LevelwiseRun(memberships, min_support, group_cols, max_size, candidate_budget, distinct).run()
+    if max_size is not None:
+        check_positive("max_size", max_size)
+    thresholds = _prepare_thresholds(min_support, group_cols)
+    m, groups = _grouped(memberships, group_cols)
+    m = m.select(*groups, "basket_id", "item").where("basket_id is not null and item is not null")
+    m = m if distinct else m.distinct()
+
+    def numbered(frequent: DataFrame) -> tuple[DataFrame, int]:
+        return materialize_counted(frequent.withColumn("set_id", F.monotonically_increasing_id()))
+
+    found, rows = numbered(
+        _frequent(item_support(m, groups), thresholds, group_cols).select(*groups, F.array("item").alias("itemset"), "item", "support")
+    )
+    levels, k = [found], 1
+    holdings = None
+    while rows > 1 and (max_size is None or k < max_size):
+        if k == 1:
+            known = broadcast_if_small(found.select(*groups, "item", "set_id"), rows)
+            holdings = materialize(single_holdings(m.join(known, [*groups, "item"]), groups))
+        else:
+            # Only sets that share their prefix with another one can grow.
+            fellows = F.count(F.lit(1)).over(Window.partitionBy("prefix"))
+            growing, rows = materialize_counted(found.withColumn("fellows", fellows).where("fellows > 1").select("prefix", "item", "set_id"))
+            if not rows:
+                break
+            holdings = materialize(larger.join(broadcast_if_small(growing, rows), ["prefix", "item"]))
+        larger = larger_holdings(holdings, groups)
+        counted = larger.groupBy(*groups, "prefix", "item").agg(F.count(F.lit(1)).alias("support"))
+        smaller = found.select(F.col("set_id").alias("prefix"), F.col("itemset").alias("_start"))
+        found, rows = numbered(
+            _frequent(counted, thresholds, group_cols)
+            .join(smaller, "prefix")
+            .select(*groups, F.array_append("_start", F.col("item")).alias("itemset"), "prefix", "item", "support")
+        )
+        levels.append(found)
+        k += 1
+    out = None
+    for level in levels:
+        sized = level.select(*group_cols, "itemset", F.size("itemset").alias("k"), F.col("support").cast("bigint").alias("support"))
+        out = sized if out is None else out.unionByName(sized)
+    return out
 
 
 # ---------------------------------------------------------------------------
@@ -282,73 +193,47 @@ def count_candidates(
     chunks: int | None = None,
     group_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Pass 2: exact support of every candidate (all sizes in one join).
+    """Pass 2: exact support of every candidate that some basket holds.
 
-    With ``chunks`` the counts are per chunk (``chunk_id`` column) and a chunk
-    holding no basket with the candidate gives no row.  Returns
-    ``group..., [chunk_id,] itemset, k, support``.
+    ``candidates`` (``group..., itemset``) must hold all subsets of each set, as
+    the union of mined sets does.  With ``chunks`` the counts are per chunk
+    (``chunk_id`` column).  Returns ``group..., [chunk_id,] itemset, k, support``.
     """
-    groups = list(group_cols)
-    join_groups = groups or [_ALL]
-    cands = candidates if groups else candidates.withColumn(_ALL, F.lit(0))
-    m = memberships if groups else memberships.withColumn(_ALL, F.lit(0))
-    cands, cand_rows = materialize_counted(cands.select(*join_groups, "itemset").distinct())
-    max_k = cands.agg(F.max(F.size("itemset"))).first()[0] or 1
-    # baskets only need the items some candidate mentions
-    cand_items, item_rows = materialize_counted(
-        cands.select(*join_groups, F.explode("itemset").alias("item")).distinct()
+    m, groups = _grouped(memberships, group_cols)
+    sets, _ = _grouped(candidates, group_cols)
+    sets = materialize(sets.select(*groups, "itemset").distinct().withColumn("set_id", F.monotonically_increasing_id()))
+    starts = sets.select(*groups, F.col("itemset").alias("_start"), F.col("set_id").alias("prefix"))
+    start = F.slice("itemset", F.lit(1), F.size("itemset") - 1)
+    steps = materialize(
+        sets.withColumn("_start", start)
+        .join(starts, [*groups, "_start"], "left")
+        .select(*groups, F.coalesce("prefix", F.lit(0)).alias("prefix"), F.element_at("itemset", -1).alias("item"), "set_id", F.size("itemset").alias("k"))
     )
-    keep = broadcast_if_small(cand_items, item_rows)
-    m = m.select(*join_groups, "basket_id", "item").join(keep, [*join_groups, "item"], "left_semi")
-    by = []
-    if chunks is not None:
-        m = m.withColumn("chunk_id", chunk_key("basket_id", chunks))
-        by = ["chunk_id"]
-    baskets = baskets_from_memberships(m, [*join_groups, *by])
-    counted = count_containment(
-        baskets.select(*join_groups, *by, "basket_id", "items"),
-        cands,
-        join_groups,
-        candidate_rows=cand_rows,
-        by=by,
-        max_size=max_k,
-    )
-    return counted.select(
-        *groups,
-        *by,
-        "itemset",
-        F.size("itemset").cast("int").alias("k"),
-        F.col("support").cast("bigint").alias("support"),
+    by = [] if chunks is None else [chunk_key("basket_id", chunks).alias("chunk_id")]
+    sizes = {r["k"]: r["count"] for r in steps.groupBy("k").count().collect()}
+    counts, holdings = None, None
+    for k in sorted(sizes):
+        wanted = broadcast_if_small(steps.where(F.col("k") == k).drop("k"), sizes[k])
+        if k == 1:
+            held = m.select(*groups, "basket_id", "item").join(wanted.drop("prefix"), [*groups, "item"])
+            holdings = materialize(single_holdings(held, groups)) if len(sizes) > 1 else None
+        else:
+            held = holdings = materialize(larger_holdings(holdings, groups).join(wanted, [*groups, "prefix", "item"]))
+        counted = held.groupBy("set_id", *by).agg(F.count(F.lit(1)).alias("support"))
+        counts = counted if counts is None else counts.unionByName(counted)
+    if counts is None:
+        counts = m.select(F.lit(0).cast("bigint").alias("set_id"), *by, F.lit(0).cast("bigint").alias("support")).limit(0)
+    return counts.join(sets, "set_id").select(
+        *group_cols, *(["chunk_id"] if by else []), "itemset", F.size("itemset").alias("k"), F.col("support").cast("bigint").alias("support")
     )
 
 
-def effective_chunks(baskets: int, chunks: int, min_chunk_baskets: int = MIN_CHUNK_BASKETS) -> int:
-    """At most ``chunks`` chunks, each holding about ``min_chunk_baskets`` or more.
-
-    The two-pass result does not depend on the chunk count, so fewer, larger
-    chunks are always allowed; they keep the scaled-down threshold meaningful.
-    """
-    return max(1, min(chunks, baskets // max(1, min_chunk_baskets)))
-
-
-def mine_two_pass(
-    memberships: DataFrame,
-    s: int,
-    chunks: int = 4,
-    group_cols: Sequence[str] = (),
-    min_chunk_baskets: int = MIN_CHUNK_BASKETS,
-    distinct: bool = False,
-) -> DataFrame:
+def mine_two_pass(memberships: DataFrame, s: int, chunks: int = 4, group_cols: Sequence[str] = (), distinct: bool = False) -> DataFrame:
     """SON: chunk-local mining, candidate merge, one exact recount, filter.
 
-    Uses at most ``chunks`` chunks, fewer when chunks would hold under
-    ``min_chunk_baskets`` baskets; the result is the same for any count.
+    The result does not depend on the number of chunks.
     """
     s = check_positive("s", s)
-    chunks = check_positive("chunks", chunks)
-    baskets = memberships.select("basket_id").distinct().count()
-    chunks = effective_chunks(baskets, chunks, min_chunk_baskets)
-    local = mine_chunks(memberships, s, chunks, group_cols, distinct)
-    candidates = merge_candidates(local, group_cols)
-    counted = count_candidates(memberships, candidates, None, group_cols)
-    return counted.where(F.col("support") >= F.lit(s))
+    candidates = merge_candidates(mine_chunks(memberships, s, chunks, group_cols, distinct), group_cols)
+    memberships = memberships if distinct else memberships.distinct()
+    return count_candidates(memberships, candidates, None, group_cols).where(F.col("support") >= F.lit(s))

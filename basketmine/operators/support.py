@@ -74,37 +74,3 @@ def containment_matches(
     return joined.where(
         (F.col("_pos") + F.col("_k") <= F.size("items")) & contains_all("items", "_itemset")
     ).select(*group_cols, *carry, "basket_id", F.col("_itemset").alias("itemset"))
-
-
-def count_containment(
-    baskets: DataFrame,
-    candidates: DataFrame,
-    group_cols: Sequence[str] = (),
-    candidate_rows: int | None = None,
-    salts: int = DEFAULT_SALTS,
-    by: Sequence[str] = (),
-    max_size: int = 8,
-) -> DataFrame:
-    """``(group..., by..., itemset, support)``: baskets holding each candidate,
-    counted per group and per basket column ``by`` (such as a chunk id).
-
-    Candidates no basket holds get no row.
-    """
-    matches = containment_matches(baskets, candidates, group_cols, candidate_rows, salts, by, max_size)
-    return matches.groupBy(*group_cols, *by, "itemset").agg(F.count(F.lit(1)).alias("support"))
-
-
-def with_thresholds(df: DataFrame, min_support, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Attach a ``min_support`` column: a literal, or a per-group table."""
-    if isinstance(min_support, DataFrame):
-        return df.join(F.broadcast(min_support.select(*group_cols, "min_support")), list(group_cols), "inner")
-    return df.withColumn("min_support", F.lit(int(min_support)).cast("bigint"))
-
-
-def filter_min_support(counted: DataFrame, min_support, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Keep rows whose ``support`` reaches the (inclusive) threshold."""
-    return (
-        with_thresholds(counted, min_support, group_cols)
-        .where(F.col("support") >= F.col("min_support"))
-        .drop("min_support")
-    )

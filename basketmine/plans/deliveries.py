@@ -1,8 +1,8 @@
 """Jobs over delivered text lines: ingest, quarantine, merge, and mining that
 includes the deliveries.
 
-Writes go to ``output_dir`` (default: a stable folder under the session's
-shared checkpoint folder); every write replaces the same named output, so a
+Writes go to ``output_dir`` (default: under the session's shared checkpoint
+folder, one folder for each folder of tables); every write replaces the same named output, so a
 re-run with the same deliveries leaves the same data behind.
 """
 
@@ -17,15 +17,15 @@ from basketmine.operators.mining import mine_levelwise
 from basketmine.operators.report import report_lines, write_report
 from basketmine.plans.cases import FEMALE, FIRST_CASE_SHARE, MALE, SECOND_CASE_SHARE, resolve_support
 from basketmine.plans.variants import share_thresholds
-from basketmine.runtime import broadcast_if_small, check_support, materialize, materialize_counted, work_dir
+from basketmine.runtime import broadcast_if_small, check_support, input_key, materialize, materialize_counted, work_dir
 from basketmine.sources import lines as L
 from basketmine.sources import tables
 
 EARLIEST = "1900-01-01"
 
 
-def _out(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    root = output_dir or work_dir(spark, "deliveries", key="latest")
+def _out(spark: SparkSession, tables_dir: str, output_dir: str | None, name: str) -> str:
+    root = output_dir or work_dir(spark, "deliveries", key=input_key(tables_dir))
     return f"{root.rstrip('/')}/{name}"
 
 
@@ -46,8 +46,8 @@ def ingest_rating_lines(
     """
     raw = tables.rating_lines(spark, tables_dir)
     parsed = L.parse_rating_lines(raw, strict=strict)
-    _write(L.rejected_rating_lines(raw), _out(spark, output_dir, "rating_lines_rejected"))
-    return _write(parsed, _out(spark, output_dir, "rating_lines_parsed"))
+    _write(L.rejected_rating_lines(raw), _out(spark, tables_dir, output_dir, "rating_lines_rejected"))
+    return _write(parsed, _out(spark, tables_dir, output_dir, "rating_lines_parsed"))
 
 
 def ingest_viewer_lines(
@@ -56,8 +56,8 @@ def ingest_viewer_lines(
     """Parse delivered viewer lines; write the parsed rows and the quarantine."""
     raw = tables.viewer_lines(spark, tables_dir)
     parsed = L.parse_viewer_lines(raw, strict=strict)
-    _write(L.rejected_viewer_lines(raw), _out(spark, output_dir, "viewer_lines_rejected"))
-    return _write(parsed, _out(spark, output_dir, "viewer_lines_parsed"))
+    _write(L.rejected_viewer_lines(raw), _out(spark, tables_dir, output_dir, "viewer_lines_rejected"))
+    return _write(parsed, _out(spark, tables_dir, output_dir, "viewer_lines_parsed"))
 
 
 def rejected_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +98,9 @@ def merge_viewers(viewers: DataFrame, parsed_lines: DataFrame) -> DataFrame:
 def merge_viewer_deliveries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert delivered viewer lines into the viewer table and write it."""
     raw = tables.viewer_lines(spark, tables_dir)
-    _write(L.rejected_viewer_lines(raw), _out(spark, output_dir, "viewer_lines_rejected"))
+    _write(L.rejected_viewer_lines(raw), _out(spark, tables_dir, output_dir, "viewer_lines_rejected"))
     merged = merge_viewers(tables.viewers(spark, tables_dir), L.parse_viewer_lines(raw))
-    return _write(merged, _out(spark, output_dir, "viewers_merged"))
+    return _write(merged, _out(spark, tables_dir, output_dir, "viewers_merged"))
 
 
 def delivered_ratings(parsed_lines: DataFrame) -> DataFrame:
@@ -119,8 +119,8 @@ def merge_rating_deliveries(spark: SparkSession, tables_dir: str, output_dir: st
     a stop all yield the same rows; the loaded ratings are never rewritten.
     """
     raw = tables.rating_lines(spark, tables_dir)
-    _write(L.rejected_rating_lines(raw), _out(spark, output_dir, "rating_lines_rejected"))
-    added = _write(delivered_ratings(L.parse_rating_lines(raw)), _out(spark, output_dir, "ratings_delivered"))
+    _write(L.rejected_rating_lines(raw), _out(spark, tables_dir, output_dir, "rating_lines_rejected"))
+    added = _write(delivered_ratings(L.parse_rating_lines(raw)), _out(spark, tables_dir, output_dir, "ratings_delivered"))
     return tables.ratings(spark, tables_dir).unionByName(
         added.select("user_id", "movie_id", "rating", "rated_at", "received_at")
     )
@@ -143,15 +143,15 @@ def _delivery_case(
         check_support(s)
     vraw = tables.viewer_lines(spark, tables_dir)
     rraw = tables.rating_lines(spark, tables_dir)
-    _write(L.rejected_viewer_lines(vraw), _out(spark, output_dir, f"case{case}_viewer_lines_rejected"))
-    _write(L.rejected_rating_lines(rraw), _out(spark, output_dir, f"case{case}_rating_lines_rejected"))
+    _write(L.rejected_viewer_lines(vraw), _out(spark, tables_dir, output_dir, f"case{case}_viewer_lines_rejected"))
+    _write(L.rejected_rating_lines(rraw), _out(spark, tables_dir, output_dir, f"case{case}_rating_lines_rejected"))
     users = B.cohort_members(L.parse_viewer_lines(vraw), cohort)
     pairs = B.cohort_ratings(L.parse_rating_lines(rraw).select("user_id", "movie_id"), users)
     keyed = B.key_by_user(pairs) if by == "user" else B.key_by_item(pairs)
     m = materialize(B.distinct_memberships(keyed))
     s = resolve_support(m, s, share)
-    frequent = _write(mine_levelwise(m, s, distinct=True), _out(spark, output_dir, f"case{case}_{s}_sets"))
-    write_report(report_lines(frequent), _out(spark, output_dir, f"case{case}_{s}"))
+    frequent = _write(mine_levelwise(m, s, distinct=True), _out(spark, tables_dir, output_dir, f"case{case}_{s}_sets"))
+    write_report(report_lines(frequent), _out(spark, tables_dir, output_dir, f"case{case}_{s}"))
     return frequent
 
 

@@ -30,38 +30,29 @@ from basketmine.plans.cases import FEMALE, FIRST_CASE_SHARE, MALE, movie_members
 from basketmine.runtime import broadcast_if_small, check_support, materialize, materialize_counted
 from basketmine.sources import tables
 
-HLL_RELATIVE_ERROR = 0.01
-EXACT_BELOW = 2_000
+
+# Sketches of 2^14 registers err by under 1%, and hardly at all for small counts.
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
-SAMPLE_FRACTION = 0.5
+SAMPLE_FRACTION = 0.1
 SAMPLE_THRESHOLD_FACTOR = 0.8
-MIN_SAMPLE_BASKETS = 2_000
+
+# Baskets of the sample that should hold a set of support s.  With 600, a set of
+# support 1.1 s falls below the lowered threshold with a probability under 1e-9.
+SAMPLE_SUPPORT = 600
 SAMPLE_SEED = 17
 
 
-def approx_movie_support(
-    spark: SparkSession, tables_dir: str, rsd: float = HLL_RELATIVE_ERROR, exact_below: int = EXACT_BELOW
-) -> DataFrame:
+def approx_movie_support(spark: SparkSession, tables_dir: str, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """Per film, an estimate of the number of male viewers who rated it.
 
-    Films whose sketch estimate is under ``exact_below`` are recounted
-    exactly: small counts are where a sketch's relative error is largest, and
-    their rows are few.  Larger counts keep the sketch estimate.
+    One pass: every task keeps a small sketch for each film, whatever the number
+    of its raters, and only sketches are shuffled.
     """
-    pairs = materialize(
-        B.cohort_ratings(tables.ratings(spark, tables_dir), B.cohort_members(tables.viewers(spark, tables_dir), MALE))
-    )
-    sketched, _ = materialize_counted(
-        pairs.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("est_support"))
-    )
-    light, light_rows = materialize_counted(sketched.where(F.col("est_support") < exact_below).select("movie_id"))
-    exact = (
-        pairs.join(broadcast_if_small(light, light_rows), "movie_id", "left_semi")
-        .groupBy("movie_id")
-        .agg(F.countDistinct("user_id").cast("double").alias("est_support"))
-    )
-    return sketched.where(F.col("est_support") >= exact_below).unionByName(exact)
+    users = B.cohort_members(tables.viewers(spark, tables_dir), MALE)
+    pairs = B.cohort_ratings(tables.ratings(spark, tables_dir), users)
+    return pairs.groupBy("movie_id").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("est_support"))
 
 
 def heavy_hitter_movies(
@@ -99,15 +90,12 @@ def sampled_movie_sets(
     m = materialize(movie_memberships(spark, tables_dir))
     n = m.select("basket_id").distinct().count()
     s = resolve_support(m, s, FIRST_CASE_SHARE)
-    fraction = max(fraction, min(1.0, MIN_SAMPLE_BASKETS / max(1, n)))
-    if fraction >= 1.0:
-        found = mine_levelwise(m, s, distinct=True)
-    else:
-        sample = materialize(sample_baskets(m, fraction, seed))
-        n_sample = sample.select("basket_id").distinct().count()
-        local = max(1, int(SAMPLE_THRESHOLD_FACTOR * s * n_sample / max(1, n)))
-        candidates = mine_levelwise(sample, local, distinct=True).select("itemset", "k")
-        found = count_candidates(m, candidates).where(F.col("support") >= F.lit(s))
+    fraction = max(fraction, min(1.0, SAMPLE_SUPPORT / s))
+    sample = materialize(sample_baskets(m, fraction, seed))
+    n_sample = sample.select("basket_id").distinct().count()
+    local = max(1, int(SAMPLE_THRESHOLD_FACTOR * s * n_sample / max(1, n)))
+    candidates = mine_levelwise(sample, local, distinct=True).select("itemset", "k")
+    found = count_candidates(m, candidates).where(F.col("support") >= F.lit(s))
     return found.select("itemset", "k", F.col("support").cast("double").alias("est_support"))
 
 

@@ -17,13 +17,18 @@ LATE_AFTER_DAYS = 2
 
 
 def _flag_known(ratings: DataFrame, viewers: DataFrame, films: DataFrame) -> DataFrame:
-    """Ratings with ``_known_user`` and ``_known_movie`` flags."""
-    users = viewers.select("user_id").distinct().withColumn("_known_user", F.lit(True))
-    movies = films.select("movie_id").distinct().withColumn("_known_movie", F.lit(True))
-    return (
-        ratings.join(users, "user_id", "left")
-        .join(movies, "movie_id", "left")
-        .fillna(False, subset=["_known_user", "_known_movie"])
+    """Ratings with ``_known_user`` and ``_known_movie`` flags.
+
+    Ids without a viewer or film are found among the distinct ids first.  They
+    are few, and joining them leaves an account with very many ratings spread
+    over all tasks.
+    """
+    flagged = ratings
+    for key, known, flag in (("user_id", viewers, "_known_user"), ("movie_id", films, "_known_movie")):
+        missing = ratings.select(key).distinct().join(known.select(key), key, "left_anti").where(F.col(key).isNotNull())
+        flagged = flagged.join(missing.withColumn(flag, F.lit(False)), key, "left").fillna(True, subset=[flag])
+    return flagged.withColumn("_known_movie", F.col("_known_movie") & F.col("movie_id").isNotNull()).select(
+        *ratings.columns, "_known_user", "_known_movie"
     )
 
 

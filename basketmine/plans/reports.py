@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketmine.operators.mining import mine_levelwise
+from basketmine.operators.mining import mine_levelwise, pair_support
 from basketmine.operators.report import group_by_size, ordered_itemsets, report_lines, write_report
 from basketmine.plans.cases import (
     FIRST_CASE_SHARE,
@@ -22,7 +22,7 @@ from basketmine.plans.cases import (
     resolve_support,
     with_case,
 )
-from basketmine.runtime import check_positive, check_support, materialize, materialize_counted, work_dir
+from basketmine.runtime import check_positive, check_support, input_key, materialize, materialize_counted, work_dir
 
 
 def ordered_movie_sets(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
@@ -41,14 +41,15 @@ def report_path(output_dir: str, case: int, s: int) -> str:
     return f"{output_dir.rstrip('/')}/case{case}_{s}"
 
 
-def _default_output(spark: SparkSession) -> str:
-    return work_dir(spark, "reports", key="latest")
+def _default_output(spark: SparkSession, tables_dir: str) -> str:
+    """One folder for each folder of tables, replaced by the next run over it."""
+    return work_dir(spark, "reports", key=input_key(tables_dir))
 
 
-def _report(spark, frequent: DataFrame, case: int, s: int, output_dir: str | None) -> DataFrame:
+def _report(spark, tables_dir, frequent: DataFrame, case: int, s: int, output_dir: str | None) -> DataFrame:
     frequent = materialize(frequent)
     lines = materialize(report_lines(frequent))
-    write_report(lines, report_path(output_dir or _default_output(spark), case, s))
+    write_report(lines, report_path(output_dir or _default_output(spark, tables_dir), case, s))
     return lines
 
 
@@ -60,7 +61,7 @@ def movie_sets_report(
         check_support(s)
     m = materialize(movie_memberships(spark, tables_dir))
     s = resolve_support(m, s, FIRST_CASE_SHARE)
-    return _report(spark, mine_levelwise(m, s, distinct=True), 1, s, output_dir)
+    return _report(spark, tables_dir, mine_levelwise(m, s, distinct=True), 1, s, output_dir)
 
 
 def viewer_groups_report(
@@ -71,7 +72,7 @@ def viewer_groups_report(
         check_support(s)
     m = materialize(case_memberships(spark, tables_dir, 2))
     s = resolve_support(m, s, case_share(2))
-    return _report(spark, mine_levelwise(m, s, distinct=True), 2, s, output_dir)
+    return _report(spark, tables_dir, mine_levelwise(m, s, distinct=True), 2, s, output_dir)
 
 
 def run_case(
@@ -91,7 +92,7 @@ def run_case(
     m = materialize(case_memberships(spark, tables_dir, case))
     s = resolve_support(m, s, case_share(case))
     frequent, _ = materialize_counted(mine_levelwise(m, s, distinct=True))
-    out = output_dir or _default_output(spark)
+    out = output_dir or _default_output(spark, tables_dir)
     with_case(frequent, case).write.mode("overwrite").parquet(f"{report_path(out, case, s)}_sets")
     write_report(report_lines(frequent), report_path(out, case, s))
     return spark.read.parquet(f"{report_path(out, case, s)}_sets")
@@ -100,40 +101,10 @@ def run_case(
 def top_movie_pairs(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` film pairs most often rated together by male viewers.
 
-    Exact without counting every co-rated pair: pairs are mined at a support
-    threshold that halves until at least ``n`` pairs reach it (or it reaches
-    1); the top ``n`` then all lie among those pairs.  The first threshold is
-    the support of the ``m``-th most held film, where ``m`` films are the
-    fewest that can form ``n`` pairs.
+    Pairs are counted once, from the baskets; each task then passes on its best
+    ``n`` only.
     """
     n = check_positive("n", n)
-    m = materialize(movie_memberships(spark, tables_dir))
-    fewest = next(c for c in range(2, n + 3) if c * (c - 1) // 2 >= n)
-    top = m.groupBy("item").count().orderBy(F.desc("count")).limit(fewest).agg(F.min("count")).first()[0]
-    if top is None:
-        return _ranked(m.limit(0).select(F.array("item", "item").alias("itemset"), F.lit(0).alias("support")), n)
-    t = max(1, top)
-    while True:
-        pairs, rows = materialize_counted(
-            mine_levelwise(m, t, max_size=2, distinct=True).where(F.col("k") == 2).select("itemset", "support")
-        )
-        if rows >= n or t == 1:
-            return _ranked(pairs, n)
-        t = max(1, t // 2)
-
-
-def _ranked(pairs: DataFrame, n: int) -> DataFrame:
-    top = pairs.select(
-        F.element_at("itemset", 1).alias("first"),
-        F.element_at("itemset", 2).alias("second"),
-        F.col("support").cast("bigint").alias("support"),
-    ).orderBy(F.desc("support"), "first", "second").limit(n)
-    order = Window.orderBy(F.desc("support"), "first", "second")
-    return top.select(F.row_number().over(order).cast("int").alias("rank"), "first", "second", "support")
-
-
-def frequent_groups_table(spark: SparkSession, tables_dir: str, case: int, s: int | None = None) -> DataFrame:
-    """The frequent sets of either case."""
-    if case == 1:
-        return frequent_movie_sets(spark, tables_dir, s)
-    return frequent_viewer_groups(spark, tables_dir, s)
+    order = [F.desc("support"), F.asc("first"), F.asc("second")]
+    top = pair_support(movie_memberships(spark, tables_dir)).orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "first", "second", "support")

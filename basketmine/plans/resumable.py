@@ -21,7 +21,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.operators.mining import count_candidates, effective_chunks, merge_candidates, mine_chunks
+from basketmine.operators.mining import count_candidates, merge_candidates, mine_chunks
 from basketmine.plans.cases import FIRST_CASE_SHARE, movie_memberships, resolve_support
 from basketmine.runtime import check_positive, check_support, materialize, work_dir
 from basketmine.sources.tables import table_path
@@ -57,10 +57,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 
-def run_folder(spark: SparkSession, tables_dir: str, s, chunks: int) -> str:
+def run_folder(spark: SparkSession, tables_dir: str, s, chunks: int, folder: str | None = None) -> str:
+    """The folder of one run, under ``folder`` or the shared one.  Other
+    parameters or inputs have another folder, so no run reads another's passes."""
     inputs = [table_path(tables_dir, "viewers"), table_path(tables_dir, "ratings")]
     key = hashlib.sha256(f"{tables_dir}|{s}|{chunks}|{input_fingerprint(spark, inputs)}".encode()).hexdigest()[:24]
-    return work_dir(spark, "resumable_movie_sets", key=key)
+    return f"{folder.rstrip('/')}/{key}" if folder else work_dir(spark, "resumable_movie_sets", key=key)
 
 
 def resumable_movie_sets(
@@ -81,13 +83,14 @@ def resumable_movie_sets(
     check_positive("chunks", chunks)
     if stop_after not in (None, PASS_ONE):
         raise ValueError(f"stop_after must be None or {PASS_ONE!r}")
-    folder = folder or run_folder(spark, tables_dir, s, chunks)
+    folder = run_folder(spark, tables_dir, s, chunks, folder)
+    if stop_after is None and finished(spark, f"{folder}/{PASS_TWO}"):
+        return spark.read.parquet(f"{folder}/{PASS_TWO}").select("itemset", "k", "support")
     m = materialize(movie_memberships(spark, tables_dir))
     s_abs = resolve_support(m, s, FIRST_CASE_SHARE)
     cand_dir, result_dir = f"{folder}/{PASS_ONE}", f"{folder}/{PASS_TWO}"
     if not finished(spark, cand_dir):
-        baskets = m.select("basket_id").distinct().count()
-        local = mine_chunks(m, s_abs, effective_chunks(baskets, chunks), distinct=True)
+        local = mine_chunks(m, s_abs, chunks, distinct=True)
         merge_candidates(local).write.mode("overwrite").parquet(cand_dir)
     if stop_after == PASS_ONE:
         return spark.read.parquet(cand_dir)

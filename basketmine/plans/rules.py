@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketmine.operators import baskets as B
 from basketmine.operators import rules as R
 from basketmine.operators.mining import mine_levelwise
-from basketmine.plans.cases import FIRST_CASE_SHARE, movie_memberships, resolve_support
+from basketmine.plans.cases import FIRST_CASE_SHARE, SECOND_CASE_SHARE, movie_memberships, resolve_support, viewer_memberships
 from basketmine.runtime import check_support, materialize, materialize_counted
 
 DEFAULT_CONFIDENCE = 0.6
@@ -33,6 +33,19 @@ def movie_association_rules(
     return R.association_rules(frequent, n, c)
 
 
+def viewer_group_rules(
+    spark: SparkSession, tables_dir: str, s: int | None = None, c: float = DEFAULT_CONFIDENCE
+) -> DataFrame:
+    """Rules 'films rated by all these female viewers were also rated by that one'."""
+    if not 0 < c <= 1:
+        raise ValueError("c must be in (0, 1]")
+    if s is not None:
+        check_support(s)
+    m = materialize(viewer_memberships(spark, tables_dir))
+    n = m.select("basket_id").distinct().count()
+    return R.association_rules(materialize(mine_levelwise(m, resolve_support(m, s, SECOND_CASE_SHARE), distinct=True)), n, c)
+
+
 def movie_rule_recommendations(
     spark: SparkSession, tables_dir: str, s: int | None = None, c: float = DEFAULT_CONFIDENCE
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from basketmine.operators.mining import (
     mine_two_pass,
 )
 from basketmine.operators.support import containment_matches
-from basketmine.plans.cases import FIRST_CASE_SHARE, movie_memberships, resolve_support
+from basketmine.plans.cases import FIRST_CASE_SHARE, SECOND_CASE_SHARE, movie_memberships, resolve_support, viewer_memberships
 from basketmine.runtime import check_positive, check_support, materialize, materialize_counted
 
 TWO_PASS_STEP_SHARE = 0.5
@@ -96,6 +96,17 @@ def two_pass_movie_sets(
     return mine_two_pass(m, s, chunks, distinct=True)
 
 
+def two_pass_viewer_groups(
+    spark: SparkSession, tables_dir: str, s: int | None = None, chunks: int = DEFAULT_CHUNKS
+) -> DataFrame:
+    """The second case mined by SON over chunks of film baskets."""
+    check_positive("chunks", chunks)
+    if s is not None:
+        check_support(s)
+    m = materialize(viewer_memberships(spark, tables_dir))
+    return mine_two_pass(m, resolve_support(m, s, SECOND_CASE_SHARE), chunks, distinct=True)
+
+
 def chunk_local_sets(
     spark: SparkSession, tables_dir: str, s: int | None = None, chunks: int = DEFAULT_CHUNKS
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.functions.times import MICROS_PER_DAY, utc_month
+from basketmine.functions.times import utc_month
 from basketmine.operators import baskets as B
 from basketmine.operators.mining import mine_levelwise
 from basketmine.plans.cases import FIRST_CASE_SHARE, FEMALE, MALE, resolve_support
@@ -22,23 +22,28 @@ from basketmine.sources import tables
 GENRE_SHARE = 0.01
 NO_GENRES = "(no genres listed)"
 RECENT_DAYS = 30
+OCCUPATION_SHARE = 0.5
 
+# Fewest baskets that make a set frequent in an age band or an occupation.
+LEAST_SUPPORT = 5
 
-def share_thresholds(memberships: DataFrame, group_cols, share: float) -> DataFrame:
-    """``group..., min_support`` with ``ceil(share * baskets of the group)``.
+
+def share_thresholds(memberships: DataFrame, group_cols, share: float, least: int = 1) -> DataFrame:
+    """``group..., min_support``: ``ceil(share * baskets of the group)``, or ``least`` if larger.
 
     The ceiling is taken on an exact decimal product, so ``0.3 * 10`` is 3.
     """
     counts = B.basket_count(memberships, group_cols)
     product = F.col("baskets").cast("decimal(38,0)") * F.lit(share).cast("decimal(10,6)")
-    return counts.select(*group_cols, F.greatest(F.ceil(product), F.lit(1)).cast("bigint").alias("min_support"))
+    return counts.select(*group_cols, F.greatest(F.ceil(product), F.lit(least)).cast("bigint").alias("min_support"))
 
 
 def frequent_sets_by_age(spark: SparkSession, tables_dir: str, share: float = FIRST_CASE_SHARE) -> DataFrame:
     """Film sets frequent among the viewers of each age band.
 
     A viewer belongs to every band named by one of its rows; gender does not
-    matter.  Each band's support is ``ceil(share * baskets in the band)``.
+    matter.  Each band's support is ``ceil(share * baskets in the band)``, but at
+    least 5, as sets held by fewer viewers say little about a band.
     """
     bands = tables.viewers(spark, tables_dir).where(F.col("age").isNotNull()).select("user_id", "age").distinct()
     rated = tables.ratings(spark, tables_dir).where(F.col("movie_id").isNotNull()).select("user_id", "movie_id")
@@ -47,10 +52,25 @@ def frequent_sets_by_age(spark: SparkSession, tables_dir: str, share: float = FI
         .select("age", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"))
         .distinct()
     )
-    out = mine_levelwise(m, share_thresholds(m, ["age"], share), ["age"], distinct=True)
+    out = mine_levelwise(m, share_thresholds(m, ["age"], share, LEAST_SUPPORT), ["age"], distinct=True)
     return out.select(F.col("age").cast("int").alias("age"), "itemset", "k", "support")
 
 
+def frequent_movie_sets_by_occupation(spark: SparkSession, tables_dir: str, p: float = OCCUPATION_SHARE) -> DataFrame:
+    """Film sets held by a share ``p`` of an occupation's male viewers, and at least 5."""
+    if not 0 < p <= 1:
+        raise ValueError("p must be in (0, 1]")
+    male = tables.viewers(spark, tables_dir).where((F.col("gender") == MALE) & F.col("occupation").isNotNull())
+    rated = tables.ratings(spark, tables_dir).where("movie_id is not null").select("user_id", "movie_id").distinct()
+    m = materialize(
+        rated.join(male.select("user_id", "occupation").distinct(), "user_id").select(
+            "occupation", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item")
+        )
+    )
+    out = mine_levelwise(m, share_thresholds(m, ["occupation"], p, LEAST_SUPPORT), ["occupation"], distinct=True)
+    return out.select(F.col("occupation").cast("int").alias("occupation"), "itemset", "k", "support")
+
+
 def monthly_movie_sets(spark: SparkSession, tables_dir: str, share: float = FIRST_CASE_SHARE) -> DataFrame:
     """Film sets rated by many male viewers within the same calendar month.
 
@@ -134,9 +154,9 @@ def recent_movie_pairs(spark: SparkSession, tables_dir: str, days: int = RECENT_
     count.  Support is ``ceil(0.3 * baskets in the window)``.
     """
     ratings = tables.ratings(spark, tables_dir)
-    end = ratings.agg(F.max(F.unix_micros("rated_at"))).first()[0]
-    start = (end if end is not None else 0) - days * MICROS_PER_DAY
-    recent = ratings.where(F.unix_micros("rated_at") > F.lit(start))
+    # A comparison with a plain timestamp reaches the Parquet scan.
+    start = ratings.agg((F.max("rated_at") - F.expr(f"INTERVAL {days} DAYS")).alias("start")).first()["start"]
+    recent = ratings.where(F.col("rated_at") > F.lit(start))
     m = materialize(B.ratings_memberships(recent, tables.viewers(spark, tables_dir), MALE, by="user"))
     s = resolve_support(m, None, FIRST_CASE_SHARE)
     pairs = mine_levelwise(m, s, max_size=2, distinct=True).where(F.col("k") == 2)

@@ -13,6 +13,7 @@ Three concerns live here:
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
 
@@ -39,12 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable with the folder from the session conf."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+def input_key(tables_dir: str) -> str:
+    """A folder name for outputs that belong to one folder of tables."""
+    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
 def work_dir(spark: SparkSession, name: str, key: str | None = None) -> str:

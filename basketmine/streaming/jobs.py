@@ -34,11 +34,6 @@ from basketmine.streaming.changelog import (
 )
 
 LATE_AFTER_DAYS = 2
-# Event-time delay of the popularity window's watermark.  Rows arrive in
-# receiving order, rated times may run up to 3 days ahead of receipt, and kept
-# rows are received at most 2 days after rating, so no kept row is ever older
-# than the watermark with 5 days; 6 leaves a day of margin.
-WATERMARK_DELAY = "6 days"
 
 
 def _key(*parts) -> str:
@@ -165,8 +160,9 @@ def windowed_movie_popularity(
 ) -> DataFrame:
     """Ratings per film per UTC day of rating, from the rating stream.
 
-    Rows received more than 2 days after they were rated are dropped by rule;
-    a watermark on ``rated_at`` bounds the state to the last few days.
+    Rows received more than 2 days after they were rated are dropped by rule.
+    Every batch writes its own counts by day, which are added up when read: no
+    state is held, and files may arrive in any order.
     """
     src, cp, out = _folders(spark, "movie_popularity", tables_dir, source, checkpoint, output)
     ratings = _stream(spark, src, tables.RATINGS, max_files_per_trigger)
@@ -175,14 +171,13 @@ def windowed_movie_popularity(
         & F.col("rated_at").isNotNull()
         & ~older_than(F.col("received_at"), F.col("rated_at"), LATE_AFTER_DAYS)
     )
-    counts = (
-        kept.withWatermark("rated_at", WATERMARK_DELAY)
-        .groupBy(F.window("rated_at", "1 day").alias("_w"), "movie_id")
-        .agg(F.count(F.lit(1)).alias("ratings"))
-        .select(utc_date(F.col("_w.start")).alias("day"), "movie_id", "ratings")
-    )
-    _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), cp)
-    return read_upserted(spark, out, ["day", "movie_id"], POPULARITY)
+
+    def daily(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(utc_date(F.col("rated_at")).alias("day"), "movie_id").agg(F.count(F.lit(1)).alias("ratings"))
+
+    _run(kept.writeStream.foreachBatch(multi_writer([(daily, out)])), cp)
+    counts = read_appended(spark, out, POPULARITY)
+    return counts.groupBy("day", "movie_id").agg(F.sum("ratings").cast("long").alias("ratings"))
 
 
 BASKETS = T.StructType(

@@ -66,7 +66,7 @@ def test_bad_chunks_and_case_are_rejected(spark, tiny):
 def test_skewed_chunks(spark, tiny):
     # every second-case basket id is even, so with two chunks one is empty
     m = cases.viewer_memberships(spark, tiny)
-    got = as_dict(mine_two_pass(m, 3, 2, min_chunk_baskets=1))
+    got = as_dict(mine_two_pass(m, 3, 2))
     assert got == {(5,): 3, (10,): 4, (5, 10): 3}
 
 

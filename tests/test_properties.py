@@ -49,7 +49,7 @@ def test_levelwise_equals_brute_force(spark, baskets, s):
 @SETTINGS
 @given(baskets=baskets_strategy, s=st.integers(min_value=1, max_value=4), chunks=st.integers(min_value=1, max_value=4))
 def test_two_pass_is_independent_of_chunks_and_repeats(spark, baskets, s, chunks):
-    got = mined(mine_two_pass(frame(spark, baskets, repeat=2), s, chunks, min_chunk_baskets=1))
+    got = mined(mine_two_pass(frame(spark, baskets, repeat=2), s, chunks))
     assert got == brute_force(baskets, s)
 
 
