@@ -30,7 +30,6 @@ from basketmine.plans.cases import FEMALE, FIRST_CASE_SHARE, MALE, movie_members
 from basketmine.runtime import broadcast_if_small, check_support, materialize, materialize_counted
 from basketmine.sources import tables
 
-
 # Sketches of 2^14 registers err by under 1%, and hardly at all for small counts.
 SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10_000

@@ -40,7 +40,7 @@ def test_width_quantiles(spark, sf01):
 
 
 def test_sampled_sets_bounds(spark, sf01, monkeypatch):
-    monkeypatch.setattr(estimates, "MIN_SAMPLE_BASKETS", 100)
+    monkeypatch.setattr(estimates, "SAMPLE_SUPPORT", 60)  # a real sample, although s is small
     exact = {tuple(r["itemset"]): r["support"] for r in cases.frequent_movie_sets(spark, sf01, s=100).collect()}
     got = {tuple(r["itemset"]): r["est_support"] for r in estimates.sampled_movie_sets(spark, sf01, s=100).collect()}
     assert {x for x, s in exact.items() if s >= 110} <= set(got)
