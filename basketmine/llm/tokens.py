@@ -34,7 +34,7 @@ END_ID = 1
 REMEMBERED_WORDS = 300_000
 
 ORC_OPTIONS = {
-    "compression": "zstd",
+    "compression": "lz4",
     "orc.stripe.size": str(32 << 20),
     "orc.row.index.stride": "2000",
     "orc.create.index": "true",
