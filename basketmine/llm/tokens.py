@@ -13,6 +13,7 @@ gives an empty token table; further columns are left out.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import zlib
 from array import array
@@ -30,8 +31,9 @@ from basketmine.runtime import work_dir
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 
-# Distinct words whose ids a worker keeps from batch to batch.
-REMEMBERED_WORDS = 300_000
+# Distinct words whose ids a worker keeps from batch to batch: those met first,
+# among them nearly all frequent ones.
+REMEMBERED_WORDS = 100_000
 
 ORC_OPTIONS = {
     "compression": "lz4",
@@ -70,13 +72,15 @@ class WordEncoder:
     def _encode(self, text: str) -> bytes:
         return array("I", self.whole.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        learned: dict[str, bytes] = {}
         for lo in range(0, len(words), 1000):
             part = words[lo : lo + 1000]
             ids = np.array(self.merges.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
             ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
             data = ids.tobytes()
-            self.plain.update(zip(part, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+            learned.update(zip(part, (data[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+        return learned
 
     def encode(self, texts: pa.Array) -> Iterator[memoryview]:
         """The ids of each text as little-endian unsigned 32-bit bytes."""
@@ -85,8 +89,6 @@ class WordEncoder:
             yield from units.join(self._words([unit.strip(" \n") for unit in units.values]))
 
     def _words(self, words: list[str]) -> list[bytes]:
-        if len(self.plain) > REMEMBERED_WORDS:
-            self.plain.clear()
         ids: list[bytes | None] = [None] * len(words)
         bare: dict[int, str] = {}
         for i, word in enumerate(words):
@@ -96,10 +98,12 @@ class WordEncoder:
                 bare[i] = small
             else:
                 ids[i] = self.other(word)
-        self._learn(list(set(bare.values()).difference(self.plain)))
+        learned = self._learn(list(set(bare.values()).difference(self.plain)))
         for i, small in bare.items():
             tail = words[i][len(small) :]
-            ids[i] = self.plain[small] + self.other(tail) if tail else self.plain[small]
+            own = self.plain.get(small) or learned[small]
+            ids[i] = own + self.other(tail) if tail else own
+        self.plain.update(itertools.islice(learned.items(), max(0, REMEMBERED_WORDS - len(self.plain))))
         return ids
 
 
