@@ -7,9 +7,12 @@ line holds a whole level).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketmine.operators.baskets import item_support
 from basketmine.operators.mining import mine_levelwise, pair_support
 from basketmine.operators.report import group_by_size, ordered_itemsets, report_lines, write_report
 from basketmine.plans.cases import (
@@ -101,10 +104,18 @@ def run_case(
 def top_movie_pairs(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` film pairs most often rated together by male viewers.
 
-    Pairs are counted once, from the baskets; each task then passes on its best
-    ``n`` only.
+    The pairs among the most held films come first: the support of the ``n``-th
+    of them is one that every pair of the result reaches, and so do its films.
+    Pairs are then counted once among the films that are held that often.
     """
     n = check_positive("n", n)
     order = [F.desc("support"), F.asc("first"), F.asc("second")]
-    top = pair_support(movie_memberships(spark, tables_dir)).orderBy(*order).limit(n)
+    m = materialize(movie_memberships(spark, tables_dir))
+    held = materialize(item_support(m))
+    most_held = held.orderBy(F.desc("support"), "item").limit(2 * math.isqrt(2 * n) + 2).select("item")
+    leading = pair_support(m.join(most_held, "item", "left_semi")).orderBy(F.desc("support")).limit(n)
+    found, least = leading.agg(F.count(F.lit(1)), F.min("support")).first()
+    if found == n:
+        m = m.join(held.where(F.col("support") >= least).select("item"), "item", "left_semi")
+    top = pair_support(m).orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "first", "second", "support")
