@@ -73,16 +73,18 @@ def single_holdings(memberships: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def larger_holdings(holdings: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``group..., basket_id, parts, prefix, item`` of all sets one item larger."""
+def larger_holdings(holdings: DataFrame, groups: Sequence[str], order: str = "item") -> DataFrame:
+    """``group..., basket_id, parts, prefix, item`` of all sets one item larger,
+    and the column ``order``, which says which of two items comes first."""
+    carried = [] if order == "item" else [order]
     keys = [*groups, "basket_id", "prefix", "part"]
     left = holdings.select(
         *groups, "basket_id", "prefix", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int").alias("part"),
-        F.col("set_id").alias("_left"), F.col("item").alias("_less"),
+        F.col("set_id").alias("_left"), F.col(order).alias("_less"),
     )
-    right = holdings.select(*groups, "basket_id", "prefix", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "item", "parts")
-    return left.join(right, keys).where(F.col("_less") < F.col("item")).select(
-        *groups, "basket_id", "parts", F.col("_left").alias("prefix"), "item"
+    right = holdings.select(*groups, "basket_id", "prefix", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "item", "parts", *carried)
+    return left.join(right, keys).where(F.col("_less") < F.col(order)).select(
+        *groups, "basket_id", "parts", F.col("_left").alias("prefix"), "item", *carried
     )
 
 
@@ -99,18 +101,23 @@ def mine_levelwise(
     group_cols: Sequence[str] = (),
     max_size: int | None = None,
     distinct: bool = False,
+    order: str = "item",
 ) -> DataFrame:
     """All sets with support at least ``min_support`` in each group.
 
     Returns ``group..., itemset, k, support``; ``itemset`` ascending.
     ``max_size`` stops after that size.  ``distinct=True`` promises that no
     membership is repeated, saving a deduplication.
+
+    With another column of the memberships as ``order``, such as a time, sequences
+    are mined instead of sets: a basket holds one if that column strictly grows
+    along it, and ``itemset`` keeps its order.
     """
     if max_size is not None:
         check_positive("max_size", max_size)
     thresholds = _prepare_thresholds(min_support, group_cols)
     m, groups = _grouped(memberships, group_cols)
-    m = m.select(*groups, "basket_id", "item").where("basket_id is not null and item is not null")
+    m = m.select(*groups, "basket_id", "item", *([] if order == "item" else [order])).where("basket_id is not null and item is not null")
     m = m if distinct else m.distinct()
 
     def numbered(frequent: DataFrame) -> tuple[DataFrame, int]:
@@ -132,7 +139,7 @@ def mine_levelwise(
             if not rows:
                 break
             holdings = materialize(larger.join(broadcast_if_small(growing, rows), ["prefix", "item"]))
-        larger = larger_holdings(holdings, groups)
+        larger = larger_holdings(holdings, groups, order)
         counted = larger.groupBy(*groups, "prefix", "item").agg(F.count(F.lit(1)).alias("support"))
         smaller = found.select(F.col("set_id").alias("prefix"), F.col("itemset").alias("_start"))
         found, rows = numbered(

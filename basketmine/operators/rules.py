@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.operators.support import containment_matches
+from basketmine.runtime import broadcast_if_small
 
 
 def _one_smaller(frequent: DataFrame) -> DataFrame:
@@ -65,7 +66,9 @@ def recommend(baskets: DataFrame, rules: DataFrame, rule_rows: int | None = None
         ["_all"],
         candidate_rows=rule_rows,
     ).select("basket_id", F.col("itemset").alias("antecedent"))
-    suggested = held.join(rules.select("antecedent", "consequent", "confidence"), "antecedent")
+    # An antecedent is held by many baskets, so few rules go to the baskets.
+    suggestions = rules.select("antecedent", "consequent", "confidence")
+    suggested = held.join(suggestions if rule_rows is None else broadcast_if_small(suggestions, rule_rows), "antecedent")
     owned = baskets.select("basket_id", F.explode("items").alias("consequent"))
     return (
         suggested.join(owned, ["basket_id", "consequent"], "left_anti")

@@ -73,12 +73,14 @@ def frequent_viewer_groups(spark: SparkSession, tables_dir: str, s: int | None =
     return mine_case(spark, tables_dir, "frequent_viewer_groups", m, resolve_support(m, s, SECOND_CASE_SHARE))
 
 
+def check_case(case: int) -> int:
+    if case not in (1, 2) or isinstance(case, bool):
+        raise ValueError(f"case must be 1 or 2, got {case!r}")
+    return case
+
+
 def case_memberships(spark: SparkSession, tables_dir: str, case: int) -> DataFrame:
-    if case == 1:
-        return movie_memberships(spark, tables_dir)
-    if case == 2:
-        return viewer_memberships(spark, tables_dir)
-    raise ValueError(f"case must be 1 or 2, got {case!r}")
+    return (movie_memberships if check_case(case) == 1 else viewer_memberships)(spark, tables_dir)
 
 
 def case_share(case: int) -> float:

@@ -15,7 +15,7 @@ from basketmine.functions.times import utc_date
 from basketmine.operators import baskets as B
 from basketmine.operators.mining import mine_levelwise
 from basketmine.operators.report import report_lines, write_report
-from basketmine.plans.cases import FEMALE, FIRST_CASE_SHARE, MALE, SECOND_CASE_SHARE, resolve_support
+from basketmine.plans.cases import FEMALE, FIRST_CASE_SHARE, MALE, case_share, check_case, resolve_support, with_case
 from basketmine.plans.variants import share_thresholds
 from basketmine.runtime import broadcast_if_small, check_support, input_key, materialize, materialize_counted, work_dir
 from basketmine.sources import lines as L
@@ -24,9 +24,12 @@ from basketmine.sources import tables
 EARLIEST = "1900-01-01"
 
 
+def _folder(spark: SparkSession, source: str, output_dir: str | None) -> str:
+    return (output_dir or work_dir(spark, "deliveries", key=input_key(source))).rstrip("/")
+
+
 def _out(spark: SparkSession, tables_dir: str, output_dir: str | None, name: str) -> str:
-    root = output_dir or work_dir(spark, "deliveries", key=input_key(tables_dir))
-    return f"{root.rstrip('/')}/{name}"
+    return f"{_folder(spark, tables_dir, output_dir)}/{name}"
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -129,30 +132,23 @@ def merge_rating_deliveries(spark: SparkSession, tables_dir: str, output_dir: st
 # -- mining with deliveries ---------------------------------------------------
 
 
-def _delivery_case(
-    spark: SparkSession,
-    tables_dir: str,
-    cohort: str,
-    by: str,
-    share: float,
-    case: int,
-    s: int | None,
-    output_dir: str | None,
-) -> DataFrame:
+def _mine_lines(viewer_lines: DataFrame, rating_lines: DataFrame, case: int, s: int | None, folder: str) -> DataFrame:
+    """Mine a case from raw lines; write the invalid lines, the sets and the report to ``folder``."""
+    cohort, by = (MALE, "user") if case == 1 else (FEMALE, "item")
+    _write(L.rejected_viewer_lines(viewer_lines), f"{folder}/case{case}_viewer_lines_rejected")
+    _write(L.rejected_rating_lines(rating_lines), f"{folder}/case{case}_rating_lines_rejected")
+    m = materialize(B.ratings_memberships(L.parse_rating_lines(rating_lines), L.parse_viewer_lines(viewer_lines), cohort, by))
+    s = resolve_support(m, s, case_share(case))
+    frequent = _write(mine_levelwise(m, s, distinct=True), f"{folder}/case{case}_{s}_sets")
+    write_report(report_lines(frequent), f"{folder}/case{case}_{s}")
+    return frequent
+
+
+def _delivery_case(spark: SparkSession, tables_dir: str, case: int, s: int | None, output_dir: str | None) -> DataFrame:
     if s is not None:
         check_support(s)
-    vraw = tables.viewer_lines(spark, tables_dir)
-    rraw = tables.rating_lines(spark, tables_dir)
-    _write(L.rejected_viewer_lines(vraw), _out(spark, tables_dir, output_dir, f"case{case}_viewer_lines_rejected"))
-    _write(L.rejected_rating_lines(rraw), _out(spark, tables_dir, output_dir, f"case{case}_rating_lines_rejected"))
-    users = B.cohort_members(L.parse_viewer_lines(vraw), cohort)
-    pairs = B.cohort_ratings(L.parse_rating_lines(rraw).select("user_id", "movie_id"), users)
-    keyed = B.key_by_user(pairs) if by == "user" else B.key_by_item(pairs)
-    m = materialize(B.distinct_memberships(keyed))
-    s = resolve_support(m, s, share)
-    frequent = _write(mine_levelwise(m, s, distinct=True), _out(spark, tables_dir, output_dir, f"case{case}_{s}_sets"))
-    write_report(report_lines(frequent), _out(spark, tables_dir, output_dir, f"case{case}_{s}"))
-    return frequent
+    lines = tables.viewer_lines(spark, tables_dir), tables.rating_lines(spark, tables_dir)
+    return _mine_lines(*lines, case, s, _folder(spark, tables_dir, output_dir))
 
 
 def movie_sets_from_deliveries(
@@ -160,14 +156,30 @@ def movie_sets_from_deliveries(
 ) -> DataFrame:
     """The first case from raw delivered text alone: parse, quarantine, mine,
     write the sets and the report."""
-    return _delivery_case(spark, tables_dir, MALE, "user", FIRST_CASE_SHARE, 1, s, output_dir)
+    return _delivery_case(spark, tables_dir, 1, s, output_dir)
 
 
 def viewer_groups_from_deliveries(
     spark: SparkSession, tables_dir: str, s: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """The second case from raw delivered text alone."""
-    return _delivery_case(spark, tables_dir, FEMALE, "item", SECOND_CASE_SHARE, 2, s, output_dir)
+    return _delivery_case(spark, tables_dir, 2, s, output_dir)
+
+
+def run_case_from_text(
+    spark: SparkSession, viewer_text: str, rating_text: str, case: int = 1, s: int | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Run case 1 or 2 on two ``::``-separated text files (or folders of them).
+
+    Writes the lines that cannot be read with their reasons, the frequent sets,
+    and the report ``case<case>_<s>``, replacing earlier ones; returns the sets
+    with the case number.  ``s`` defaults to the case's share of the baskets.
+    """
+    check_case(case)
+    if s is not None:
+        check_support(s)
+    folder = _folder(spark, f"{viewer_text}::{rating_text}", output_dir)
+    return with_case(_mine_lines(L.read_lines(spark, viewer_text), L.read_lines(spark, rating_text), case, s, folder), case)
 
 
 def _all_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:

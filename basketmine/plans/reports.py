@@ -19,6 +19,7 @@ from basketmine.plans.cases import (
     FIRST_CASE_SHARE,
     case_memberships,
     case_share,
+    check_case,
     frequent_movie_sets,
     frequent_viewer_groups,
     movie_memberships,
@@ -88,8 +89,7 @@ def run_case(
     Parameters are checked before anything is read.  ``s`` defaults to the
     case's share of the number of baskets.
     """
-    if case not in (1, 2) or isinstance(case, bool):
-        raise ValueError(f"case must be 1 or 2, got {case!r}")
+    check_case(case)
     if s is not None:
         check_support(s)
     m = materialize(case_memberships(spark, tables_dir, case))
