@@ -16,6 +16,7 @@ from basketmine.operators import baskets as B
 from basketmine.operators.mining import mine_levelwise
 from basketmine.operators.report import report_lines, write_report
 from basketmine.plans.cases import FEMALE, FIRST_CASE_SHARE, MALE, case_share, check_case, resolve_support, with_case
+from basketmine.plans.resumable import finished, input_fingerprint
 from basketmine.plans.variants import share_thresholds
 from basketmine.runtime import broadcast_if_small, check_support, input_key, materialize, materialize_counted, work_dir
 from basketmine.sources import lines as L
@@ -115,18 +116,21 @@ def delivered_ratings(parsed_lines: DataFrame) -> DataFrame:
 
 
 def merge_rating_deliveries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The rating table plus each delivered rating once.
+    """Append each delivered rating once to a rating table, and return the table.
 
-    The delivered part is recomputed from all deliveries and written whole
-    (replacing the previous one), so re-sent lines, re-runs and restarts after
-    a stop all yield the same rows; the loaded ratings are never rewritten.
+    The table has a partition of loaded ratings, written once, and one of
+    delivered ratings, which every run replaces with those of all deliveries: lines
+    sent again, further runs and runs after a stop add nothing.  When the loaded
+    ratings change, a new table is begun.
     """
-    raw = tables.rating_lines(spark, tables_dir)
+    raw, loaded = tables.rating_lines(spark, tables_dir), tables.ratings(spark, tables_dir)
     _write(L.rejected_rating_lines(raw), _out(spark, tables_dir, output_dir, "rating_lines_rejected"))
-    added = _write(delivered_ratings(L.parse_rating_lines(raw)), _out(spark, tables_dir, output_dir, "ratings_delivered"))
-    return tables.ratings(spark, tables_dir).unionByName(
-        added.select("user_id", "movie_id", "rating", "rated_at", "received_at")
-    )
+    version = input_fingerprint(spark, [tables.table_path(tables_dir, "ratings")])
+    table = _out(spark, tables_dir, output_dir, f"ratings_merged_{version}")
+    if not finished(spark, f"{table}/origin=loaded"):
+        _write(loaded, f"{table}/origin=loaded")
+    _write(delivered_ratings(L.parse_rating_lines(raw)).select(*loaded.columns), f"{table}/origin=delivered")
+    return spark.read.parquet(table).select(*loaded.columns)
 
 
 # -- mining with deliveries ---------------------------------------------------

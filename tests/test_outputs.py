@@ -70,3 +70,16 @@ def test_repeats_go_before_the_cohort_join(spark, tiny):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
     assert any("user_id" in line and "movie_id" in line for line in exchanges)
+
+
+def test_delivered_ratings_are_appended_once(spark, tmp_path):
+    sent, again = dt.datetime(2026, 8, 1), dt.datetime(2026, 8, 2)
+    lines = [(1, sent, "1::5::4::1767225600"), (2, again, "1::5::4::1767225600"), (3, sent, "1::6"), (4, sent, "x::6")]
+    loaded = [rating(1, 5), rating(1, 5)]
+    folder, out = write_tables(spark, str(tmp_path / "in"), ratings=loaded, rating_lines=lines), str(tmp_path / "out")
+    want = sorted([*loaded, (1, 5, 4, dt.datetime(2026, 1, 1), sent), (1, 6, None, None, sent)], key=str)
+    for _ in range(2):
+        merged = deliveries.merge_rating_deliveries(spark, folder, output_dir=out)
+        assert sorted(map(tuple, merged.collect()), key=str) == want
+    (table,) = tmp_path.glob("out/ratings_merged_*")
+    assert spark.read.parquet(str(table)).count() == len(want)
