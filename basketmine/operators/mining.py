@@ -73,18 +73,20 @@ def single_holdings(memberships: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def larger_holdings(holdings: DataFrame, groups: Sequence[str], order: str = "item") -> DataFrame:
+def larger_holdings(holdings: DataFrame, groups: Sequence[str], order: str = "item", since: str | None = None) -> DataFrame:
     """``group..., basket_id, parts, prefix, item`` of all sets one item larger,
-    and the column ``order``, which says which of two items comes first."""
+    and the column ``order``, which says which of two items comes first.  A column
+    ``since`` has the larger value of the two holdings that make one."""
     carried = [] if order == "item" else [order]
+    dated = [since] if since else []
     keys = [*groups, "basket_id", "prefix", "part"]
     left = holdings.select(
         *groups, "basket_id", "prefix", F.pmod(F.xxhash64("item"), F.col("parts")).cast("int").alias("part"),
-        F.col("set_id").alias("_left"), F.col(order).alias("_less"),
+        F.col("set_id").alias("_left"), F.col(order).alias("_less"), *(F.col(c).alias("_since") for c in dated),
     )
-    right = holdings.select(*groups, "basket_id", "prefix", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "item", "parts", *carried)
+    right = holdings.select(*groups, "basket_id", "prefix", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "item", "parts", *carried, *dated)
     return left.join(right, keys).where(F.col("_less") < F.col(order)).select(
-        *groups, "basket_id", "parts", F.col("_left").alias("prefix"), "item", *carried
+        *groups, "basket_id", "parts", F.col("_left").alias("prefix"), "item", *carried, *(F.greatest("_since", c).alias(c) for c in dated)
     )
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from basketmine.functions.times import utc_date
 from basketmine.operators import baskets as B
+from basketmine.operators.growth import baskets_by_day, mine_by_day
 from basketmine.operators.mining import mine_levelwise
 from basketmine.operators.report import report_lines, write_report
 from basketmine.plans.cases import FEMALE, FIRST_CASE_SHARE, MALE, case_share, check_case, resolve_support, with_case
 from basketmine.plans.resumable import finished, input_fingerprint
-from basketmine.plans.variants import share_thresholds
-from basketmine.runtime import broadcast_if_small, check_support, input_key, materialize, materialize_counted, work_dir
+from basketmine.plans.variants import share_of_baskets
+from basketmine.runtime import check_support, input_key, materialize, work_dir
 from basketmine.sources import lines as L
 from basketmine.sources import tables
 
@@ -224,9 +225,9 @@ def movie_sets_per_delivery(spark: SparkSession, tables_dir: str, share: float =
     """The first case as of each UTC day with a delivery, deliveries up to and
     including that day merged in; support ``ceil(share * baskets that day)``.
 
-    Each (viewer, film) pair and each cohort membership gets the first day it
-    is known; a pair belongs to day ``d``'s baskets when both are known by
-    ``d``.  All days are then mined together, the day being the group.
+    Each (viewer, film) pair counts from the first day on which both the rating
+    and the viewer's place in the cohort are known, so the final baskets are mined
+    once for all days.
     """
     days = (
         tables.viewer_lines(spark, tables_dir)
@@ -234,20 +235,17 @@ def movie_sets_per_delivery(spark: SparkSession, tables_dir: str, share: float =
         .unionByName(tables.rating_lines(spark, tables_dir).select(utc_date(F.col("delivered_at")).alias("day")))
         .distinct()
     )
-    days, day_rows = materialize_counted(days)
     joined_on = (
         _all_viewers(spark, tables_dir)
-        .where(F.col("gender") == MALE)
+        .where((F.col("gender") == MALE) & F.col("known_on").isNotNull())
         .groupBy("user_id")
         .agg(F.min("known_on").alias("member_on"))
     )
-    rated_on = _all_ratings(spark, tables_dir).groupBy("user_id", "movie_id").agg(F.min("known_on").alias("rated_on"))
-    pairs = rated_on.join(joined_on, "user_id").select(
-        "user_id", "movie_id", F.greatest("rated_on", "member_on").alias("known_on")
+    rated = _all_ratings(spark, tables_dir).where("known_on is not null")
+    rated_on = rated.groupBy("user_id", "movie_id").agg(F.min("known_on").alias("rated_on"))
+    m = materialize(
+        rated_on.join(joined_on, "user_id").select(
+            F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"), F.greatest("rated_on", "member_on").alias("since")
+        )
     )
-    expanded = pairs.join(broadcast_if_small(days, day_rows), F.col("known_on") <= F.col("day")).select(
-        "day", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item")
-    )
-    m = materialize(expanded)
-    out = mine_levelwise(m, share_thresholds(m, ["day"], share), ["day"], distinct=True)
-    return out.select("day", "itemset", "k", "support")
+    return mine_by_day(m, baskets_by_day(m, days).select("day", share_of_baskets(share).alias("min_support")))

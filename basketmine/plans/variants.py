@@ -9,7 +9,7 @@ that group), and every level handles all groups in the same jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions.times import utc_month
@@ -29,13 +29,18 @@ LEAST_SUPPORT = 5
 
 
 def share_thresholds(memberships: DataFrame, group_cols, share: float, least: int = 1) -> DataFrame:
-    """``group..., min_support``: ``ceil(share * baskets of the group)``, or ``least`` if larger.
+    """``group..., min_support``: ``ceil(share * baskets of the group)``, or ``least`` if larger."""
+    counts = B.basket_count(memberships, group_cols)
+    return counts.select(*group_cols, share_of_baskets(share, least).alias("min_support"))
+
+
+def share_of_baskets(share: float, least: int = 1) -> Column:
+    """``ceil(share * baskets)``, or ``least`` if larger.
 
     The ceiling is taken on an exact decimal product, so ``0.3 * 10`` is 3.
     """
-    counts = B.basket_count(memberships, group_cols)
     product = F.col("baskets").cast("decimal(38,0)") * F.lit(share).cast("decimal(10,6)")
-    return counts.select(*group_cols, F.greatest(F.ceil(product), F.lit(least)).cast("bigint").alias("min_support"))
+    return F.greatest(F.ceil(product), F.lit(least)).cast("bigint")
 
 
 def frequent_sets_by_age(spark: SparkSession, tables_dir: str, share: float = FIRST_CASE_SHARE) -> DataFrame:
