@@ -8,7 +8,8 @@ deeper: its texts must agree on more hashes.  Inside a region, signatures are
 compared, and texts that may be similar are joined to candidate groups.
 
 Every candidate group is settled on the full sets of its texts.  A very large
-group is split into blocks, which exchange only what could still join them.
+group is split into blocks.  Each pair of blocks then meets in a task of its own,
+with only those texts that share a rare shingle with a text they may still join.
 
 Defined results: upper-case A to Z equal lower case; a text of one word has that
 word as its only shingle; null texts and texts without words are linked with
@@ -18,7 +19,7 @@ empty table gives an empty table; further columns are left alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,11 @@ MARKS, AGREEING = 32, 16
 REGION_TEXTS = 500
 BLOCK_TEXTS = 4000
 
+# Up to so many texts are compared one by one, without a look at their rarest shingles.
+FEW_TEXTS = 32
+
+FREQUENCY_BITS = 18
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -164,27 +170,58 @@ def _thinned(links: DataFrame) -> DataFrame:
     return own.union(led.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
 
 
-def _settle(width: int, percent: int):
+def _rarest(found: np.ndarray, often: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Where the rarest shingles of each text are in ``found``, text by text.
+
+    They are so many that two texts can only be similar if they share one of them,
+    as long as ``often`` orders the shingles of both alike.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((found, often, owner))
+    place = np.arange(len(found)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    return order[place <= (sizes - -(-percent * sizes // 100))[owner]]
+
+
+def _sharing(sets: list[np.ndarray], percent: int) -> Callable[[int], np.ndarray]:
+    """A function that flags the texts which share one of the rarest shingles of text i."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, value, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    at = _rarest(value, often[value], sizes, percent)
+    owner, value = np.repeat(np.arange(len(sets)), sizes)[at], value[at]
+    first = np.searchsorted(owner, np.arange(len(sets) + 1))
+    order = np.argsort(value, kind="stable")
+    holders, bounds = owner[order], np.searchsorted(value[order], np.arange(len(often) + 1))
+
+    def sharing(i: int) -> np.ndarray:
+        flags = np.zeros(len(sets), bool)
+        for v in value[first[i] : first[i + 1]].tolist():
+            flags[holders[bounds[v] : bounds[v + 1]]] = True
+        return flags
+
+    return sharing
+
+
+def _settle(width: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """A function that finds the true links in cells of texts, as far as they join
-    texts that are still apart.  With visitors, only pairs with one are tried."""
+    texts that are still apart.  Only texts of different sides are compared."""
 
     def settle(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("cell", "ascending"), ("id", "ascending"), ("visits", "ascending")])
+        table = table.sort_by([("cell", "ascending"), ("id", "ascending")])
         sets: list[np.ndarray] = []
         for counts, found in _shingles(table["text"].combine_chunks(), width):
             sets += np.split(found, np.cumsum(counts)[:-1])
         sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-        cell, ids, labels, visits = (np.asarray(table[c]) for c in ("cell", "id", "label", "visits"))
+        cell, ids, labels, sides = (np.asarray(table[c]) for c in ("cell", "id", "label", "side"))
         heads = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
         links = []
         for head, end in zip(heads.tolist(), [*heads[1:].tolist(), len(cell)], strict=True):
-            label, guest, n = labels[head:end].copy(), visits[head:end], sizes[head:end]
+            label, side, n = labels[head:end].copy(), sides[head:end], sizes[head:end]
+            sharing = None
             for i in range(1, end - head):
                 # Sets of too different sizes can't be similar enough.
                 apart = (label[:i] != label[i]) & (100 * np.minimum(n[:i], n[i]) >= percent * np.maximum(n[:i], n[i]))
-                if guest.any():
-                    apart &= guest[:i] | guest[i]
-                left = np.flatnonzero(apart)
+                left = np.flatnonzero(apart & (side[:i] != side[i]))
+                narrowed = False
                 while len(left):
                     j, left = left[0], left[1:]
                     both = len(np.intersect1d(sets[head + i], sets[head + j], assume_unique=True))
@@ -192,55 +229,121 @@ def _settle(width: int, percent: int):
                         links.append((int(ids[head + i]), int(ids[head + j])))
                         label[label == label[i]] = label[j]
                         left = left[label[left] != label[i]]
+                    elif not narrowed and len(left) > FEW_TEXTS:
+                        sharing = sharing or _sharing(sets[head:end], percent)
+                        left, narrowed = left[sharing(i)[left]], True
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return settle
 
 
+def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
+    """About how often shingles occur in ``texts``, by their lowest bits."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        for batch in batches:
+            for _, found in _shingles(batch.column(0), width):
+                sums += np.bincount(_low_bits(found), minlength=len(sums))
+        at = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(sums[at])], names=["bits", "n"])
+
+    table = texts.select("text").mapInArrow(count, "bits bigint, n bigint").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(1 << FREQUENCY_BITS, np.int64)
+    often[np.asarray(table["bits"])] = np.asarray(table["n"])
+    return often
+
+
+def _low_bits(found: np.ndarray) -> np.ndarray:
+    return (found & np.uint64((1 << FREQUENCY_BITS) - 1)).astype(np.int64)
+
+
+def _meetings(members: DataFrame, texts: DataFrame, width: int, percent: int, block_texts: int) -> DataFrame:
+    """Rows of (cell, id, label, side, text) for texts of different parts that may be similar.
+
+    ``members`` has id, component, label and main, which is true for one part of a
+    component at most.  Each pair of blocks has a cell of its own, and a text only
+    goes there if a text of another part in the other block shares one of its
+    rarest shingles.
+    """
+
+    def blocks(main: bool) -> Column:
+        return F.greatest(F.lit(1), F.ceil(F.count_if(F.col("main") == F.lit(main)) / block_texts))
+
+    sizes = members.groupBy(F.col("component").alias("of")).agg(blocks(True).alias("main_blocks"), blocks(False).alias("blocks"))
+    block = F.when(F.col("main"), F.col("blocks") + F.pmod(F.xxhash64("id"), F.col("main_blocks"))).otherwise(
+        F.pmod(F.xxhash64("id"), F.col("blocks"))
+    )
+    dealt = members.join(sizes, F.col("component") == F.col("of")).select(F.col("id").alias("of_id"), "component", "label", block.alias("block"))
+    held = materialize(dealt.join(texts, F.col("of_id") == F.col("id")).select("id", "component", "label", "block", "text"))
+    often = _frequencies(held, width)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lo = 0
+            for counts, found in _shingles(batch.column(4), width):
+                at = _rarest(found, often[_low_bits(found)], counts, percent)
+                owner = pa.array(lo + np.repeat(np.arange(len(counts)), counts)[at])
+                columns = [*(batch.column(i).take(owner) for i in range(4)), pa.array(found[at].astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "component", "label", "block", "shingle"])
+                lo += len(counts)
+
+    rare = materialize(held.mapInArrow(rarest, "id bigint, component bigint, label bigint, block bigint, shingle bigint"))
+    of_block = rare.groupBy("component", "shingle", "block").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    shared = (
+        of_block.groupBy(F.col("component").alias("c"), F.col("shingle").alias("s"))
+        .agg(F.collect_list(F.struct("block", "low", "high")).alias("held_in"), F.min("low").alias("least"), F.max("high").alias("most"))
+        .where("least < most")
+    )
+    others = F.filter("held_in", lambda b: (b["low"] != F.col("label")) | (b["high"] != F.col("label")))
+    visits = (
+        rare.join(shared, (F.col("component") == F.col("c")) & (F.col("shingle") == F.col("s")))
+        .select(F.col("id").alias("of_id"), "block", F.explode(others["block"]).alias("to"))
+        .distinct()
+    )
+    cell = F.xxhash64("component", F.least("block", "to"), F.greatest("block", "to"))
+    # Within one block, every text is a side of its own.
+    side = F.when(F.col("block") == F.col("to"), F.col("id")).otherwise(F.col("block"))
+    met = visits.select("of_id", "to").join(held, F.col("of_id") == F.col("id"))
+    return met.select(cell.alias("cell"), "id", "label", side.alias("side"), "text")
+
+
 def _confirmed(texts: DataFrame, groups: DataFrame, width: int, percent: int, block_texts: int) -> DataFrame:
     """True links that join the similar texts of each candidate group.
 
     ``texts`` has id and text; ``groups`` has id and component.
     """
-    cells = 16 * partitions(texts)
-
-    def links(members: DataFrame) -> DataFrame:
-        """Settle rows of (id, component, block, label, visits)."""
-        placed = members.select(
-            F.col("id").alias("of"), F.xxhash64("component", "block").alias("cell"), F.col("label"), F.col("visits")
-        ).join(texts, F.col("of") == F.col("id"))
-        dealt = placed.select("cell", "id", "label", "visits", "text", F.pmod("cell", F.lit(cells)).alias("part"))
-        return materialize(dealt.groupBy("part").applyInArrow(_settle(width, percent), "a bigint, b bigint"))
-
+    settle = _settle(width, percent)
     sizes = groups.groupBy(F.col("component").alias("of")).agg(F.count(F.lit(1)).alias("n"))
     sized = groups.join(sizes, F.col("component") == F.col("of")).withColumn("blocks", F.ceil(F.col("n") / block_texts)).drop("of", "n")
     members = materialize(sized.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))))
-    alone = F.col("id").alias("label")
-    found = links(members.select("id", "component", "block", alone, F.lit(False).alias("visits")))
+    cell = F.xxhash64("component", "block")
+    # Small groups share a task; a block of a large one has its own.
+    part = F.when(F.col("blocks") > 1, cell).otherwise(F.pmod(cell, F.lit(16 * partitions(texts))))
+    placed = members.select(F.col("id").alias("of"), cell.alias("cell"), part.alias("part")).join(texts, F.col("of") == F.col("id"))
+    dealt = placed.select("cell", "id", F.col("id").alias("label"), F.col("id").alias("side"), "text", "part")
+    found = materialize(dealt.groupBy("part").applyInArrow(settle, "a bigint, b bigint"))
     split = members.where("blocks > 1")
     if split.isEmpty():
         return found
-    # First one text of every part found so far visits all blocks; then all texts
-    # outside the largest part do, after which no two parts are left uncompared.
+    # First one text of every part that has several meets the others of its kind,
+    # which joins most of a group of near copies; then all parts meet.
     for leaders_only in (True, False):
         parts = components(found).withColumnRenamed("id", "in_part").withColumnRenamed("component", "part_of")
         labelled = materialize(
-            split.join(parts, F.col("id") == F.col("in_part"), "left").select(
-                "id", "component", "block", "blocks", F.coalesce("part_of", "id").alias("label")
-            )
+            split.join(parts, F.col("id") == F.col("in_part"), "left").select("id", "component", F.coalesce("part_of", "id").alias("label"))
         )
+        part_sizes = labelled.groupBy("component", "label").count()
         if leaders_only:
-            guests = labelled.where("id = label")
+            meeting = part_sizes.where("count > 1").select(F.col("label").alias("id"), "component", "label", F.lit(False).alias("main"))
         else:
-            part_sizes = labelled.groupBy("component", "label").count()
-            largest = part_sizes.groupBy(F.col("component").alias("of")).agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-            guests = labelled.join(largest, (F.col("component") == F.col("of")) & (F.col("label") != F.col("main"))).drop("of", "main")
-        visiting = guests.withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("to <> block")
-        rows = labelled.select("id", "component", "block", "label", F.lit(False).alias("visits")).union(
-            visiting.select("id", "component", F.col("to").alias("block"), "label", F.lit(True).alias("visits"))
-        )
-        found = materialize(found.union(links(rows)))
+            largest = part_sizes.groupBy(F.col("component").alias("of")).agg(F.max_by("label", F.struct("count", "label")).alias("most"))
+            meeting = labelled.join(largest, F.col("component") == F.col("of")).select(
+                "id", "component", "label", (F.col("label") == F.col("most")).alias("main")
+            )
+        cells = _meetings(meeting, texts, width, percent, block_texts)
+        found = materialize(found.union(cells.groupBy("cell").applyInArrow(settle, "a bigint, b bigint")))
     return found
 
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from odd_texts import documents, odd_texts, sentence, words
 
+from basketmine.llm import near_copies
 from basketmine.llm.components import components
 from basketmine.llm.near_copies import keep_one_of_each, near_copy_groups
 
@@ -63,6 +64,31 @@ def test_groups_equal_brute_force(spark, width, limits):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got.collect()} == want
 
 
+def test_no_task_holds_more_than_two_blocks(spark, monkeypatch):
+    """Texts that share a template are candidates of each other, but few are near copies."""
+    rng = random.Random(6)
+    template = [f"t{n}" for n in range(150)]
+    texts = [" ".join(template + [f"own{rng.randrange(900)}" for _ in range(50)]) for _ in range(400)]
+    texts += [text + " more" for text in texts[::20]]
+    settle = near_copies._settle
+
+    def watched(width, percent):
+        inner = settle(width, percent)
+
+        def run(table):
+            # Blocks are dealt by a hash, so some are larger than 40.
+            if table.num_rows > 2 * 65:
+                raise ValueError(f"{table.num_rows} texts in one task")
+            return inner(table)
+
+        return run
+
+    monkeypatch.setattr(near_copies, "_settle", watched)
+    got = near_copy_groups(documents(spark, texts), region_texts=50, block_texts=40).collect()
+    want = groups_by_hand(list(enumerate(texts)), 2, 80)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == want
+
+
 def test_one_of_each_group_stays(spark):
     text = sentence(random.Random(1), 50)
     docs = documents(spark, [text, text + " more", "other text entirely", None, None, text], doc_id=[4, 2, 3, 7, None, None])
