@@ -2,7 +2,7 @@
 
 Fixed base rules drop texts that are too short or mostly repeat themselves.
 The remaining texts are judged against fences around the quartiles of their
-own language and source.  Quartiles come from mergeable KLL sketches, built
+own language and source, and their repetition against its most repetitive texts.  Quartiles come from mergeable KLL sketches, built
 with partial aggregation: a source that holds a third of all rows is
 summarised on every executor and only sketches travel.  Sources with few texts
 use the merged sketch of their language.
@@ -30,7 +30,7 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 # Texts a source needs before its own quartiles are used.
 MIN_GROUP_TEXTS = 200
@@ -38,14 +38,22 @@ MIN_GROUP_TEXTS = 200
 # How many quartile distances beyond a quartile a text may lie.
 FENCE = 6.0
 
-# Per judged ratio: the numerator, and the least distance from the quartiles
+# Per judged ratio: its two measures, and the least distance from the quartiles
 # that counts as an outlier, so that uniform groups don't reject every variation.
 RATIOS = {
-    "word_length": ("word_chars", 3.0),
-    "symbol_share": ("n_symbols", 0.1),
-    "dup_line_share": ("n_dup_lines", 0.05),
+    "word_length": ("word_chars", "n_words", 3.0),
+    "symbol_share": ("n_symbols", "n_words", 0.1),
+    "dup_line_share": ("n_dup_lines", "n_lines", 0.1),
+    "repeat_share": ("n_repeat_words", "n_words", 0.25),
 }
 
+# Most texts repeat nothing, so the quartiles of these ratios are 0 and say little.
+# They are judged by what the most repetitive hundredth of the texts reaches: a text
+# may have three times that.  It takes more texts and a finer sketch to know it.
+REPETITION = ("dup_line_share", "repeat_share")
+TAIL, TAIL_FENCE = 0.99, 2.0
+MIN_TAIL_TEXTS, TAIL_SKETCH = 1000, 2000
+
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(SYMBOLS.encode())] = True
 
@@ -69,6 +77,7 @@ def _measure_slice(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     keys = mix(span_hash(starts, ends) + line_doc.astype(np.uint64))
     repeats = np.ones(len(keys), bool)
     repeats[np.unique(keys, return_index=True)[1]] = False
+    n_lines = np.bincount(line_doc, minlength=n_docs)
     n_dup_lines = np.bincount(line_doc[repeats], minlength=n_docs)
 
     document = words.documents()
@@ -80,7 +89,7 @@ def _measure_slice(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     twice[order[1:][same]] = True
     twice[order[:-1][same]] = True
     n_repeat_words = per_document(covered(at[twice], REPEAT_WINDOW, len(document)), words.first)
-    return [words.counts, word_chars, n_symbols, n_dup_lines, n_repeat_words]
+    return [words.counts, word_chars, n_symbols, n_lines, n_dup_lines, n_repeat_words]
 
 
 def with_measures(docs: DataFrame, text: str, name: str, drop_text: bool = False) -> DataFrame:
@@ -106,8 +115,13 @@ def base_failed(m: str) -> Column:
     )
 
 
-def _ratio(m: str, numerator: str) -> Column:
-    return F.try_divide(F.col(f"`{m}`.{numerator}"), F.col(f"`{m}`.n_words"))
+def _ratio(m: str, ratio: str) -> Column:
+    part, whole, _ = RATIOS[ratio]
+    return F.try_divide(F.col(f"`{m}`.{part}"), F.col(f"`{m}`.{whole}"))
+
+
+def _sketch_size(ratio: str) -> int | None:
+    return TAIL_SKETCH if ratio in REPETITION else None
 
 
 def group_fences(measured: DataFrame, m: str, lang: str, source: str) -> DataFrame:
@@ -115,16 +129,22 @@ def group_fences(measured: DataFrame, m: str, lang: str, source: str) -> DataFra
     sketches = (
         measured.where(~base_failed(m))
         .groupBy(F.col(f"`{lang}`").alias("fence_lang"), F.col(f"`{source}`").alias("fence_source"))
-        .agg(F.count(F.lit(1)).alias("texts"), *(F.kll_sketch_agg_double(_ratio(m, n)).alias(r) for r, (n, _) in RATIOS.items()))
+        .agg(F.count(F.lit(1)).alias("texts"), *(F.kll_sketch_agg_double(_ratio(m, r), _sketch_size(r)).alias(r) for r in RATIOS))
     )
     sketches = materialize(sketches)
     by_lang = sketches.groupBy(F.col("fence_lang").alias("of_lang")).agg(
-        *(F.kll_merge_agg_double(r).alias(f"lang_{r}") for r in RATIOS)
+        *(F.kll_merge_agg_double(r, _sketch_size(r)).alias(f"lang_{r}") for r in RATIOS)
     )
     both = sketches.join(by_lang, F.col("fence_lang").eqNullSafe(F.col("of_lang")))
     fences = []
-    for r, (_, least) in RATIOS.items():
-        own = F.when(F.col("texts") >= MIN_GROUP_TEXTS, F.col(r)).otherwise(F.col(f"lang_{r}"))
+    for r, (_, _, least) in RATIOS.items():
+        enough = F.col("texts") >= (MIN_TAIL_TEXTS if r in REPETITION else MIN_GROUP_TEXTS)
+        own = F.when(enough, F.col(r)).otherwise(F.col(f"lang_{r}"))
+        if r in REPETITION:
+            tail = F.kll_sketch_get_quantile_double(own, F.lit(TAIL))
+            high = tail + F.greatest(TAIL_FENCE * tail, F.lit(least))
+            fences.append(F.struct(F.lit(0.0).alias("low"), high.alias("high")).alias(r))
+            continue
         low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
         margin = F.greatest(FENCE * (high - low), F.lit(least))
         fences.append(F.struct((low - margin).alias("low"), (high + margin).alias("high")).alias(r))
@@ -133,9 +153,7 @@ def group_fences(measured: DataFrame, m: str, lang: str, source: str) -> DataFra
 
 def judge(measured: DataFrame, fences: DataFrame, m: str, lang: str, source: str, verdict: str) -> DataFrame:
     """Add the boolean ``verdict``: base rules passed and every ratio within its fences."""
-    within = [
-        _ratio(m, n).between(F.col(f"fences.{r}.low"), F.col(f"fences.{r}.high")) for r, (n, _) in RATIOS.items()
-    ]
+    within = [_ratio(m, r).between(F.col(f"fences.{r}.low"), F.col(f"fences.{r}.high")) for r in RATIOS]
     passed = within[0]
     for w in within[1:]:
         passed = passed & w

@@ -18,7 +18,7 @@ def base_measures(text):
     seen = Counter(tuple(own[i : i + 8]) for i in range(len(own) - 7))
     covered = {j for i in range(len(own) - 7) if seen[tuple(own[i : i + 8])] > 1 for j in range(i, i + 8)}
     symbols = sum((text or "").count(c) for c in "#*$%&|<>")
-    return [len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(covered)]
+    return [len(own), sum(map(len, own)), symbols, len(lines), len(lines) - len(set(lines)), len(covered)]
 
 
 def test_quality_measures_equal_brute_force(spark):
@@ -30,7 +30,7 @@ def test_quality_measures_equal_brute_force(spark):
     for i, text in enumerate(texts):
         want = base_measures(text)
         assert [rows[i][m] for m in quality.MEASURES] == want
-        assert rows[i].base_failed == (want[0] < 20 or 100 * want[4] > 30 * want[0])
+        assert rows[i].base_failed == (want[0] < 20 or 100 * want[5] > 30 * want[0])
         assert not (rows[i].base_failed and rows[i].kept)
 
 
@@ -47,6 +47,23 @@ def test_cutoffs_follow_language_and_source(spark):
     assert quality.keep_good_texts(docs.limit(0)).count() == 0
 
 
+def test_repetition_is_judged_by_what_others_repeat(spark):
+    rng = random.Random(8)
+
+    def repeating(n):
+        passage = sentence(rng, n).replace("\n", " ")
+        return f"{passage} {sentence(rng, 200 - 2 * n)} {passage}"
+
+    plain = [sentence(rng, 200) for _ in range(300)]
+    mixed = [repeating(20) if i % 10 == 0 else sentence(rng, 200) for i in range(300)]
+    lines = [sentence(rng, 30).replace("\n", " ") for _ in range(8)]
+    # 28% of the words come twice, or 3 of 11 lines (of one word each) do.
+    texts = plain + mixed + [repeating(28), repeating(28), "\n".join([*lines, "a", "a", "a", "a"])]
+    docs = documents(spark, texts, lang=["en"] * 300 + ["de"] * 300 + ["en", "de", "en"])
+    rows = quality.quality_verdicts(docs).where("not kept").collect()
+    assert {r.doc_id for r in rows} == {600, 602} and not any(r.base_failed for r in rows)
+
+
 def test_languages_on_held_out_texts(spark, sf01):
     rows = language.document_languages(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang"), "doc_id")
     counts = rows.where("held_out and lang is not null and lang_pred <> 'und'").selectExpr("avg(int(lang = lang_pred)) a", "count(*) n").first()
