@@ -108,6 +108,10 @@ def train(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageModel
     return LanguageModel(languages, np.log(texts / max(1, texts.sum())), np.log(counts / counts.sum(axis=0)))
 
 
+def _has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _score(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
     sums = []
     for chunk in _chunks(texts):
@@ -119,7 +123,7 @@ def _score(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np
     total = np.concatenate(sums)
     best = total.argmax(axis=1)
     score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-    letters = np.array([any(map(str.isalpha, t or "")) for t in texts])
+    letters = np.array([_has_letter(t) for t in texts])
     return [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)], np.where(letters, score, 0.0)
 
 
@@ -149,11 +153,26 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language the model can name."""
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter."""
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([_has_letter(t) for t in batch.column(place).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def name_missing_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, with the predicted language
+    where ``lang`` is null.  Without labelled rows to learn from it stays null."""
+    model = train(docs.where(~held_out()))
+    if not model.languages:
+        return with_letters(docs)
     lang, score = free_name(docs.columns, "lang_pred"), free_name(docs.columns, "lang_score")
-    named = with_language(docs, train(docs.where(~held_out())), "text", lang, score)
-    return named.where(F.col(lang) != UNKNOWN).select(*(F.col(f"`{c}`") for c in docs.columns))
+    named = with_language(docs, model, "text", lang, score).where(F.col(lang) != UNKNOWN)
+    return named.select(*(F.coalesce("lang", lang).alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

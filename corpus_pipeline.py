@@ -14,8 +14,8 @@ from basketmine.runtime import materialize
 
 
 def name_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a recognisable language."""
-    return language.keep_known_languages(docs)
+    """Name the language of texts that come without one, and drop texts without a letter."""
+    return language.name_missing_languages(docs)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 from odd_texts import documents, odd_texts, sentence, words
+from pyspark.sql import functions as F
 
 from basketmine.llm import chat, language, neighbours, quality
 
@@ -57,7 +58,7 @@ def test_repetition_is_judged_by_what_others_repeat(spark):
     plain = [sentence(rng, 200) for _ in range(300)]
     mixed = [repeating(20) if i % 10 == 0 else sentence(rng, 200) for i in range(300)]
     lines = [sentence(rng, 30).replace("\n", " ") for _ in range(8)]
-    # 28% of the words come twice, or 3 of 11 lines (of one word each) do.
+    # 28% of the words come twice, or 3 of 12 lines repeat an earlier one.
     texts = plain + mixed + [repeating(28), repeating(28), "\n".join([*lines, "a", "a", "a", "a"])]
     docs = documents(spark, texts, lang=["en"] * 300 + ["de"] * 300 + ["en", "de", "en"])
     rows = quality.quality_verdicts(docs).where("not kept").collect()
@@ -79,8 +80,20 @@ def test_languages_of_odd_texts(spark):
     for i, text in enumerate(texts):
         assert (rows[i].lang_pred == "und") == (not any(c.isalpha() for c in text or ""))
         assert 0 <= rows[i].score <= 1
-    unlabelled = language.keep_known_languages(documents(spark, texts, lang=[None] * len(texts)))
-    assert unlabelled.count() == 0 and "kept" in unlabelled.columns
+
+
+def test_missing_languages_are_named(spark):
+    rng = random.Random(9)
+    english = [" ".join(rng.choices("the of and with house there which".split(), k=30)) for _ in range(40)]
+    german = [" ".join(rng.choices("der und nicht mit haus dort welche".split(), k=30)) for _ in range(40)]
+    texts = english + german + [english[0], german[0], german[1], "12 34", None]
+    langs = ["en"] * 40 + ["de"] * 40 + [None, None, "en", None, "en"]
+    docs = documents(spark, texts, lang=langs)
+    named = language.name_missing_languages(docs)
+    assert named.columns == docs.columns
+    assert {r.doc_id: r.lang for r in named.collect()} == dict(enumerate(langs[:80] + ["en", "de", "en"]))
+    unlabelled = language.name_missing_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {(r.doc_id, r.lang) for r in unlabelled.collect()} == {(i, None) for i in range(83)}
 
 
 # Made-up chat turns that hold control strings and their escaped forms.
