@@ -103,10 +103,12 @@ class SpanHasher:
 
 class Words:
     """The words of a slice: byte ``starts`` and ``ends``, and per document the
-    index ``first`` of its first word (with one more entry for the end)."""
+    index ``first`` of its first word (with one more entry for the end).
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
-        inside = ~IS_SPACE[data]
+    Words are runs of bytes other than white space, or those that ``inside`` marks."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, inside: np.ndarray | None = None):
+        inside = ~IS_SPACE[data] if inside is None else inside
         begin, end = inside.copy(), inside.copy()
         begin[1:] &= ~inside[:-1]
         end[:-1] &= ~inside[1:]
@@ -122,6 +124,17 @@ class Words:
         """The document index of every word."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
+    def strings(self, data: np.ndarray) -> pa.Array:
+        """Every word as a string."""
+        bounds = np.zeros(len(self.starts) + 1, np.int32)
+        np.cumsum(self.ends - self.starts, out=bounds[1:])
+        return pa.StringArray.from_buffers(len(self.starts), pa.py_buffer(bounds), pa.py_buffer(data[self.inside]))
+
+
+def lowered(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z in lower case; other letters stay as they are."""
+    return data + (((data >= 0x41) & (data <= 0x5A)) * np.uint8(0x20))
+
 
 def windows(hashes: np.ndarray, documents: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Start positions and hashes of all runs of ``width`` words inside one document."""
