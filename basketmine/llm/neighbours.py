@@ -5,15 +5,16 @@ largest distance from it, number of vectors) bounds the inner product of a query
 q with any member x: <q, x> lies within |q| * radius of <q, pivot>.  From the
 summaries alone each query gets a floor that its k-th best score reaches for
 certain; it is then sent only to cells whose upper bound reaches that floor, and
-every cell is solved locally.  Data vectors move once, to their cell; a cell with
-many vectors, such as copies of one vector, is split into blocks.
+every cell is solved locally.  A cell with many vectors, such as copies of one
+vector, or with many queries is split into blocks of both, and every pair of blocks
+is a task's work.
 
 Vectors hold integers, so scores are exact; ties go to the smaller id.
 
-Defined results: vectors that are null, have another number of components than
-the first pivot, or hold null or non-finite components take no part; a row is
+Defined results: vectors that are null or empty, hold null or non-finite components
+or have another than the most frequent length take no part; a row is
 never its own neighbour, nor is another row with the same id; a query with fewer
-than k candidates returns all; an empty table returns no rows.
+than k candidates returns all; an empty table returns no rows; further columns are left out.
 """
 
 from __future__ import annotations
@@ -26,28 +27,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketmine.llm.text import read_table
+from basketmine.llm.vectors import as_matrix, whole_vectors
 from basketmine.runtime import materialize
 
 PIVOTS = 128
 
-# Vectors solved together; larger cells are split.
+# Vectors and queries solved together; cells with more are split.
 BLOCK_VECTORS = 4096
+BLOCK_QUERIES = 16384
 QUERY_ROWS = 1024
 
 
 def quantized(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """vec_id and ``v``: each component x as floor(scale * x)."""
-    whole = F.col("embedding").isNotNull() & (F.size("embedding") > 0) & ~F.exists(
-        "embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    )
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    return vectors.where(whole).select(F.col("vec_id").cast("long"), scaled.alias("v"))
-
-
-def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return np.asarray(column.flatten()).reshape(-1, width)
+    return whole_vectors(vectors)[0].select(F.col("vec_id").cast("long"), scaled.alias("v"))
 
 
 def _nearest(x: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,19 +53,18 @@ def _nearest(x: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, pivots: int = PIVOTS) -> DataFrame:
     """The ``k`` largest inner products of each of ``queries`` with ``vectors``
-    (both vec_id, v): query_id, rank, vec_id, score."""
+    (both vec_id and ``v``, of one length): query_id, rank, vec_id, score."""
     spark = vectors.sparkSession
     result = "query_id bigint, vec_id bigint, score bigint"
     chosen = [r["v"] for r in vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(pivots).collect()]
     if not chosen:
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     width = len(chosen[0])
-    centres = np.unique(np.array([v for v in chosen if len(v) == width]), axis=0)
-    vectors, queries = (t.where(F.size("v") == width) for t in (vectors, queries))
+    centres = np.unique(np.array(chosen), axis=0)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, distance = _nearest(_matrix(batch.column(1), width), centres)
+            cell, distance = _nearest(as_matrix(batch.column(1), width), centres)
             columns = [*batch.columns, pa.array(cell), pa.array(distance)]
             yield pa.RecordBatch.from_arrays(columns, names=["vec_id", "v", "cell", "distance"])
 
@@ -80,13 +73,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, pivots: i
     cells = dealt.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("radius")).collect()
     held = np.array([r["cell"] for r in cells], np.int64)
     sizes, radii = np.array([r["n"] for r in cells], np.int64), np.array([r["radius"] for r in cells])
-    blocks = 1 + sizes // BLOCK_VECTORS
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), QUERY_ROWS):
                 part = batch.slice(lo, QUERY_ROWS)
-                q = _matrix(part.column(1), width)
+                q = as_matrix(part.column(1), width)
                 middle, reach = q @ centres[held].T, np.sqrt((q * q).sum(axis=1))[:, None] * radii * (1 + 1e-9) + 1e-6
                 # Count cells from the best lower bound down until k vectors besides the query are certain.
                 low = middle - reach
@@ -96,23 +88,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, pivots: i
                     enough[:, -1], np.take_along_axis(low, np.take_along_axis(order, enough.argmax(axis=1)[:, None], 1), 1)[:, 0], -np.inf
                 )
                 at, cell = np.nonzero(middle + reach >= floor[:, None])
-                copies = blocks[cell]
-                at, cell = np.repeat(at, copies), np.repeat(cell, copies)
-                block = np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
-                columns = [part.column(0).take(pa.array(at)), part.column(1).take(pa.array(at)), pa.array(held[cell]), pa.array(block)]
-                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "q", "cell", "block"])
+                columns = [part.column(0).take(pa.array(at)), part.column(1).take(pa.array(at)), pa.array(held[cell])]
+                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "q", "cell"])
 
     def solve(key: tuple, asked: pa.Table, data: pa.Table) -> pa.Table:
         if not (asked.num_rows and data.num_rows):
             return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
-        ids, x = np.asarray(data["vec_id"]), _matrix(data["v"], width)
+        ids, x = np.asarray(data["vec_id"]), as_matrix(data["v"], width)
         order = np.argsort(ids, kind="stable")
         ids, x = ids[order], x[order]
         found = []
         for lo in range(0, asked.num_rows, QUERY_ROWS):
             part = asked.slice(lo, QUERY_ROWS)
             own = np.asarray(part["query_id"])
-            score = _matrix(part["q"], width) @ x.T
+            score = as_matrix(part["q"], width) @ x.T
             score[own[:, None] == ids] = -np.inf
             best = np.argsort(-score, axis=1, kind="stable")[:, :k]
             row = np.repeat(np.arange(len(own)), best.shape[1])
@@ -121,12 +110,20 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, pivots: i
             found.append((own[row][real], ids[best.ravel()][real], top[real].astype(np.int64)))
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
-    split = spark.createDataFrame([(int(c), int(b)) for c, b in zip(held, blocks, strict=True)], "of_cell bigint, blocks bigint")
-    data = dealt.join(F.broadcast(split), F.col("cell") == F.col("of_cell")).select(
-        "vec_id", "v", "cell", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).alias("block")
-    )
-    asked = queries.mapInArrow(route, "query_id bigint, q array<double>, cell bigint, block bigint")
-    local = asked.groupBy("cell", "block").cogroup(data.groupBy("cell", "block")).applyInArrow(solve, result)
+    routed = materialize(queries.mapInArrow(route, "query_id bigint, q array<double>, cell bigint"))
+    arrived = {r["cell"]: r["count"] for r in routed.groupBy("cell").count().collect()}
+    blocks = [(int(c), 1 + int(n) // BLOCK_VECTORS, 1 + arrived[c] // BLOCK_QUERIES) for c, n in zip(held, sizes, strict=True) if c in arrived]
+    split = F.broadcast(spark.createDataFrame(blocks, "cell bigint, blocks int, query_blocks int"))
+
+    def dealt_into(rows: DataFrame, row_id: str, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        """Each row in one block of its own kind, once for every block of the other kind."""
+        placed = rows.join(split, "cell").withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own_blocks)).cast("int"))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)))
+
+    data = dealt_into(dealt.drop("distance"), "vec_id", "block", "blocks", "query_block", "query_blocks")
+    asked = dealt_into(routed, "query_id", "query_block", "query_blocks", "block", "blocks")
+    keys = ["cell", "block", "query_block"]
+    local = asked.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(solve, result)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = local.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

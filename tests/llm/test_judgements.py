@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from odd_texts import documents, odd_texts, sentence, words
 from pyspark.sql import functions as F
 
@@ -127,12 +128,16 @@ def test_layouts_become_the_same_turns(spark):
     assert rows[6].formatted == "" and rows[6].loss_spans == [] and rows[7].formatted is None
 
 
-def test_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("blocks", [{}, {"BLOCK_VECTORS": 30, "BLOCK_QUERIES": 3}])
+def test_neighbours_equal_brute_force(spark, monkeypatch, blocks):
+    for name, value in blocks.items():
+        monkeypatch.setattr(neighbours, name, value)
     rng = np.random.default_rng(5)
     v = rng.normal(size=(700, 8)).round(1)
     v[300:420] = v[3]
-    rows = [(i, x.tolist()) for i, x in enumerate(v)] + [(900, None), (901, [None] * 8), (902, [float("nan")] * 8), (903, [1.0]), (904, [float("inf")] * 8)]
-    vectors = neighbours.quantized(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")).where("size(v) = 8")
+    odd = [None, [None] * 8, [float("nan")] * 8, [1.0], [float("inf")] * 8, []]
+    rows = [(i, x.tolist(), 1) for i, x in enumerate(v)] + [(900 + i, x, None) for i, x in enumerate(odd)]
+    vectors = neighbours.quantized(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, score int"))
     got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5, pivots=16).collect()}
     whole = np.floor(256 * v.astype(np.float32).astype(float))
     want = {}
