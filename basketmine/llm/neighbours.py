@@ -113,11 +113,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, pivots: i
     routed = materialize(queries.mapInArrow(route, "query_id bigint, q array<double>, cell bigint"))
     arrived = {r["cell"]: r["count"] for r in routed.groupBy("cell").count().collect()}
     blocks = [(int(c), 1 + int(n) // BLOCK_VECTORS, 1 + arrived[c] // BLOCK_QUERIES) for c, n in zip(held, sizes, strict=True) if c in arrived]
-    split = F.broadcast(spark.createDataFrame(blocks, "cell bigint, blocks int, query_blocks int"))
 
     def dealt_into(rows: DataFrame, row_id: str, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
         """Each row in one block of its own kind, once for every block of the other kind."""
-        placed = rows.join(split, "cell").withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own_blocks)).cast("int"))
+        split = spark.createDataFrame(blocks, "cell bigint, blocks int, query_blocks int")
+        placed = rows.join(F.broadcast(split), "cell").withColumn(own, F.pmod(F.xxhash64(row_id), F.col(own_blocks)).cast("int"))
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other_blocks) - 1)))
 
     data = dealt_into(dealt.drop("distance"), "vec_id", "block", "blocks", "query_block", "query_blocks")
