@@ -30,13 +30,13 @@ from pyspark.sql import functions as F
 
 from basketmine.llm.perfect_hash import PerfectHash, string_hashes
 from basketmine.llm.text import Words, lowered, read_table, slices
-from basketmine.runtime import materialize
+from basketmine.runtime import broadcast_if_small, materialize, materialize_counted
 
 MIN_DOCUMENTS, TOP_TERMS = 3, 200
 
-# Terms of one shard, frequent terms sent to every task (a few megabytes), and counters
+# Terms of one shard, frequent terms sent to every task (about a megabyte), and counters
 # a task holds before it passes their sums on.
-SHARD_TERMS, FREQUENT_TERMS, COUNTERS = 1 << 14, 1 << 18, 1 << 22
+SHARD_TERMS, FREQUENT_TERMS, COUNTERS = 1 << 14, 1 << 16, 1 << 22
 
 # Sources of a language that are compared with as many others in one task.
 BLOCK_SOURCES = 256
@@ -105,7 +105,7 @@ def hashed_shards(kept: DataFrame, frequent: int) -> DataFrame:
     """A row for each shard of a language: its perfect hash, whose keys are the terms,
     and how often each occurs.  Terms in ``frequent`` documents or more have shards of
     their own, numbered from 0 to ``shards`` - 1."""
-    sizes = kept.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SHARD_TERMS).alias("shards"))
+    sizes, rows = materialize_counted(kept.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / SHARD_TERMS).alias("shards")))
     often = F.col("documents") >= frequent
     shard = F.pmod("spread", "shards") + F.when(often, 0).otherwise(F.col("shards"))
 
@@ -124,7 +124,7 @@ def hashed_shards(kept: DataFrame, frequent: int) -> DataFrame:
          ("totals", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("bits", pa.binary())]
     )
     return (
-        kept.join(sizes, "lang").withColumn("shard", shard).select("lang", "shard", "shards", "term", "total").groupBy("lang", "shard", "shards")
+        kept.join(broadcast_if_small(sizes, rows), "lang").withColumn("shard", shard).select("lang", "shard", "shards", "term", "total").groupBy("lang", "shard", "shards")
         .applyInArrow(build, "lang string, shard bigint, shards bigint, terms array<string>, totals array<bigint>, sizes array<bigint>, bits binary")
     )
 
@@ -313,7 +313,7 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     sizes = kept.groupBy("lang").agg(F.count(F.lit(1)).alias("kept"), F.sum("total").alias("total"))
     sources = texts.select("lang", "source").distinct()
     blocks = F.ceil(F.count(F.lit(1)) / BLOCK_SOURCES).alias("blocks")
-    langs = materialize(sources.groupBy("lang").agg(blocks).join(sizes, "lang", "left").fillna(0))
+    langs, rows = materialize_counted(sources.groupBy("lang").agg(blocks).join(sizes, "lang", "left").fillna(0))
     block = F.pmod(F.xxhash64("source"), F.col("blocks")).alias("block")
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = sources.join(langs.drop("total"), "lang").join(totals, ["lang", "source"], "left").fillna(0, ["total"])
@@ -323,7 +323,9 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     # A language without kept terms has one empty shard.
     asked = every_group.join(shards.select("lang", "shard"), "lang", "left").fillna(0, ["shard"])
     of_sources = counts.join(groups.select("lang", "source", "block", "blocks"), ["lang", "source"])
-    of_langs = shards.select("lang", "shard", "terms", F.posexplode("totals").alias("place", "n")).join(langs.select("lang", "blocks"), "lang")
+    of_langs = shards.select("lang", "shard", "terms", F.posexplode("totals").alias("place", "n")).join(
+        broadcast_if_small(langs.select("lang", "blocks"), rows), "lang"
+    )
     of_langs = of_langs.select("lang", no_source, "shard", "place", "n", no_block, "blocks", F.get("terms", "place").alias("term"))
     counted = of_sources.unionByName(of_langs, allowMissingColumns=True)
 
