@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.llm.text import CORPUS_BYTES, Units, read_table, slices
+from basketmine.llm.text import Units, read_table, slices
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
@@ -36,6 +36,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _NONE = np.int64(1 << 40)
 
+# Texts whose distinct pieces are merged together.
+CORPUS_BYTES = 8 << 20
+
+DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
 
 class MergeReplay:
     """Encoder and decoder for one file of merge ranks."""
@@ -150,36 +155,39 @@ def merge_replay(ranks_file: str) -> MergeReplay:
     return MergeReplay(ranks_file)
 
 
-def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Per document its ids (binary, little-endian unsigned 32-bit)."""
+def _encode_batches(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [bytes(own) for own in merge_replay(ranks_file).encode(batch.column(1))]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [bytes(own) for own in merge_replay(ranks_file).encode(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id bigint, ids binary")
+def _digest_batches(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
+    decode, sha = merge_replay(ranks_file).decode, hashlib.sha256
+    for batch in batches:
+        ids = [i.as_buffer() for i in batch.column(1)]
+        columns = [
+            batch.column(0),
+            pa.array([len(i) // 4 for i in ids], pa.int64()),
+            pa.array([sha(i).hexdigest() for i in ids], pa.string()),
+            pa.array([sha(decode(i.to_pybytes())).hexdigest() for i in ids], pa.string()),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
 
-def round_trip(encoded_docs: DataFrame, ranks_file: str) -> DataFrame:
-    """Decode the ids again: their number, and SHA-256 of the ids and of the decoded bytes."""
+def encoded(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """Per document its ids (binary, little-endian unsigned 32-bit)."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(lambda batches: _encode_batches(batches, ranks_file), "doc_id bigint, ids binary")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode, sha = merge_replay(ranks_file).decode, hashlib.sha256
-        for batch in batches:
-            ids = [i.as_buffer() for i in batch.column(1)]
-            columns = [
-                batch.column(0),
-                pa.array([len(i) // 4 for i in ids], pa.int64()),
-                pa.array([sha(i).hexdigest() for i in ids], pa.string()),
-                pa.array([sha(decode(i.to_pybytes())).hexdigest() for i in ids], pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded_docs.mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+def round_trip(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """Encode and decode in one worker: the number of ids of each document, and
+    SHA-256 of the ids and of the decoded bytes."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(lambda batches: _digest_batches(_encode_batches(batches, ranks_file), ranks_file), DIGESTS)
 
 
 def byte_tokens(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode and decode every text of ``documents``."""
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
-    return round_trip(encoded(read_table(spark, tables_dir, "documents"), ranks_file), ranks_file)
+    return round_trip(read_table(spark, tables_dir, "documents"), ranks_file)

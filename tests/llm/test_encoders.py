@@ -59,7 +59,7 @@ def test_merge_replay_equals_the_library(spark):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     library = tiktoken.Encoding("own", pat_str=merges.PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = odd_texts() + ["a  b   c\n  d 　  e", "aaaaaaaaaaaaaaaaaaa", " " * 40 + "x"]
-    got = {r.doc_id: r for r in merges.round_trip(merges.encoded(documents(spark, texts), path), path).collect()}
+    got = {r.doc_id: r for r in merges.round_trip(documents(spark, texts), path).collect()}
     for i, text in enumerate(texts):
         ids = library.encode_ordinary(text or "")
         assert got[i].n_tokens == len(ids)
