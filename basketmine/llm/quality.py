@@ -4,8 +4,9 @@ Fixed base rules drop texts that are too short or mostly repeat themselves.
 The remaining texts are judged against fences around the quartiles of their
 own language and source, and their repetition against its most repetitive texts.  Quartiles come from mergeable KLL sketches, built
 with partial aggregation: a source that holds a third of all rows is
-summarised on every executor and only sketches travel.  Sources with few texts
-use the merged sketch of their language.
+summarised on every executor and only sketches travel.  A source's quartiles are
+averaged with those of its language, and weigh the more the more texts it has; where
+the two disagree, the fences are wider for as long as neither clearly outweighs.
 
 Defined results: a null text has no words and fails the base rules; null
 languages and sources form groups of their own; repeated rows are judged
@@ -14,8 +15,6 @@ alike; an empty table gives an empty table; further columns are left alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketmine.llm.text import SpanHasher, Words, covered, free_name, mix, per_document, read_table, slices, windows
-from basketmine.runtime import materialize
+from basketmine.runtime import broadcast_if_small, materialize, materialize_counted
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 20
@@ -32,8 +31,8 @@ REPEAT_WINDOW = 8
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
-# Texts a source needs before its own quartiles are used.
-MIN_GROUP_TEXTS = 200
+# The weight of a language's quartiles against a source's own, in texts of the source.
+LANGUAGE_WEIGHT = 10
 
 # How many quartile distances beyond a quartile a text may lie.
 FENCE = 6.0
@@ -52,7 +51,7 @@ RATIOS = {
 # may have three times that.  It takes more texts and a finer sketch to know it.
 REPETITION = ("dup_line_share", "repeat_share")
 TAIL, TAIL_FENCE = 0.99, 2.0
-MIN_TAIL_TEXTS, TAIL_SKETCH = 1000, 2000
+LANGUAGE_TAIL_WEIGHT, TAIL_SKETCH = 1000, 2000
 
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(SYMBOLS.encode())] = True
@@ -93,20 +92,18 @@ def _measure_slice(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def with_measures(docs: DataFrame, text: str, name: str, drop_text: bool = False) -> DataFrame:
-    """``docs`` with a struct column ``name`` of the measures of the whole text."""
-    fields = [f for f in docs.schema.fields if not (drop_text and f.name == text)]
-    measures = T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])
-    schema = T.StructType([*fields, T.StructField(name, measures)])
-    place, kept = docs.columns.index(text), [i for i, c in enumerate(docs.columns) if not (drop_text and c == text)]
+    """``docs`` with a struct column ``name`` of the measures of the whole text.
+
+    Only the texts are sent to Python."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [_measure_slice(data, at) for _, _, data, at in slices(batch.column(place))]
-            columns = [np.concatenate([p[i] for p in parts]).astype(np.int64) if parts else np.zeros(0, np.int64) for i in range(len(MEASURES))]
-            struct = pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(MEASURES))
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), struct], names=[f.name for f in schema.fields])
+    def measure(texts: pa.Array) -> pa.Array:
+        parts = [_measure_slice(data, at) for _, _, data, at in slices(texts)]
+        columns = [np.concatenate([p[i] for p in parts]).astype(np.int64) if parts else np.zeros(0, np.int64) for i in range(len(MEASURES))]
+        return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(MEASURES))
 
-    return docs.mapInArrow(measure, schema)
+    measured = F.arrow_udf(measure, T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])).asNondeterministic()
+    with_all = docs.withColumn(name, measured(F.col(f"`{text}`")))  # evaluated once for each row
+    return with_all.drop(text) if drop_text else with_all
 
 
 def base_failed(m: str) -> Column:
@@ -138,17 +135,23 @@ def group_fences(measured: DataFrame, m: str, lang: str, source: str) -> DataFra
     both = sketches.join(by_lang, F.col("fence_lang").eqNullSafe(F.col("of_lang")))
     fences = []
     for r, (_, _, least) in RATIOS.items():
-        enough = F.col("texts") >= (MIN_TAIL_TEXTS if r in REPETITION else MIN_GROUP_TEXTS)
-        own = F.when(enough, F.col(r)).otherwise(F.col(f"lang_{r}"))
+        own = F.col("texts") / (F.col("texts") + (LANGUAGE_TAIL_WEIGHT if r in REPETITION else LANGUAGE_WEIGHT))
+
+        def quantile(at: float, ratio: str = r, weight: Column = own) -> tuple[Column, Column]:
+            """The average for the source and its language, and how much they leave open."""
+            of_source, of_lang = (F.kll_sketch_get_quantile_double(c, F.lit(at)) for c in (ratio, f"lang_{ratio}"))
+            return weight * of_source + (1 - weight) * of_lang, F.sqrt(weight * (1 - weight)) * F.abs(of_source - of_lang)
+
         if r in REPETITION:
-            tail = F.kll_sketch_get_quantile_double(own, F.lit(TAIL))
+            tail = quantile(TAIL)[0]
             high = tail + F.greatest(TAIL_FENCE * tail, F.lit(least))
             fences.append(F.struct(F.lit(0.0).alias("low"), high.alias("high")).alias(r))
             continue
-        low, high = (F.kll_sketch_get_quantile_double(own, F.lit(q)) for q in (0.25, 0.75))
+        (low, open_low), (high, open_high) = quantile(0.25), quantile(0.75)
         margin = F.greatest(FENCE * (high - low), F.lit(least))
-        fences.append(F.struct((low - margin).alias("low"), (high + margin).alias("high")).alias(r))
-    return both.select("fence_lang", "fence_source", F.struct(*fences).alias("fences"))
+        fences.append(F.struct((low - open_low - margin).alias("low"), (high + open_high + margin).alias("high")).alias(r))
+    table, rows = materialize_counted(both.select("fence_lang", "fence_source", F.struct(*fences).alias("fences")))
+    return broadcast_if_small(table, rows)
 
 
 def judge(measured: DataFrame, fences: DataFrame, m: str, lang: str, source: str, verdict: str) -> DataFrame:
