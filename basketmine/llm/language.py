@@ -7,19 +7,20 @@ task, which scores whole texts in numpy.
 
 Defined results: a null text and one without any letter are ``und`` with
 score 0; rows with a null language are scored but not learned from; with no
-labelled row everything is ``und``.
+labelled row everything is ``und``.  Of equally likely languages the first by name
+is taken; repeated rows are judged alike; very long texts are counted piece by
+piece; an empty table gives an empty table; further columns stay as they are.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketmine.llm.text import free_name, read_table
 
@@ -40,14 +41,16 @@ class LanguageModel:
     log_prob: np.ndarray
 
 
-def _chunks(texts: list[str | None]) -> Iterator[list[str]]:
+def _chunks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """Lower-cased texts, as many at a time as have CHUNK_CHARS characters; a longer one alone."""
     chunk, size = [], 0
     for text in texts:
-        chunk.append((text or "").lower())
-        size += len(chunk[-1])
-        if size >= CHUNK_CHARS:
+        lower = (text or "").lower()
+        if chunk and size + len(lower) > CHUNK_CHARS:
             yield chunk
             chunk, size = [], 0
+        chunk.append(lower)
+        size += len(lower)
     if chunk:
         yield chunk
 
@@ -68,6 +71,21 @@ def _grams(texts: list[str]) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     return starts, buckets()
 
 
+def _bucket_counts(texts: list[str]) -> np.ndarray:
+    """How many n-grams of all ``texts`` fall in each bucket."""
+    counts = np.zeros(1 << BUCKET_BITS, np.int64)
+    if len(texts) == 1 and len(texts[0]) > CHUNK_CHARS:
+        for lo in range(0, len(texts[0]), CHUNK_CHARS):
+            piece = texts[0][lo : lo + CHUNK_CHARS + max(ORDERS) - 1]
+            more = lo + CHUNK_CHARS < len(texts[0])  # n-grams that begin in the next piece are counted there
+            for buckets in _grams([piece])[1]:
+                counts += np.bincount(buckets[: CHUNK_CHARS if more else None], minlength=len(counts))
+        return counts
+    for buckets in _grams(texts)[1]:
+        counts += np.bincount(buckets, minlength=len(counts))
+    return counts
+
+
 def train(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageModel:
     """Fit on ``labelled`` (doc_id, text, lang), or on a sample of about ``max_texts`` rows."""
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
@@ -86,9 +104,8 @@ def train(labelled: DataFrame, max_texts: int = TRAINING_TEXTS) -> LanguageModel
                 own = texts[langs == lang]
                 sums = seen.setdefault(lang, np.zeros(1 << BUCKET_BITS, np.int64))
                 texts_of[lang] = texts_of.get(lang, 0) + len(own)
-                for chunk in _chunks(list(own)):
-                    for buckets in _grams(chunk)[1]:
-                        sums += np.bincount(buckets, minlength=len(sums))
+                for chunk in _chunks(own):
+                    sums += _bucket_counts(chunk)
         for lang, sums in seen.items():
             at = np.flatnonzero(sums)
             yield pa.RecordBatch.from_pydict(
@@ -112,9 +129,12 @@ def _has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
-def _score(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np.ndarray]:
+def _score(column: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
     sums = []
-    for chunk in _chunks(texts):
+    for chunk in _chunks(text.as_py() for text in column):
+        if len(chunk) == 1:
+            sums.append((model.log_prior + _bucket_counts(chunk) @ model.log_prob)[None, :])
+            continue
         starts, grams = _grams(chunk)
         total = np.tile(model.log_prior, (len(chunk), 1))
         for buckets in grams:
@@ -123,29 +143,26 @@ def _score(texts: list[str | None], model: LanguageModel) -> tuple[list[str], np
     total = np.concatenate(sums)
     best = total.argmax(axis=1)
     score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-    letters = np.array([_has_letter(t) for t in texts])
+    letters = np.array([_has_letter(text.as_py()) for text in column])
     return [model.languages[b] if ok else UNKNOWN for b, ok in zip(best, letters, strict=True)], np.where(letters, score, 0.0)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str, lang: str, score: str, drop_text: bool = False) -> DataFrame:
-    """``docs`` with the predicted language and the model's probability for it."""
-    kept = [i for i, c in enumerate(docs.columns) if not (drop_text and c == text)]
-    place = docs.columns.index(text)
-    schema = T.StructType(
-        [*(docs.schema.fields[i] for i in kept), T.StructField(lang, T.StringType()), T.StructField(score, T.DoubleType())]
-    )
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(place).to_pylist()
-            if texts and model.languages:
-                langs, scores = _score(texts, model)
-            else:
-                langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-            columns = [*(batch.column(i) for i in kept), pa.array(langs, pa.string()), pa.array(scores)]
-            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema.fields])
+    """``docs`` with the predicted language and the model's probability for it.
 
-    return docs.mapInArrow(predict, schema)
+    Only the texts are sent to Python."""
+
+    def predict(texts: pa.Array) -> pa.Array:
+        langs, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        if len(texts) and model.languages:
+            langs, scores = _score(texts, model)
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], names=["lang", "score"])
+
+    named = free_name(docs.columns, "named")
+    predicted = F.arrow_udf(predict, "lang string, score double").asNondeterministic()  # evaluated once for each row
+    kept = [F.col(f"`{c}`") for c in docs.columns if not (drop_text and c == text)]
+    with_both = docs.withColumn(named, predicted(F.col(f"`{text}`")))
+    return with_both.select(*kept, F.col(f"{named}.lang").alias(lang), F.col(f"{named}.score").alias(score))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -155,13 +172,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 def with_letters(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has a letter."""
-    place = docs.columns.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array([_has_letter(t) for t in batch.column(place).to_pylist()], pa.bool_()))
+    def has_letter(texts: pa.Array) -> pa.Array:
+        return pa.array([_has_letter(text.as_py()) for text in texts], pa.bool_())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(F.arrow_udf(has_letter, "boolean")("text"))
 
 
 def name_missing_languages(docs: DataFrame) -> DataFrame:

@@ -49,6 +49,22 @@ def test_cutoffs_follow_language_and_source(spark):
     assert quality.keep_good_texts(docs.limit(0)).count() == 0
 
 
+def test_few_texts_of_a_source_count(spark):
+    """Thirty texts full of symbols are usual in their source, and outliers elsewhere."""
+    rng = random.Random(6)
+    plain = [sentence(rng, 200) for _ in range(300)]
+    code = [" ".join(f"w{rng.randrange(999)} # $" for _ in range(100)) for _ in range(31)]
+    docs = documents(spark, plain + code, source=["prose"] * 300 + ["code"] * 30 + ["prose"])
+    assert {r.doc_id for r in quality.quality_verdicts(docs).where("not kept").collect()} == {330}
+
+
+def test_very_long_texts_are_counted_piece_by_piece(monkeypatch):
+    text = sentence(random.Random(1), 2000)
+    whole = language._bucket_counts([text])
+    monkeypatch.setattr(language, "CHUNK_CHARS", 700)
+    assert (language._bucket_counts([text]) == whole).all()
+
+
 def test_repetition_is_judged_by_what_others_repeat(spark):
     rng = random.Random(8)
 
