@@ -6,25 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def canonical(col: Column | str) -> Column:
-    """Items ascending without repeats: the one representation of a set."""
-    return F.array_sort(F.array_distinct(F.col(col) if isinstance(col, str) else col))
-
-
-def contains_all(items: Column | str, itemset: Column | str) -> Column:
-    """True when every member of ``itemset`` is in ``items``."""
-    items = F.col(items) if isinstance(items, str) else items
-    itemset = F.col(itemset) if isinstance(itemset, str) else itemset
-    return F.size(F.array_except(itemset, items)) == 0
-
-
 def render_itemset(col: Column | str) -> Column:
     """``(a,b,c)`` with ids in plain decimal."""
     c = F.col(col) if isinstance(col, str) else col
     return F.concat(F.lit("("), F.array_join(F.transform(c, lambda x: x.cast("string")), ","), F.lit(")"))
-
-
-def itemset_string(col: Column | str) -> Column:
-    """Comma-joined ids, a flat form of an itemset for hashing and export."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.array_join(F.transform(c, lambda x: x.cast("string")), ",")

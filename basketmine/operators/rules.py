@@ -3,8 +3,7 @@
 All functions take a frequent-set table (``itemset, k, support``, downward
 closed, as every miner here returns) and work by joins on itemsets, so their
 cost follows the number of frequent sets, not the number of baskets (except
-:func:`recommend`, which matches rule antecedents against baskets with the
-same anchored containment join used for support counting).
+:func:`recommend`, which finds the baskets that hold a rule's antecedent).
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.operators.support import containment_matches
+from basketmine.operators.support import set_matches
 from basketmine.runtime import broadcast_if_small
 
 
@@ -56,23 +55,16 @@ def association_rules(frequent: DataFrame, baskets: int, min_confidence: float =
     )
 
 
-def recommend(baskets: DataFrame, rules: DataFrame, rule_rows: int | None = None) -> DataFrame:
+def recommend(memberships: DataFrame, rules: DataFrame, rule_rows: int) -> DataFrame:
     """``basket_id, item, score`` for items outside a basket suggested by a rule
     whose antecedent the basket holds; score is the best such confidence."""
-    antecedents = rules.select(F.col("antecedent").alias("itemset")).distinct().withColumn("_all", F.lit(0))
-    held = containment_matches(
-        baskets.select("basket_id", "items").withColumn("_all", F.lit(0)),
-        antecedents,
-        ["_all"],
-        candidate_rows=rule_rows,
-    ).select("basket_id", F.col("itemset").alias("antecedent"))
+    held = set_matches(memberships, rules.select(F.col("antecedent").alias("itemset")))
     # An antecedent is held by many baskets, so few rules go to the baskets.
-    suggestions = rules.select("antecedent", "consequent", "confidence")
-    suggested = held.join(suggestions if rule_rows is None else broadcast_if_small(suggestions, rule_rows), "antecedent")
-    owned = baskets.select("basket_id", F.explode("items").alias("consequent"))
+    suggestions = broadcast_if_small(rules.select(F.col("antecedent").alias("itemset"), F.col("consequent").alias("item"), "confidence"), rule_rows)
     return (
-        suggested.join(owned, ["basket_id", "consequent"], "left_anti")
-        .groupBy("basket_id", F.col("consequent").alias("item"))
+        held.join(suggestions, "itemset")
+        .join(memberships.select("basket_id", "item"), ["basket_id", "item"], "left_anti")
+        .groupBy("basket_id", "item")
         .agg(F.max("confidence").alias("score"))
     )
 

@@ -1,76 +1,51 @@
-"""Support counting: which baskets contain which candidates, and how many.
-
-Containment is a theta join (every item of the candidate is in the basket).
-It is turned into an equi-join by *anchoring*: each basket is exploded into one
-row per item it holds, and a candidate is joined only to the rows whose item is
-the candidate's first (smallest) item.  The rest of the candidate is checked
-against the basket's array as a residual predicate.
-
-Count distribution: when the candidate table is small (exact count known), it
-is broadcast, so baskets are never shuffled; each task counts matches locally
-and only ``(group, candidate, partial count)`` rows reach the shuffle, thanks to
-the partial aggregate Catalyst plans under ``count``.  A basket holding a huge
-share of all rows therefore costs work proportional to the candidates it
-contains, never a hot reducer.
-
-When the candidates are too many to broadcast, both sides are shuffled on the
-anchor, and a salt spreads each anchor over ``salts`` reducers: the basket side
-picks one salt per basket and the candidate side is replicated once per salt,
-so a popular anchor item cannot pile all baskets onto one task.
+"""Which baskets hold which of some given sets.
+
+Any sets may be asked about.  Their beginnings form a tree: a basket that holds the
+first items of a set is joined with its own memberships to see whether it holds the
+next one too.  So work follows what baskets hold, no basket is searched, and a basket
+with a huge share of all items is spread over all tasks, as every join has the item or
+the set in its key.  :mod:`basketmine.operators.mining` counts the sets that it forms
+itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.functions.itemsets import contains_all
-from basketmine.runtime import fits_broadcast
-
-DEFAULT_SALTS = 32
+from basketmine.runtime import broadcast_if_small, materialize
 
 
-def containment_matches(
-    baskets: DataFrame,
-    candidates: DataFrame,
-    group_cols: Sequence[str] = (),
-    candidate_rows: int | None = None,
-    salts: int = DEFAULT_SALTS,
-    carry: Sequence[str] = (),
-    max_size: int = 8,
-) -> DataFrame:
-    """Rows ``(group..., carry..., basket_id, itemset)`` for every candidate a
-    basket holds.
+def set_matches(memberships: DataFrame, itemsets: DataFrame, since: str | None = None) -> DataFrame:
+    """``basket_id, itemset`` for every set of ``itemsets`` that a basket holds.
 
-    ``baskets`` has ``group..., carry..., basket_id, items`` (sorted,
-    distinct); ``candidates`` has ``group..., itemset`` (sorted, distinct).
-    ``carry`` names basket columns passed through to the output.
-    ``candidate_rows`` is the candidate count or a proven upper bound of it;
-    the candidates are broadcast only when it is within the broadcast limits.
+    ``memberships`` are distinct ``basket_id, item`` rows; ``itemset`` is ascending,
+    without repeats and not empty.  With ``since``, a column of the memberships, the
+    result has the largest value among the set's items.
     """
-    exploded = baskets.select(
-        *group_cols,
-        *carry,
-        "basket_id",
-        "items",
-        F.posexplode("items").alias("_pos", "_anchor"),
-    )
-    cands = candidates.select(
-        *group_cols,
-        F.col("itemset").alias("_itemset"),
-        F.element_at("itemset", 1).alias("_anchor"),
-        F.size("itemset").alias("_k"),
+    dated = [since] if since else []
+    size = F.size("itemset")
+    starts = F.transform(F.sequence(F.lit(1), size), lambda i: F.struct(F.slice("itemset", 1, i).alias("node"), (i == size).alias("whole")))
+    nodes = itemsets.where(size > 0).select(F.inline(starts)).groupBy("node").agg(F.max("whole").alias("whole"))
+    length = F.size("node")
+    nodes = materialize(
+        nodes.select("node", "whole", length.alias("k"), F.slice("node", F.lit(1), length - 1).alias("start"), F.element_at("node", -1).alias("item"))
     )
-    keys = [*group_cols, "_anchor"]
-    small = candidate_rows is not None and fits_broadcast(candidate_rows, max_size)
-    if small:
-        joined = exploded.join(F.broadcast(cands), keys, "inner")
-    else:
-        salted_baskets = exploded.withColumn("_salt", F.pmod(F.xxhash64("basket_id"), F.lit(salts)))
-        salted_cands = cands.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        joined = salted_baskets.join(salted_cands, [*keys, "_salt"], "inner")
-    return joined.where(
-        (F.col("_pos") + F.col("_k") <= F.size("items")) & contains_all("items", "_itemset")
-    ).select(*group_cols, *carry, "basket_id", F.col("_itemset").alias("itemset"))
+    sizes = {r["k"]: r["count"] for r in nodes.groupBy("k").count().collect()}
+    held, found = None, None
+    for k in sorted(sizes):
+        steps = broadcast_if_small(nodes.where(F.col("k") == k).drop("k"), sizes[k])
+        if held is None:
+            held = memberships.select("basket_id", "item", *dated).join(steps.drop("start"), "item")
+        else:
+            begun = held.select("basket_id", F.col("node").alias("start"), *(F.col(c).alias("_since") for c in dated))
+            own = memberships.select("basket_id", "item", *dated)
+            held = begun.join(steps, "start").join(own, ["basket_id", "item"])
+            held = held.withColumn(since, F.greatest(since, "_since")) if since else held
+        held = held.select("basket_id", "node", "whole", *dated)
+        held = materialize(held) if k < max(sizes) else held
+        whole = held.where("whole").select("basket_id", F.col("node").alias("itemset"), *dated)
+        found = whole if found is None else found.unionByName(whole)
+    if found is None:
+        found = memberships.select("basket_id", F.array("item").alias("itemset"), *dated).limit(0)
+    return found

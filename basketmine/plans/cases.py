@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketmine.operators import baskets as B
 from basketmine.operators.mining import mine_levelwise
-from basketmine.runtime import check_support, fraction_threshold, input_key, materialize, work_dir
+from basketmine.runtime import check_support, fraction_threshold, materialize
 from basketmine.sources import tables
 
 FIRST_CASE_SHARE = 0.3
@@ -49,12 +49,10 @@ def resolve_support(memberships: DataFrame, s, share: float) -> int:
     return fraction_threshold(share, n)
 
 
-def mine_case(spark: SparkSession, tables_dir: str, name: str, memberships: DataFrame, s: int) -> DataFrame:
-    """Frequent sets of one case (``itemset, k, support``), written as a table
-    named for the case, the tables and the support."""
-    path = work_dir(spark, name, key=f"{input_key(tables_dir)}_{s}")
-    mine_levelwise(memberships, s, distinct=True).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def mine_case(memberships: DataFrame, s: int) -> DataFrame:
+    """Frequent sets of one case (``itemset, k, support``), written as a table of this
+    run's own: later runs on the same tables leave it readable."""
+    return materialize(mine_levelwise(memberships, s, distinct=True))
 
 
 def frequent_movie_sets(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
@@ -62,7 +60,7 @@ def frequent_movie_sets(spark: SparkSession, tables_dir: str, s: int | None = No
     if s is not None:
         check_support(s)
     m = materialize(movie_memberships(spark, tables_dir))
-    return mine_case(spark, tables_dir, "frequent_movie_sets", m, resolve_support(m, s, FIRST_CASE_SHARE))
+    return mine_case(m, resolve_support(m, s, FIRST_CASE_SHARE))
 
 
 def frequent_viewer_groups(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
@@ -70,7 +68,7 @@ def frequent_viewer_groups(spark: SparkSession, tables_dir: str, s: int | None =
     if s is not None:
         check_support(s)
     m = materialize(viewer_memberships(spark, tables_dir))
-    return mine_case(spark, tables_dir, "frequent_viewer_groups", m, resolve_support(m, s, SECOND_CASE_SHARE))
+    return mine_case(m, resolve_support(m, s, SECOND_CASE_SHARE))
 
 
 def check_case(case: int) -> int:

@@ -3,7 +3,8 @@ includes the deliveries.
 
 Writes go to ``output_dir`` (default: under the session's shared checkpoint
 folder, one folder for each folder of tables); every write replaces the same named output, so a
-re-run with the same deliveries leaves the same data behind.
+re-run with the same deliveries leaves the same data behind.  A returned table has
+files of its own, and stays readable when a later run replaces the output.
 """
 
 from __future__ import annotations
@@ -34,9 +35,14 @@ def _out(spark: SparkSession, tables_dir: str, output_dir: str | None, name: str
     return f"{_folder(spark, tables_dir, output_dir)}/{name}"
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
+def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+
+def _write_and_return(df: DataFrame, path: str) -> DataFrame:
+    own = materialize(df)
+    _write(own, path)
+    return own
 
 
 # -- ingest and quarantine ---------------------------------------------------
@@ -52,7 +58,7 @@ def ingest_rating_lines(
     raw = tables.rating_lines(spark, tables_dir)
     parsed = L.parse_rating_lines(raw, strict=strict)
     _write(L.rejected_rating_lines(raw), _out(spark, tables_dir, output_dir, "rating_lines_rejected"))
-    return _write(parsed, _out(spark, tables_dir, output_dir, "rating_lines_parsed"))
+    return _write_and_return(parsed, _out(spark, tables_dir, output_dir, "rating_lines_parsed"))
 
 
 def ingest_viewer_lines(
@@ -62,7 +68,7 @@ def ingest_viewer_lines(
     raw = tables.viewer_lines(spark, tables_dir)
     parsed = L.parse_viewer_lines(raw, strict=strict)
     _write(L.rejected_viewer_lines(raw), _out(spark, tables_dir, output_dir, "viewer_lines_rejected"))
-    return _write(parsed, _out(spark, tables_dir, output_dir, "viewer_lines_parsed"))
+    return _write_and_return(parsed, _out(spark, tables_dir, output_dir, "viewer_lines_parsed"))
 
 
 def rejected_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +111,7 @@ def merge_viewer_deliveries(spark: SparkSession, tables_dir: str, output_dir: st
     raw = tables.viewer_lines(spark, tables_dir)
     _write(L.rejected_viewer_lines(raw), _out(spark, tables_dir, output_dir, "viewer_lines_rejected"))
     merged = merge_viewers(tables.viewers(spark, tables_dir), L.parse_viewer_lines(raw))
-    return _write(merged, _out(spark, tables_dir, output_dir, "viewers_merged"))
+    return _write_and_return(merged, _out(spark, tables_dir, output_dir, "viewers_merged"))
 
 
 def delivered_ratings(parsed_lines: DataFrame) -> DataFrame:
@@ -144,7 +150,7 @@ def _mine_lines(viewer_lines: DataFrame, rating_lines: DataFrame, case: int, s:
     _write(L.rejected_rating_lines(rating_lines), f"{folder}/case{case}_rating_lines_rejected")
     m = materialize(B.ratings_memberships(L.parse_rating_lines(rating_lines), L.parse_viewer_lines(viewer_lines), cohort, by))
     s = resolve_support(m, s, case_share(case))
-    frequent = _write(mine_levelwise(m, s, distinct=True), f"{folder}/case{case}_{s}_sets")
+    frequent = _write_and_return(mine_levelwise(m, s, distinct=True), f"{folder}/case{case}_{s}_sets")
     write_report(report_lines(frequent), f"{folder}/case{case}_{s}")
     return frequent
 

@@ -54,8 +54,7 @@ def movie_rule_recommendations(
         raise ValueError("c must be in (0, 1]")
     m, n, frequent = _mined(spark, tables_dir, s)
     rules, rows = materialize_counted(R.association_rules(frequent, n, c))
-    baskets = B.baskets_from_memberships(m)
-    return R.recommend(baskets, rules, rows).select(
+    return R.recommend(m, rules, rows).select(
         F.col("basket_id").alias("user_id"), F.col("item").alias("movie_id"), F.col("score").cast("double")
     )
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.operators import baskets as B
 from basketmine.operators.candidates import extend_candidates, join_prefix, prune_candidates
 from basketmine.operators.mining import (
     count_candidates,
@@ -20,7 +19,7 @@ from basketmine.operators.mining import (
     mine_levelwise,
     mine_two_pass,
 )
-from basketmine.operators.support import containment_matches
+from basketmine.operators.support import set_matches
 from basketmine.plans.cases import FIRST_CASE_SHARE, SECOND_CASE_SHARE, movie_memberships, resolve_support, viewer_memberships
 from basketmine.runtime import check_positive, check_support, materialize, materialize_counted
 
@@ -74,11 +73,7 @@ def pruned_triples(spark: SparkSession, tables_dir: str, s: int | None = None) -
 def triple_containment(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:
     """``basket_id, itemset`` for every basket holding a pruned triple."""
     m, s = _memberships_and_support(spark, tables_dir, s, FIRST_CASE_SHARE)
-    cands, rows = materialize_counted(_pruned(m, s))
-    baskets = B.baskets_from_memberships(m).select("basket_id", "items").withColumn("_all", F.lit(0))
-    return containment_matches(
-        baskets, cands.withColumn("_all", F.lit(0)), ["_all"], candidate_rows=rows, max_size=3
-    ).select("basket_id", "itemset")
+    return set_matches(m, _pruned(m, s))
 
 
 def levelwise_movie_sets(spark: SparkSession, tables_dir: str, s: int | None = None) -> DataFrame:

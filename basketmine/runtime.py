@@ -25,9 +25,6 @@ from pyspark.sql import functions as F
 # megabytes; beyond it the joins fall back to shuffles.
 BROADCAST_ROW_LIMIT = 100_000
 
-# Largest estimated size of a broadcast side, in bytes.
-BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
-
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables.
@@ -88,16 +85,6 @@ def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMI
     return F.broadcast(df) if rows <= limit else df
 
 
-def itemset_row_bytes(k: int) -> int:
-    """Rough in-memory bytes of one row holding a size-``k`` id array."""
-    return 48 + 8 * k
-
-
-def fits_broadcast(rows: int, k: int) -> bool:
-    """Whether ``rows`` rows of size-``k`` sets may be broadcast."""
-    return rows <= BROADCAST_ROW_LIMIT * 4 and rows * itemset_row_bytes(k) <= BROADCAST_BYTE_LIMIT
-
-
 def fraction_threshold(fraction: float, n: int) -> int:
     """``ceil(fraction * n)`` as an absolute support, at least 1."""
     return max(1, math.ceil(round(fraction * n, 9)))

@@ -83,3 +83,15 @@ def test_delivered_ratings_are_appended_once(spark, tmp_path):
         assert sorted(map(tuple, merged.collect()), key=str) == want
     (table,) = tmp_path.glob("out/ratings_merged_*")
     assert spark.read.parquet(str(table)).count() == len(want)
+
+
+def test_earlier_results_stay_readable(spark, tiny):
+    """A later run on the same tables, with the same support, leaves them alone."""
+    sets, groups = cases.frequent_movie_sets(spark, tiny, 3), cases.frequent_viewer_groups(spark, tiny, 2)
+    lines = deliveries.ingest_rating_lines(spark, tiny)
+    before = [rows_of(t) for t in (sets, groups, lines)]
+    reports.movie_sets_by_size(spark, tiny, 3).count()
+    cases.itemset_size_counts(spark, tiny, 3).count()
+    cases.frequent_viewer_groups(spark, tiny, 2).count()
+    deliveries.ingest_rating_lines(spark, tiny).count()
+    assert [rows_of(t) for t in (sets, groups, lines)] == before and before[0]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from basketmine.operators.support import containment_matches
+from basketmine.operators.support import set_matches
 from basketmine.plans import cases, quality
 
 
@@ -29,16 +29,12 @@ def test_no_python_in_any_plan(spark, sf001):
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
 
 
-def test_containment_is_an_equi_join(spark):
-    baskets = spark.createDataFrame([(1, [1, 2, 3]), (2, [2, 3])], "basket_id bigint, items array<bigint>")
-    cands = spark.createDataFrame([([1, 2],), ([2, 3],)], "itemset array<bigint>")
-    g = F.lit(0).alias("_all")
-    small = containment_matches(baskets.select("*", g), cands.select("*", g), ["_all"], candidate_rows=2)
-    large = containment_matches(baskets.select("*", g), cands.select("*", g), ["_all"], candidate_rows=10**9)
-    for df in (small, large):
-        text = plan(df)
-        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
-        assert sorted((r["basket_id"], tuple(r["itemset"])) for r in df.collect()) == [
-            (1, (1, 2)), (1, (2, 3)), (2, (2, 3))
-        ]
-    assert "BroadcastHashJoin" in plan(small)
+def test_matches_are_equi_joins_of_memberships(spark):
+    m = spark.createDataFrame([(1, 1, 0), (1, 2, 5), (1, 3, 0), (2, 2, 0), (2, 3, 0)], "basket_id bigint, item bigint, since int")
+    sets = spark.createDataFrame([([1, 2],), ([2, 3],), ([1, 2, 3],), ([2],), ([1, 3, 4],), ([1, 2],)], "itemset array<bigint>")
+    found = set_matches(m, sets, since="since")
+    assert "NestedLoopJoin" not in plan(found) and "CartesianProduct" not in plan(found)
+    assert sorted((r["basket_id"], tuple(r["itemset"]), r["since"]) for r in found.collect()) == [
+        (1, (1, 2), 5), (1, (1, 2, 3), 5), (1, (2,), 5), (1, (2, 3), 5), (2, (2,), 0), (2, (2, 3), 0)
+    ]
+    assert set_matches(m, sets.limit(0)).count() == 0
