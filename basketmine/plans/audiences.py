@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.functions.times import utc_date
 from basketmine.plans.cases import movie_memberships
-from basketmine.runtime import materialize
+from basketmine.plans.resumable import finished, input_fingerprint
+from basketmine.runtime import materialize, work_dir
 from basketmine.sources import tables
 
 # 2**15 viewers of a film are kept; above that, estimates are off by about half a percent.
@@ -45,21 +45,17 @@ def audience_of_sets(summaries: DataFrame, itemsets: DataFrame) -> DataFrame:
     )
 
 
-def last_day_sets(ratings: DataFrame) -> DataFrame:
-    """``itemset``: what each user rated on the latest UTC day on which he or she rated anything."""
-    dated = ratings.where("movie_id is not null and rated_at is not null")
-    daily = dated.select("user_id", "movie_id", utc_date(F.col("rated_at")).alias("day")).distinct()
-    latest = daily.groupBy("user_id").agg(F.max("day").alias("day"))
-    return daily.join(latest, ["user_id", "day"]).groupBy("user_id").agg(F.array_sort(F.collect_set("movie_id")).alias("itemset")).select("itemset")
+def film_set_audience(spark: SparkSession, tables_dir: str, itemsets: DataFrame) -> DataFrame:
+    """About how many male viewers rated any, and all, of the films of each of ``itemsets``.
 
-
-def film_set_audience(spark: SparkSession, tables_dir: str, itemsets: DataFrame | None = None) -> DataFrame:
-    """About how many male viewers rated any, and all, of the films of each set.
-
-    Without ``itemsets``, the films that each user rated on the last day are asked about.
+    The summaries are stored, for as long as the tables they come from don't change: later
+    questions read no ratings.
     """
-    summaries = materialize(audience_summaries(spark, tables_dir))
-    return audience_of_sets(summaries, last_day_sets(tables.ratings(spark, tables_dir)) if itemsets is None else itemsets)
+    loaded = [tables.table_path(tables_dir, name) for name in ("viewers", "ratings")]
+    path = work_dir(spark, "audience_summaries", key=input_fingerprint(spark, loaded))
+    if not finished(spark, path):
+        audience_summaries(spark, tables_dir).write.mode("overwrite").parquet(path)
+    return audience_of_sets(spark.read.parquet(path), itemsets)
 
 
 def movie_audience_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:

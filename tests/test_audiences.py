@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 from itertools import combinations
 
 from conftest import rows_of
 
 from basketmine.plans import audiences, cases
-from basketmine.sources import tables
 
 
 def test_set_audiences_are_close(spark, sf01):
     holders = defaultdict(set)
     for r in cases.movie_memberships(spark, sf01).collect():
         holders[r["item"]].add(r["basket_id"])
-    rows = audiences.film_set_audience(spark, sf01).collect()
-    last = {tuple(r.itemset) for r in audiences.last_day_sets(tables.ratings(spark, sf01)).collect()}
-    assert {tuple(r.itemset) for r in rows} == last and len(rows) == len(last)
+    rng, films = random.Random(3), sorted(holders)
+    asked = {tuple(sorted(rng.sample(films, rng.randrange(1, 9)))) for _ in range(300)}
+    popular = sorted(films, key=lambda f: -len(holders[f]))[:12]
+    asked |= {tuple(sorted(pair)) for pair in combinations(popular, 2)}
+    rows = audiences.film_set_audience(spark, sf01, spark.createDataFrame([(list(s),) for s in asked], "itemset array<bigint>")).collect()
+    assert {tuple(r.itemset) for r in rows} == asked and len(rows) == len(asked)
     for r in rows:
         own = [holders[film] for film in r.itemset]
         any_of, all_of = len(set.union(*own)), len(set.intersection(*own))
