@@ -63,13 +63,19 @@ def read_upserted(spark: SparkSession, root: str, keys: Sequence[str], schema) -
     return latest.select(*keys, *[F.col(f"_row.{v}").alias(v) for v in values])
 
 
-def has_batches(spark: SparkSession, root: str) -> bool:
+def batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """The batches that a sink has folders for, in order."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return False
-    return any(s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(p))
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(int(name.partition("=")[2]) for name in names if name.startswith("batch_id="))
+
+
+def has_batches(spark: SparkSession, root: str) -> bool:
+    return bool(batch_ids(spark, root))
 
 
 def stream_folders(spark: SparkSession, name: str, key: str) -> tuple[str, str]:
