@@ -145,7 +145,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every text of ``docs`` with their sequence and offset."""
     pieces = materialize(token_pieces(docs, vocabulary or default_vocabulary(), capacity))
-    return pack(pieces, ["doc_id", "piece", "ids_crc32"], capacity)
+    return pack(pieces.withColumn("piece", F.col("piece").cast("int")), ["doc_id", "piece", "ids_crc32"], capacity)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
