@@ -55,12 +55,6 @@ def key_by_item(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.col("movie_id").alias("basket_id"), F.col("user_id").alias("item"))
 
 
-def distinct_memberships(pairs: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Distinct ``(group..., basket_id, item)`` rows without nulls."""
-    cols = [*group_cols, "basket_id", "item"]
-    return pairs.where(F.col("basket_id").isNotNull() & F.col("item").isNotNull()).select(*cols).distinct()
-
-
 def baskets_from_memberships(memberships: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """One row per basket: ``items`` ascending without repeats and ``width``."""
     return (
@@ -85,6 +79,14 @@ def width_profile(baskets: DataFrame) -> DataFrame:
     return baskets.groupBy(F.col("width").cast("int").alias("width")).agg(F.count(F.lit(1)).alias("baskets"))
 
 
+def rated_pairs(ratings: DataFrame, *more: str) -> DataFrame:
+    """Distinct ``user_id, movie_id`` (and ``more``) without nulls.
+
+    The shuffle is on both ids, so an account with a large share of all ratings is down
+    to one row for each film before anything is joined on ``user_id``."""
+    return ratings.where("user_id is not null and movie_id is not null").select("user_id", "movie_id", *more).distinct()
+
+
 def ratings_memberships(
     ratings: DataFrame,
     viewers: DataFrame,
@@ -94,8 +96,5 @@ def ratings_memberships(
 ) -> DataFrame:
     """Distinct memberships of one cohort, baskets keyed ``by`` user or item."""
     rows = ratings if extra_filter is None else ratings.where(extra_filter)
-    # Repeats go first, in a shuffle on both ids: an account with a large share of
-    # all ratings is then down to one row for each film.
-    pairs = rows.where("user_id is not null and movie_id is not null").select("user_id", "movie_id").distinct()
-    pairs = pairs.join(cohort_members(viewers, cohort), "user_id", "left_semi")
+    pairs = rated_pairs(rows).join(cohort_members(viewers, cohort), "user_id", "left_semi")
     return key_by_user(pairs) if by == "user" else key_by_item(pairs)

@@ -222,8 +222,8 @@ def movie_sets_after_delivery(spark: SparkSession, tables_dir: str, s: int | Non
     if s is not None:
         check_support(s)
     users = B.cohort_members(_all_viewers(spark, tables_dir), MALE)
-    pairs = B.cohort_ratings(_all_ratings(spark, tables_dir), users)
-    m = materialize(B.distinct_memberships(B.key_by_user(pairs)))
+    pairs = B.rated_pairs(_all_ratings(spark, tables_dir)).join(users, "user_id", "left_semi")
+    m = materialize(B.key_by_user(pairs))
     return mine_levelwise(m, resolve_support(m, s, FIRST_CASE_SHARE), distinct=True)
 
 

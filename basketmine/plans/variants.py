@@ -51,12 +51,8 @@ def frequent_sets_by_age(spark: SparkSession, tables_dir: str, share: float = FI
     least 5, as sets held by fewer viewers say little about a band.
     """
     bands = tables.viewers(spark, tables_dir).where(F.col("age").isNotNull()).select("user_id", "age").distinct()
-    rated = tables.ratings(spark, tables_dir).where(F.col("movie_id").isNotNull()).select("user_id", "movie_id")
-    m = materialize(
-        rated.join(bands, "user_id")
-        .select("age", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"))
-        .distinct()
-    )
+    rated = B.rated_pairs(tables.ratings(spark, tables_dir))
+    m = materialize(rated.join(bands, "user_id").select("age", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item")))
     out = mine_levelwise(m, share_thresholds(m, ["age"], share, LEAST_SUPPORT), ["age"], distinct=True)
     return out.select(F.col("age").cast("int").alias("age"), "itemset", "k", "support")
 
@@ -66,7 +62,7 @@ def frequent_movie_sets_by_occupation(spark: SparkSession, tables_dir: str, p: f
     if not 0 < p <= 1:
         raise ValueError("p must be in (0, 1]")
     male = tables.viewers(spark, tables_dir).where((F.col("gender") == MALE) & F.col("occupation").isNotNull())
-    rated = tables.ratings(spark, tables_dir).where("movie_id is not null").select("user_id", "movie_id").distinct()
+    rated = B.rated_pairs(tables.ratings(spark, tables_dir))
     m = materialize(
         rated.join(male.select("user_id", "occupation").distinct(), "user_id").select(
             "occupation", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item")
@@ -82,16 +78,9 @@ def monthly_movie_sets(spark: SparkSession, tables_dir: str, share: float = FIRS
     A basket is one (viewer, month); ``month`` is rated_at's UTC ``YYYY-MM``.
     """
     users = B.cohort_members(tables.viewers(spark, tables_dir), MALE)
-    rated = tables.ratings(spark, tables_dir).where(F.col("rated_at").isNotNull() & F.col("movie_id").isNotNull())
-    m = materialize(
-        rated.join(users, "user_id", "left_semi")
-        .select(
-            utc_month(F.col("rated_at")).alias("month"),
-            F.col("user_id").alias("basket_id"),
-            F.col("movie_id").alias("item"),
-        )
-        .distinct()
-    )
+    dated = tables.ratings(spark, tables_dir).where("rated_at is not null").withColumn("month", utc_month(F.col("rated_at")))
+    rated = B.rated_pairs(dated, "month").join(users, "user_id", "left_semi")
+    m = materialize(rated.select("month", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item")))
     out = mine_levelwise(m, share_thresholds(m, ["month"], share), ["month"], distinct=True)
     return out.select("month", "itemset", "k", "support")
 
@@ -139,12 +128,10 @@ def cohort_shared_sets(spark: SparkSession, tables_dir: str, share: float = FIRS
     its own threshold; the two results are then joined on the itemset.
     """
     viewers = tables.viewers(spark, tables_dir)
-    rated = tables.ratings(spark, tables_dir).where(F.col("movie_id").isNotNull())
+    rated = B.rated_pairs(tables.ratings(spark, tables_dir))
     members = viewers.where(F.col("gender").isin(MALE, FEMALE)).select("user_id", F.col("gender").alias("cohort")).distinct()
     m = materialize(
-        rated.join(members, "user_id")
-        .select("cohort", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"))
-        .distinct()
+        rated.join(members, "user_id").select("cohort", F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"))
     )
     mined = materialize(mine_levelwise(m, share_thresholds(m, ["cohort"], share), ["cohort"], distinct=True))
     male = mined.where(F.col("cohort") == MALE).select("itemset", "k", F.col("support").alias("support_m"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import re
 
 from basketmine.operators.support import set_matches
 from basketmine.plans import cases, quality
@@ -18,6 +18,18 @@ def test_memberships_push_filters_and_prune_columns(spark, sf001):
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint>" in text
 
 
+def test_repeats_go_before_the_join_on_viewers(spark, sf001):
+    """Without a broadcast, ratings are first shuffled on both ids."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(cases.movie_memberships(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffles = re.findall(r"hashpartitioning\(([^)]*?), 8\)", text)
+    assert any("user_id" in keys and "movie_id" in keys for keys in shuffles)
+
+
 def test_no_python_in_any_plan(spark, sf001):
     for df in (
         cases.viewer_baskets(spark, sf001),
