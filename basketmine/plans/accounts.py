@@ -23,7 +23,7 @@ def account_periods(parsed_lines: DataFrame) -> DataFrame:
 
 
 def agreed_accounts(viewers: DataFrame) -> DataFrame:
-    """Per user the values in which all his or her ``viewers`` rows agree; null elsewhere."""
+    """Per user the values in which all their ``viewers`` rows agree; null elsewhere."""
 
     def agreed(c: str):
         everywhere = (F.count(c) == F.count(F.lit(1))) & (F.min(c) == F.max(c))
