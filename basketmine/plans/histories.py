@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from basketmine.operators import baskets as B
 from basketmine.operators import rules as R
 from basketmine.operators.mining import mine_levelwise
+from basketmine.operators.runs import mine_runs
 from basketmine.plans.cases import FIRST_CASE_SHARE, MALE, resolve_support
 from basketmine.plans.rules import DEFAULT_CONFIDENCE
 from basketmine.runtime import check_support, materialize, materialize_counted
 from basketmine.sources import tables
 
 SEQUENCE_SHARE = 0.1
+RUN_SHARE = 0.05
+RUN_GAP = dt.timedelta(days=30)
 CUTOFF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -40,6 +43,21 @@ def frequent_movie_sequences(spark: SparkSession, tables_dir: str, s: int | None
     return found.withColumnRenamed("itemset", "sequence")
 
 
+def movie_runs(spark: SparkSession, tables_dir: str, s: int | None = None, g: dt.timedelta = RUN_GAP) -> DataFrame:
+    """Films that at least ``s`` male viewers rated one after another, each within ``g``
+    of the one before.
+
+    Every rating of a film counts, not just the first; other films may lie between.
+    ``s`` defaults to a twentieth of the viewers.
+    """
+    if s is not None:
+        check_support(s)
+    rated = B.rated_pairs(tables.ratings(spark, tables_dir).where("rated_at is not null"), "rated_at")
+    male = rated.join(B.cohort_members(tables.viewers(spark, tables_dir), MALE), "user_id", "left_semi")
+    events = materialize(male.select(F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"), F.col("rated_at").alias("at")))
+    return mine_runs(events, resolve_support(events, s, RUN_SHARE), g, distinct=True)
+
+
 def movie_rules_backtest(
     spark: SparkSession, tables_dir: str, cutoff: dt.datetime = CUTOFF, s: int | None = None, c: float = DEFAULT_CONFIDENCE
 ) -> DataFrame:

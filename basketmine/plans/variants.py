@@ -9,19 +9,24 @@ that group), and every level handles all groups in the same jobs.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions.times import utc_month
 from basketmine.operators import baskets as B
 from basketmine.operators.mining import mine_levelwise
+from basketmine.operators.weighted import mine_valued
 from basketmine.plans.cases import FIRST_CASE_SHARE, FEMALE, MALE, resolve_support
+from basketmine.plans.quality import latest_ratings
 from basketmine.runtime import check_support, materialize
 from basketmine.sources import tables
 
 GENRE_SHARE = 0.01
 NO_GENRES = "(no genres listed)"
 RECENT_DAYS = 30
+MOST_STARS = 5
 OCCUPATION_SHARE = 0.5
 
 # Fewest baskets that make a set frequent in an age band or an occupation.
@@ -157,3 +162,19 @@ def recent_movie_pairs(spark: SparkSession, tables_dir: str, days: int = RECENT_
         F.element_at("itemset", 2).alias("second"),
         F.col("support").cast("bigint").alias("support"),
     )
+
+
+def star_weighted_movie_sets(spark: SparkSession, tables_dir: str, v: float | None = None) -> DataFrame:
+    """Film sets that many male viewers rated and liked: sets with a value of ``v`` or more.
+
+    The value adds up, over the viewers who rated the whole set, the mean of the current
+    stars each of them gives to its films.  ``v`` defaults to the number of viewers with
+    stars from 1 to 5.  A set's subsets may be missing, as a well-liked film raises the value.
+    """
+    if v is not None and not v > 0:
+        raise ValueError("v must be positive")
+    current = latest_ratings(spark, tables_dir).where(F.col("rating").between(1, MOST_STARS))
+    male = current.join(B.cohort_members(tables.viewers(spark, tables_dir), MALE), "user_id", "left_semi")
+    m = materialize(male.select(F.col("user_id").alias("basket_id"), F.col("movie_id").alias("item"), F.col("rating").alias("weight")))
+    least = Fraction(str(v)) if v is not None else Fraction(max(1, m.select("basket_id").distinct().count()))
+    return mine_valued(m, least, MOST_STARS)
