@@ -11,9 +11,10 @@ from basketmine.operators import baskets as B
 from basketmine.operators import rules as R
 from basketmine.operators.mining import mine_levelwise
 from basketmine.operators.runs import mine_runs
+from basketmine.operators.suggestions import suggest
 from basketmine.plans.cases import FIRST_CASE_SHARE, MALE, resolve_support
 from basketmine.plans.rules import DEFAULT_CONFIDENCE
-from basketmine.runtime import check_support, materialize, materialize_counted
+from basketmine.runtime import check_positive, check_support, materialize, materialize_counted
 from basketmine.sources import tables
 
 SEQUENCE_SHARE = 0.1
@@ -92,3 +93,16 @@ def movie_rules_backtest(
         F.col("item").alias("movie_id"), "suggested", "hits", (F.col("hits") / F.col("suggested")).alias("precision"),
         (F.col("rated_next") / (F.lit(tested.count()) - F.col("had"))).alias("base_rate"),
     )
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = CUTOFF, n: int = 10) -> DataFrame:
+    """The ``n`` films to suggest to each viewer, learned from all ratings before ``cutoff``.
+
+    Films that other viewers rated along with the viewer's own come first.  Nobody is left
+    out: who rated little is mostly shown popular films.  Run with an earlier ``cutoff``,
+    the suggestions can be held against what viewers rated next.
+    """
+    n = check_positive("n", n)
+    before = tables.ratings(spark, tables_dir).where(F.col("rated_at") < F.lit(cutoff))
+    found = suggest(materialize(B.key_by_user(B.rated_pairs(before))), n)
+    return found.select(F.col("basket_id").alias("user_id"), "rank", F.col("item").alias("movie_id"), "score")
