@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 
 from basketmine.operators.baskets import item_support
 from basketmine.operators.mining import pair_support
-from basketmine.runtime import broadcast_if_small, materialize, materialize_counted
+from basketmine.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small, materialize, materialize_counted
 
 PRIOR = 5
 
 # Items that an item votes for with its own baskets: those it is found with most often.
 VOTES = 50
 
+# Fewest baskets that make a vote: one that holds everything would else speak for all rare items.
+LEAST_TOGETHER = 2
+
 WHOLE = 1_000_000_000
 
 
@@ -59,16 +62,19 @@ def suggest(memberships: DataFrame, n: int) -> DataFrame:
     baskets = memberships.select("basket_id").distinct().count()
     popular, items = materialize_counted(by_popularity(memberships))
     popular = broadcast_if_small(popular, items)
-    pairs = pair_support(memberships)
+    pairs = pair_support(memberships).where(F.col("support") >= LEAST_TOGETHER)
     ways = [F.struct(F.col(a).alias("item"), F.col(b).alias("other")) for a, b in (("first", "second"), ("second", "first"))]
     together = Window.partitionBy("item").orderBy(F.desc("support"), "other")
     strongest = pairs.select(F.inline(F.array(*ways)), "support").withColumn("nth", F.row_number().over(together)).where(F.col("nth") <= VOTES)
     share = F.lit(WHOLE) / (F.col("held") + PRIOR)
-    votes = materialize(strongest.join(popular, "item").select("item", "other", F.floor(F.col("support") * share).alias("votes")))
+    vote = F.struct(F.col("other").alias("item"), F.floor(F.col("support") * share).alias("votes"))
+    votes = materialize(strongest.join(popular, "item").groupBy("item").agg(F.collect_list(vote).alias("votes")))
+    votes = broadcast_if_small(votes, items, BROADCAST_ROW_LIMIT // 10)
 
-    known = materialize(memberships.join(popular, "item").select("basket_id", "item", "held", "place"))
+    # Baskets lie together, so that most votes for an item are added up before they are sent on.
+    known = materialize(memberships.join(popular, "item").select("basket_id", "item", "held", "place").repartition("basket_id"))
     none = F.lit(0).cast("bigint").alias("votes")
-    voted = known.select("basket_id", "item").join(votes, "item").select("basket_id", F.col("other").alias("item"), "votes", F.lit(False).alias("has"))
+    voted = known.select("basket_id", "item").join(votes, "item").select("basket_id", F.inline("votes")).withColumn("has", F.lit(False))
     listed = most_popular_missing(known, n, items).join(popular, "place").select("basket_id", "item", none, F.lit(False).alias("has"))
     own = known.select("basket_id", "item", none, F.lit(True).alias("has"))
     candidates = voted.unionByName(listed).unionByName(own).groupBy("basket_id", "item").agg(F.sum("votes").alias("votes"), F.max("has").alias("has"))

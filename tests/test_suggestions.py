@@ -17,7 +17,7 @@ def by_brute_force(baskets, n):
     both = Counter((i, j) for own in baskets.values() for i in own for j in own if i != j)
     votes = {}
     for i in held:
-        strongest = sorted((j for j in held if both[i, j]), key=lambda j: (-both[i, j], j))[: suggestions.VOTES]
+        strongest = sorted((j for j in held if both[i, j] >= suggestions.LEAST_TOGETHER), key=lambda j: (-both[i, j], j))[: suggestions.VOTES]
         votes[i] = {j: both[i, j] / (held[i] + suggestions.PRIOR) for j in strongest}
     out = {}
     for b, own in baskets.items():
