@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketmine.llm.text import free_name
+
 # Field paths of a layout, as Spark spells the schema of such a record without
 # its scalar types, and the SQL that maps a record `r` to its turns.
 _TURN_LIST = (
@@ -69,7 +71,10 @@ def canonical_turns(records: DataFrame, record: str, turns: str = "turns") -> Da
     for paths, mapping in LAYOUTS.items():
         case = layout == F.xxhash64(F.lit(paths))
         mapped = F.when(case, F.expr(mapping)) if mapped is None else mapped.when(case, F.expr(mapping))
-    return records.withColumnRenamed(record, "r").withColumn(turns, mapped).withColumnRenamed("r", record)
+    # The mappings read the record as r; another column of that name steps aside.
+    aside = free_name([*records.columns, turns], "r")
+    named = records if record == "r" else records.withColumnRenamed("r", aside).withColumnRenamed(record, "r")
+    return named.withColumn(turns, mapped).withColumnRenamed("r", record).withColumnRenamed(aside, "r")
 
 
 def escape(text: Column) -> Column:
@@ -82,6 +87,7 @@ def unescape(text: Column) -> Column:
 
 def format_turns(records: DataFrame, turns: str = "turns") -> DataFrame:
     """Add ``formatted`` and ``loss_spans`` (start, length in code points)."""
+    name = free_name([*records.columns, turns], "parts")
     parts = F.transform(
         turns,
         lambda t: F.struct(
@@ -100,11 +106,11 @@ def format_turns(records: DataFrame, turns: str = "turns") -> DataFrame:
             F.when(part["learned"], F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"),
         )
 
-    whole = F.array_join(F.transform("parts", lambda p: F.concat(p["head"], p["body"], F.lit("</s>"))), "")
+    whole = F.array_join(F.transform(name, lambda p: F.concat(p["head"], p["body"], F.lit("</s>"))), "")
     return (
-        records.withColumn("parts", parts)
-        .withColumns({"formatted": whole, "loss_spans": F.aggregate("parts", start, step, lambda done: done["spans"])})
-        .drop("parts")
+        records.withColumn(name, parts)
+        .withColumns({"formatted": whole, "loss_spans": F.aggregate(name, start, step, lambda done: done["spans"])})
+        .drop(name)
     )
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from basketmine.llm.components import components
 from basketmine.llm.lookups import partitions
-from basketmine.llm.text import SpanHasher, Words, mix, read_table, slices, windows
+from basketmine.llm.text import SpanHasher, Words, free_name, mix, read_table, slices, windows
 from basketmine.runtime import materialize, materialize_counted
 
 SIMILAR_PERCENT = 80
@@ -393,5 +393,6 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, width: int = 5) -> DataFrame:
     """The rows of ``docs`` that stay when each group keeps its smallest id."""
-    gone = near_copy_groups(docs, width).where("not kept").select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    gone_id = free_name(docs.columns, "gone_id")
+    gone = near_copy_groups(docs, width).where("not kept").select(F.col("doc_id").alias(gone_id))
+    return docs.join(gone, F.col("doc_id") == F.col(gone_id), "left_anti")

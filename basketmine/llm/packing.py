@@ -89,21 +89,22 @@ def pack(pieces: DataFrame, order: list[str], capacity: int = CAPACITY) -> DataF
         raise ValueError(f"piece lengths must lie between 1 and {capacity}")
     places = plan_places(counts, capacity)
     spark = pieces.sparkSession
-    part, rank, base = (free_name(pieces.columns, c) for c in ("part", "rank", "base"))
-
-    parts_of = spark.createDataFrame([(n, 1 + c // RANKED_TOGETHER) for n, c in counts.items()], "of_length bigint, parts bigint")
-    dealt = pieces.join(F.broadcast(parts_of), F.col("length") == F.col("of_length")).withColumn(
-        part, F.pmod(F.xxhash64(*order), F.col("parts"))
-    ).drop("of_length", "parts")
-    before = Window.partitionBy("in_length").orderBy("in_part").rowsBetween(Window.unboundedPreceding, -1)
+    names = ("part", "parts", "of_length", "rank", "base", "in_length", "in_part")
+    part, parts, of_length, rank, base, in_length, in_part = (free_name(pieces.columns, c) for c in names)
+
+    parts_of = spark.createDataFrame([(n, 1 + c // RANKED_TOGETHER) for n, c in counts.items()], f"{of_length} bigint, {parts} bigint")
+    dealt = pieces.join(F.broadcast(parts_of), F.col("length") == F.col(of_length)).withColumn(
+        part, F.pmod(F.xxhash64(*order), F.col(parts))
+    ).drop(of_length, parts)
+    before = Window.partitionBy(in_length).orderBy(in_part).rowsBetween(Window.unboundedPreceding, -1)
     bases = (
-        dealt.groupBy(F.col("length").alias("in_length"), F.col(part).alias("in_part"))
+        dealt.groupBy(F.col("length").alias(in_length), F.col(part).alias(in_part))
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("in_length", "in_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias(base))
+        .select(in_length, in_part, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(base))
     )
     ranked = (
         dealt.withColumn(rank, F.row_number().over(Window.partitionBy("length", part).orderBy(*order)) - 1)
-        .join(bases, (F.col("length") == F.col("in_length")) & (F.col(part) == F.col("in_part")))
+        .join(bases, (F.col("length") == F.col(in_length)) & (F.col(part) == F.col(in_part)))
         .select(*(F.col(f"`{c}`") for c in pieces.columns), (F.col(rank) + F.col(base)).alias(rank))
     )
     at_length, n = pieces.columns.index("length"), len(pieces.columns)

@@ -156,13 +156,14 @@ def group_fences(measured: DataFrame, m: str, lang: str, source: str) -> DataFra
 
 def judge(measured: DataFrame, fences: DataFrame, m: str, lang: str, source: str, verdict: str) -> DataFrame:
     """Add the boolean ``verdict``: base rules passed and every ratio within its fences."""
-    within = [_ratio(m, r).between(F.col(f"fences.{r}.low"), F.col(f"fences.{r}.high")) for r in RATIOS]
+    own = {c: free_name(measured.columns, c) for c in ("fence_lang", "fence_source", "fences")}
+    within = [_ratio(m, r).between(F.col(f"{own['fences']}.{r}.low"), F.col(f"{own['fences']}.{r}.high")) for r in RATIOS]
     passed = within[0]
     for w in within[1:]:
         passed = passed & w
     joined = measured.join(
-        fences,
-        F.col(f"`{lang}`").eqNullSafe(F.col("fence_lang")) & F.col(f"`{source}`").eqNullSafe(F.col("fence_source")),
+        fences.select(*(F.col(c).alias(name) for c, name in own.items())),
+        F.col(f"`{lang}`").eqNullSafe(F.col(own["fence_lang"])) & F.col(f"`{source}`").eqNullSafe(F.col(own["fence_source"])),
         "left",
     )
     # A group without fences has no text that passed the base rules.
