@@ -2,10 +2,11 @@
 
 Texts are compared as sets of two-word shingles.  Equal sets are taken together
 first.  An LSH forest then finds candidates: a signature of minimum hashes is
-read in several orders, each starting elsewhere, and texts that agree on the
-first few hashes of an order share a region.  A region with too many texts goes
-deeper: its texts must agree on more hashes.  Inside a region, signatures are
-compared, and texts that may be similar are joined to candidate groups.
+read in several orders, each starting elsewhere, and the texts are sorted by each
+order.  Neighbours there have the longest common prefixes.  Texts that agree on
+the first few hashes form a region.  A small region is compared as a whole; in a
+crowded one a text meets its nearest neighbours only, so the prefix they share
+grows with the crowd.  Texts whose signatures are alike join a candidate group.
 
 Every candidate group is settled on the full sets of its texts.  A very large
 group is split into blocks.  Each pair of blocks then meets in a task of its own,
@@ -35,9 +36,12 @@ SIMILAR_PERCENT = 80
 
 # Two texts with a similarity of 0.8 share a region in at least one of 16 orders
 # with a probability of 0.9998.
-ORDERS, DEPTH, DEEPER = 16, 4, 12
+ORDERS, DEPTH = 16, 4
 HASHES = ORDERS * DEPTH
 
+# Inside a region, texts are sorted by the low bytes of so many further hashes.
+FURTHER = 8
+
 # Hashes whose low byte goes along into a region, and how many of them have to
 # agree there: half, which is four standard deviations below 0.8.
 MARKS, AGREEING = 32, 16
@@ -108,53 +112,79 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
-def _regions(texts: DataFrame) -> DataFrame:
-    """For each text (id, signature) and order: its region, its deeper region, and its marks."""
+def _placed(texts: DataFrame) -> DataFrame:
+    """For each text (id, signature) and order: its region, its place there, and its marks."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, HASHES)
             marks = pa.array([m.tobytes() for m in (signature[:, :: HASHES // MARKS] & 0xFF).astype(np.uint8)], pa.binary())
             for order in range(ORDERS):
-                key, keys = np.full(len(signature), order, np.uint64), []
-                for level in range(DEEPER):
-                    key = mix(key + signature[:, (order * DEPTH + level) % HASHES])
-                    if level + 1 in (DEPTH, DEEPER):
-                        keys.append(pa.array(key.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0), *keys, marks], names=["id", "region", "deeper", "marks"])
-
-    return texts.select("id", "signature").mapInArrow(place, "id bigint, region bigint, deeper bigint, marks binary")
-
-
-def _crowded(regions: DataFrame, key: str, most: int) -> tuple[DataFrame, int]:
-    sizes = regions.groupBy(F.col(key).alias(f"of_{key}")).agg(F.count(F.lit(1)).alias(f"n_{key}"))
-    return materialize_counted(sizes.where(F.col(f"n_{key}") > most))
-
-
-def _candidates(table: pa.Table) -> pa.Table:
-    """Links (a, b) that join the texts of each region that may be similar."""
-    region, ids = np.asarray(table["region"]), np.asarray(table["id"])
-    marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, MARKS)
-    order = np.lexsort((ids, region))
-    region, ids, marks = region[order], ids[order], marks[order]
-    heads = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
-    sizes = np.diff(np.append(heads, len(region)))
-    pairs = heads[sizes == 2]
-    pairs = pairs[(marks[pairs] == marks[pairs + 1]).sum(axis=1) >= AGREEING]
-    a, b = [ids[pairs + 1]], [ids[pairs]]
-    for head, size in zip(heads[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
-        own = marks[head : head + size]
-        alike = np.array([(own == row).sum(axis=1) >= AGREEING for row in own])
-        label = np.arange(size)
-        while True:
-            least = np.where(alike, label, size).min(axis=1)
-            if (least == label).all():
-                break
-            label = least
-        joined = np.flatnonzero(label < np.arange(size))
-        a.append(ids[head + joined])
-        b.append(ids[head + label[joined]])
-    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+                region, place = np.full(len(signature), order, np.uint64), np.zeros(len(signature), np.uint64)
+                for level in range(DEPTH + FURTHER):
+                    hashes = signature[:, (order * DEPTH + level) % HASHES]
+                    if level < DEPTH:
+                        region = mix(region + hashes)
+                    else:
+                        place = place << np.uint64(8) | hashes & np.uint64(0xFF)
+                columns = [batch.column(0), pa.array(region.view(np.int64)), pa.array(place.view(np.int64)), marks]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "region", "place", "marks"])
+
+    return texts.select("id", "signature").mapInArrow(place, "id bigint, region bigint, place bigint, marks binary")
+
+
+def _sorted_orders(texts: DataFrame, region_texts: int) -> DataFrame:
+    """The rows of :func:`_placed`, sorted over all partitions.
+
+    A region lies in one partition, unless it is crowded.  Then it may be cut
+    between two neighbours, which are likely to meet in another order.
+    """
+    placed = _placed(texts)
+    sizes = placed.groupBy(F.col("region").alias("of_region")).agg(F.count(F.lit(1)).alias("n"))
+    crowded, n = materialize_counted(sizes.where(F.col("n") > region_texts).select("of_region"))
+    bounds = [F.col("region")]
+    if n:
+        placed = placed.join(crowded, F.col("region") == F.col("of_region"), "left")
+        bounds += [F.when(F.col("of_region").isNotNull(), F.col(c)) for c in ("place", "id")]
+    ranges = placed.repartitionByRange(partitions(texts), *bounds)
+    return ranges.select("id", "region", "place", "marks").sortWithinPartitions("region", "place", "id")
+
+
+def _candidates(placed: DataFrame, region_texts: int) -> DataFrame:
+    """Links (a, b with b < a) that join texts near each other in an order that may be similar."""
+    step = max(1, region_texts // 2)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = list(batches)
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows)
+        region, ids = np.asarray(table["region"]), np.asarray(table["id"])
+        marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint8).reshape(-1, MARKS)
+        heads = np.flatnonzero(np.append(True, region[1:] != region[:-1]))
+        sizes = np.diff(np.append(heads, len(region)))
+        pairs = heads[sizes == 2]
+        pairs = pairs[(marks[pairs] == marks[pairs + 1]).sum(axis=1) >= AGREEING]
+        a, b = [np.maximum(ids[pairs], ids[pairs + 1])], [np.minimum(ids[pairs], ids[pairs + 1])]
+        for head, size in zip(heads[sizes > 2].tolist(), sizes[sizes > 2].tolist(), strict=True):
+            # A crowded region is seen through windows that overlap by half.
+            for start in range(head, head + max(size - region_texts, 0) + step, step):
+                window = np.arange(start, min(start + region_texts, head + size))
+                window = window[np.argsort(ids[window])]
+                own, n = marks[window], len(window)
+                alike = np.array([(own == row).sum(axis=1) >= AGREEING for row in own])
+                label = np.arange(n)
+                while True:
+                    least = np.where(alike, label, n).min(axis=1)
+                    if (least == label).all():
+                        break
+                    label = least
+                joined = np.flatnonzero(label < np.arange(n))
+                a.append(ids[window[joined]])
+                b.append(ids[window[label[joined]]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
+
+    return placed.mapInArrow(join, "a bigint, b bigint")
 
 
 def _thinned(links: DataFrame) -> DataFrame:
@@ -357,23 +387,8 @@ def near_copy_groups(
     sets = full.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
     texts = materialize(sets)
 
-    regions = _regions(texts)
-    region = F.array("region")
-    crowded, n = _crowded(regions, "region", region_texts)
-    if n:
-        # Texts of a crowded region meet those that agree with them on more hashes
-        # and, as all of them are somewhat alike, some others; each order deals anew.
-        deeper, _ = _crowded(regions.join(crowded, F.col("region") == F.col("of_region"), "left_semi"), "deeper", region_texts)
-        regions = regions.join(crowded, F.col("region") == F.col("of_region"), "left").join(
-            deeper, F.col("deeper") == F.col("of_deeper"), "left"
-        )
-
-        def block(key: str) -> Column:
-            return F.xxhash64(key, F.pmod(F.xxhash64("id", key), F.ceil(F.coalesce(f"n_{key}", F.lit(1)) / region_texts)))
-
-        region = F.when(F.col("n_region").isNull(), region).otherwise(F.array(block("deeper"), block("region")))
-    dealt = regions.select(F.explode(region).alias("region"), "id", "marks").withColumn("part", F.pmod("region", F.lit(4 * partitions(docs))))
-    candidates = components(_thinned(materialize(dealt.groupBy("part").applyInArrow(_candidates, "a bigint, b bigint"))))
+    links = materialize(_candidates(_sorted_orders(texts, region_texts), region_texts))
+    candidates = components(_thinned(links))
 
     bodies = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     groups = components(_confirmed(bodies, candidates, width, percent, block_texts))

@@ -104,3 +104,17 @@ def test_components_of_chains_and_stars(spark):
     want = reachable(links, {i for link in links for i in link})
     got = {r.id: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
     assert got == {i: c for i, c in want.items() if i in got} and all(a == b for a, b in links if a not in got)
+
+
+def test_pairs_are_found_in_a_crowd(spark):
+    """All texts share a third of their words, so their regions are crowded; each has one near copy."""
+    rng = random.Random(9)
+    shared = [f"s{n}" for n in range(70)]
+    texts = []
+    for n in range(600):
+        own = [f"w{n}x{m}" for m in range(60)]
+        texts.append(" ".join(shared + own))
+        own[rng.randrange(60)] = "other"
+        texts.append(" ".join(shared + own))
+    got = near_copy_groups(documents(spark, texts), region_texts=16)
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i - i % 2 for i in range(len(texts))}
