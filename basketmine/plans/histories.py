@@ -80,7 +80,7 @@ def movie_rules_backtest(
 
     tested = materialize(later.select("basket_id").distinct().join(m, "basket_id", "left_semi"))
     known, next_films = (df.join(tested, "basket_id", "left_semi") for df in (m, later))
-    suggested = R.recommend(B.baskets_from_memberships(known), rules, rows).select("basket_id", "item")
+    suggested = R.recommend(known, rules, rows).select("basket_id", "item")
     films = (
         suggested.join(later.withColumn("hit", F.lit(1)), ["basket_id", "item"], "left")
         .groupBy("item")
