@@ -50,6 +50,31 @@ def test_backtest_by_hand(spark, histories_folder):
     assert got == [(2, 2, 1, 0.5, 0.5)]
 
 
+def test_backtest_equals_brute_force(spark, tmp_path):
+    """Rules with several films on the left, and viewers who went on or did not."""
+    rng = random.Random(8)
+    liked = {u: rng.sample((range(1, 6), range(4, 9))[u % 2], 4) + rng.sample(range(1, 12), 2) for u in range(60)}
+    rated = {(u, film): rng.random() < 0.7 for u, films in liked.items() for film in films}
+    old, new = dt.datetime(2025, 5, 1), dt.datetime(2026, 2, 1)
+    ratings = [rating(u, film, at=old if early else new) for (u, film), early in rated.items()]
+    folder = write_tables(spark, str(tmp_path), viewers=[viewer(u, "M") for u in range(60)], ratings=ratings)
+
+    known, later = ({u: {f for (v, f), e in rated.items() if v == u and e == early} for u in range(60)} for early in (True, False))
+    baskets = [own for own in known.values() if own]
+    support = {frozenset(x): sum(own.issuperset(x) for own in baskets) for k in range(1, 6) for x in itertools.combinations(range(1, 12), k)}
+    rules = [(x - {y}, y) for x, n in support.items() if len(x) > 1 and n >= 8 for y in x if n / support[x - {y}] >= 0.5]
+    tested = [u for u in range(60) if known[u] and later[u]]
+    want = {}
+    for film in range(1, 12):
+        lacking = [u for u in tested if film not in known[u]]
+        shown = [u for u in lacking if any(y == film and x <= known[u] for x, y in rules)]
+        hits = sum(film in later[u] for u in shown)
+        if shown:
+            want[film] = (len(shown), hits, hits / len(shown), sum(film in later[u] for u in lacking) / len(lacking))
+    got = {r.movie_id: tuple(r)[1:] for r in histories.movie_rules_backtest(spark, folder, s=8, c=0.5).collect()}
+    assert got == want and len(want) > 3 and max(len(x) for x, _ in rules) > 1
+
+
 def test_similar_films_by_hand(spark, histories_folder):
     got = {tuple(r) for r in rules.similar_movies(spark, histories_folder, n=1).collect()}
     assert got == {(1, 1, 2, 4, 4 / 6), (2, 1, 1, 4, 4 / 6), (3, 1, 1, 1, 1 / 6)}
