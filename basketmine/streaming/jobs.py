@@ -1,7 +1,7 @@
 """Streaming jobs over the rating and delivery tables.
 
-Every job reads its table as a file stream (``maxFilesPerTrigger`` sets the
-batch size), keeps progress and state in a checkpoint folder, writes through
+Every job reads its table as a file stream, in batches of about ``BATCH_BYTES``
+or of ``max_files_per_trigger`` files, keeps progress and state in a checkpoint folder, writes through
 an exactly-once ``foreachBatch`` sink, runs until the available input is
 consumed (``availableNow``), and returns the sink's current table.  Running a
 job again resumes from its checkpoint: consumed input is not read twice.
@@ -35,6 +35,10 @@ from basketmine.streaming.changelog import (
 
 LATE_AFTER_DAYS = 2
 
+# A batch costs seconds however small it is, so its size must not depend on how many files
+# the input is dealt over.
+BATCH_BYTES = 1 << 30
+
 
 def _key(*parts) -> str:
     return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()[:24]
@@ -48,10 +52,8 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_path(spark, path))
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(schema).option(*limit).parquet(source_path(spark, path))
 
 
 def _folders(spark, name, tables_dir, source, checkpoint, output):
@@ -86,7 +88,7 @@ def streaming_rating_ingest(
     source: str | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Delivered rating lines parsed continuously; bad lines quarantined.
 
@@ -121,7 +123,7 @@ def streaming_movie_support(
     source: str | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Distinct male raters per film, kept current as ratings stream in.
 
@@ -156,7 +158,7 @@ def windowed_movie_popularity(
     source: str | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Ratings per film per UTC day of rating, from the rating stream.
 
@@ -195,7 +197,7 @@ def streaming_viewer_baskets(
     source: str | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """First-case baskets maintained as ratings stream in; each batch upserts
     the baskets that changed."""

@@ -15,7 +15,7 @@ from basketmine.functions.times import older_than, utc_date
 from basketmine.plans import cases, deliveries
 from basketmine.sources import tables
 from basketmine.streaming import jobs
-from basketmine.streaming.changelog import source_path
+from basketmine.streaming.changelog import batch_ids, source_path
 
 
 def split_table(src: str, folder: str, parts: int) -> list[str]:
@@ -77,6 +77,14 @@ def test_viewer_baskets_survive_restart(spark, sf001, landing):
     assert got == rows_of(cases.viewer_baskets(spark, sf001))
 
 
+@pytest.mark.parametrize("job, written", [(jobs.streaming_viewer_baskets, "out")])
+def test_small_files_share_a_batch(spark, sf001, landing, job, written):
+    tmp_path, held = landing
+    release(tmp_path, held)
+    run(job, spark, sf001, tmp_path)
+    assert batch_ids(spark, str(tmp_path / written)) == [0]
+
+
 def test_windowed_popularity_keeps_every_timely_row(spark, sf001, landing):
     tmp_path, held = landing
     release(tmp_path, held)
