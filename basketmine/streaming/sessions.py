@@ -41,12 +41,16 @@ def merged_pieces(pieces: DataFrame) -> DataFrame:
     before = F.max("last").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("first") - before < GAP, 0).otherwise(1)
     numbered = pieces.withColumn("begins", begins).withColumn("session", F.sum("begins").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)))
+    # Most pieces are a session of their own and stay as they are.
+    alone = (F.col("begins") == 1) & (F.lead("begins", 1, 1).over(in_turn) == 1)
+    numbered = numbered.withColumn("alone", alone)
     # A row for each film, so that repeats go before the films of a session are gathered.
-    films = numbered.select("user_id", "session", "first", "last", "ratings", F.posexplode_outer("movies").alias("place", "movie_id"))
+    films = numbered.where("not alone").select("user_id", "session", "first", "last", "ratings", F.posexplode_outer("movies").alias("place", "movie_id"))
     once = F.when(F.coalesce("place", F.lit(0)) == 0, F.col("ratings")).otherwise(0)
-    return films.groupBy("user_id", "session").agg(
+    joined = films.groupBy("user_id", "session").agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum(once).alias("ratings"), F.collect_set("movie_id").alias("movies")
     ).drop("session")
+    return numbered.where("alone").select(*joined.columns).unionByName(joined)
 
 
 def _open_pieces(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
@@ -60,7 +64,7 @@ def viewing_sessions(
     source: str | None = None,
     checkpoint: str | None = None,
     output: str | None = None,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """When each viewer sat down to rate, until when, and how many ratings and films.
 
@@ -71,17 +75,15 @@ def viewing_sessions(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch.persist()
+        received = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        pieces = merged_pieces(session_pieces(batch).unionByName(_open_pieces(session, out, batch_id - 1))).persist()
         try:
-            received = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-            pieces = merged_pieces(session_pieces(batch).unionByName(_open_pieces(session, out, batch_id - 1))).persist()
             # Later ratings are received later, and at most two days after they were given.
             final = F.col("last") + GAP <= (received or 0) - LATE_AFTER_DAYS * MICROS_PER_DAY
             pieces.where(final).write.mode("overwrite").parquet(f"{out}/closed/batch_id={batch_id}")
             pieces.where(~final).write.mode("overwrite").parquet(f"{out}/open/batch_id={batch_id}")
-            pieces.unpersist()
         finally:
-            batch.unpersist()
+            pieces.unpersist()
 
     _run(_stream(spark, src, tables.RATINGS, max_files_per_trigger).writeStream.foreachBatch(add), cp)
     batches = batch_ids(spark, f"{out}/open")

@@ -16,6 +16,7 @@ from basketmine.plans import cases, deliveries
 from basketmine.sources import tables
 from basketmine.streaming import jobs
 from basketmine.streaming.changelog import batch_ids, source_path
+from basketmine.streaming.sessions import viewing_sessions
 
 
 def split_table(src: str, folder: str, parts: int) -> list[str]:
@@ -77,7 +78,7 @@ def test_viewer_baskets_survive_restart(spark, sf001, landing):
     assert got == rows_of(cases.viewer_baskets(spark, sf001))
 
 
-@pytest.mark.parametrize("job, written", [(jobs.streaming_viewer_baskets, "out")])
+@pytest.mark.parametrize("job, written", [(jobs.streaming_viewer_baskets, "out"), (viewing_sessions, "out/open")])
 def test_small_files_share_a_batch(spark, sf001, landing, job, written):
     tmp_path, held = landing
     release(tmp_path, held)
