@@ -14,6 +14,7 @@ stream from a landing folder or to keep several independent runs.
 from __future__ import annotations
 
 import hashlib
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,26 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
     return spark.readStream.schema(schema).option(*limit).parquet(source_path(spark, path))
 
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the rows of the state would look up every key once more.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Streams started inside keep their state in RocksDB: it may outgrow the memory."""
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def _folders(spark, name, tables_dir, source, checkpoint, output):
     src = source or tables.table_path(tables_dir, "rating_lines" if name == "rating_ingest" else "ratings")
     default_cp, default_out = stream_folders(spark, name, _key(tables_dir, src))
@@ -139,7 +160,8 @@ def streaming_movie_support(
         .groupBy("movie_id")
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), cp)
+    with _state_on_disk(spark):
+        _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out)), cp)
     return read_upserted(spark, out, ["movie_id"], SUPPORT)
 
 
