@@ -33,7 +33,8 @@ def multi_writer(writers: Sequence[tuple[Callable[[DataFrame], DataFrame], str]]
     """A ``foreachBatch`` function sending derived tables to several sinks."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if len(writers) > 1:
+            batch.persist()
         try:
             for derive, root in writers:
                 derive(batch).write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")

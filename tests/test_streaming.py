@@ -78,7 +78,7 @@ def test_viewer_baskets_survive_restart(spark, sf001, landing):
     assert got == rows_of(cases.viewer_baskets(spark, sf001))
 
 
-@pytest.mark.parametrize("job, written", [(jobs.streaming_viewer_baskets, "out"), (viewing_sessions, "out/open"), (jobs.streaming_movie_support, "out")])
+@pytest.mark.parametrize("job, written", [(jobs.streaming_viewer_baskets, "out"), (viewing_sessions, "out/open"), (jobs.streaming_movie_support, "out"), (jobs.windowed_movie_popularity, "out")])
 def test_small_files_share_a_batch(spark, sf001, landing, job, written):
     tmp_path, held = landing
     release(tmp_path, held)
