@@ -1,23 +1,35 @@
 """Who the films reach: quick answers from stored summaries, and full breakdowns.
 
-A film's summary is a theta sketch of the viewers who rated it.  Sketches are unions
-and intersections of each other at query time, so any film set is answered without
-reading ratings, and repeated ratings never inflate a count.
+A film's summary has the viewers who rated it, by hash; of a popular film only those
+whose hash is small.  All films keep the same viewers below a hash, so unions and
+intersections of summaries estimate those of the audiences: any film set is answered
+without reading ratings, and repeated ratings never inflate a count.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketmine.operators.baskets import item_support
 from basketmine.plans.cases import movie_memberships
 from basketmine.plans.resumable import finished, input_fingerprint
-from basketmine.runtime import materialize, work_dir
+from basketmine.runtime import materialize, materialize_counted, work_dir
 from basketmine.sources import tables
 
-# 2**15 viewers of a film are kept; above that, estimates are off by about half a percent.
+# About 2**15 viewers of a film are kept at least; above that, estimates are off by about half a percent.
 LOG_ENTRIES = 15
 
+HASH_BITS = 31
+
+# A summary lies in so many parts, by hash.  Counts of the parts add up.
+PARTS = 8
+
+# Questions answered together: they share the summaries of their films.
+QUESTIONS = 50_000
+
 # A breakdown has very many small sketches; 2**13 entries give about one percent.
 LOG_BREAKDOWN_ENTRIES = 13
 
@@ -25,24 +37,49 @@ TRAITS = ("gender", "age", "occupation")
 
 
 def audience_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``movie_id, viewers``: for each film a sketch of the male viewers who rated it."""
-    return movie_memberships(spark, tables_dir).groupBy(F.col("item").alias("movie_id")).agg(F.theta_sketch_agg("basket_id", LOG_ENTRIES).alias("viewers"))
+    """``movie_id, halvings, part, viewers``: the hashes of the male viewers who rated a film.
+
+    Hashes are halved in range until about ``2**LOG_ENTRIES`` viewers are left."""
+    m = materialize(movie_memberships(spark, tables_dir))
+    halvings = F.greatest(F.lit(0), F.floor(F.log2("support") - LOG_ENTRIES)).cast("int")
+    films = item_support(m).select("item", halvings.alias("halvings"))
+    hashed = m.select("item", F.pmod(F.xxhash64("basket_id"), F.lit(1 << HASH_BITS)).cast("int").alias("viewer"))
+    kept = hashed.join(films, "item").where(F.col("viewer") < F.pow(F.lit(2.0), HASH_BITS - F.col("halvings")))
+    return kept.groupBy(F.col("item").alias("movie_id"), "halvings", F.pmod("viewer", F.lit(PARTS)).alias("part")).agg(
+        F.array_sort(F.collect_set("viewer")).alias("viewers")
+    )
+
+
+def _answer(asked: pd.DataFrame, summaries: pd.DataFrame) -> pd.DataFrame:
+    """What one part of the summaries adds to the estimates of each set asked."""
+    films = {film: (halvings, viewers) for film, halvings, viewers in zip(summaries["movie_id"], summaries["halvings"], summaries["viewers"])}
+    any_of, all_of = np.zeros(len(asked)), np.zeros(len(asked))
+    for i, itemset in enumerate(asked["itemset"]):
+        own = [films[film] for film in itemset if film in films]
+        if not own:
+            continue
+        halvings = max(h for h, _ in own)
+        below = (1 << HASH_BITS - halvings) - 1
+        viewers = np.sort(np.concatenate([v if h == halvings else v[: np.searchsorted(v, below, "right")] for h, v in own]))
+        any_of[i] = (np.count_nonzero(viewers[1:] != viewers[:-1]) + (len(viewers) > 0)) * 2.0**halvings
+        if len(own) == len(itemset):
+            # A viewer of all films comes as often as there are films.
+            last = len(own) - 1
+            all_of[i] = np.count_nonzero(viewers[last:] == viewers[: len(viewers) - last]) * 2.0**halvings
+    return pd.DataFrame({"itemset": asked["itemset"], "est_any": any_of, "est_all": all_of})
 
 
 def audience_of_sets(summaries: DataFrame, itemsets: DataFrame) -> DataFrame:
     """``itemset, est_any, est_all`` for each distinct set of ``itemsets``: about how many
-    viewers rated any, and all, of its films.  Films without a summary have no viewers."""
-    asked = itemsets.select(F.array_sort(F.array_distinct("itemset")).alias("itemset")).where(F.size("itemset") > 0).distinct()
-    films = asked.select("itemset", F.explode("itemset").alias("movie_id"))
-    found = films.join(summaries, "movie_id").groupBy("itemset").agg(
-        F.theta_sketch_estimate(F.theta_union_agg("viewers", LOG_ENTRIES)).cast("double").alias("any"),
-        F.theta_sketch_estimate(F.theta_intersection_agg("viewers")).cast("double").alias("all"),
-        F.count(F.lit(1)).alias("films"),
-    )
-    est_all = F.when(F.col("films") == F.size("itemset"), F.col("all"))
-    return asked.join(found, "itemset", "left").select(
-        "itemset", F.coalesce("any", F.lit(0.0)).alias("est_any"), F.coalesce(est_all, F.lit(0.0)).alias("est_all")
-    )
+    viewers rated any, and all, of its films.  Films without a summary have no viewers.
+
+    Summaries are much larger than questions, so they are sent once for many questions."""
+    asked, rows = materialize_counted(itemsets.select(F.array_sort(F.array_distinct("itemset")).alias("itemset")).where(F.size("itemset") > 0).distinct())
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("itemset"), F.lit(-(-rows // QUESTIONS) or 1)))
+    films = asked.select("block", F.explode("itemset").alias("movie_id")).distinct().join(summaries, "movie_id")
+    parts = asked.select("itemset", F.col("block").alias("of_block"), F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("of_part"))
+    answers = parts.groupBy("of_block", "of_part").cogroup(films.groupBy("block", "part")).applyInPandas(_answer, "itemset array<bigint>, est_any double, est_all double")
+    return answers.groupBy("itemset").agg(F.sum("est_any").alias("est_any"), F.sum("est_all").alias("est_all"))
 
 
 def film_set_audience(spark: SparkSession, tables_dir: str, itemsets: DataFrame) -> DataFrame:
@@ -52,7 +89,7 @@ def film_set_audience(spark: SparkSession, tables_dir: str, itemsets: DataFrame)
     questions read no ratings.
     """
     loaded = [tables.table_path(tables_dir, name) for name in ("viewers", "ratings")]
-    path = work_dir(spark, "audience_summaries", key=input_fingerprint(spark, loaded))
+    path = work_dir(spark, "audience_hashes", key=input_fingerprint(spark, loaded))
     if not finished(spark, path):
         audience_summaries(spark, tables_dir).write.mode("overwrite").parquet(path)
     return audience_of_sets(spark.read.parquet(path), itemsets)

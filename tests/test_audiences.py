@@ -6,7 +6,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
-from conftest import rows_of
+from conftest import rating, rows_of, viewer, write_tables
 
 from basketmine.plans import audiences, cases
 
@@ -33,6 +33,19 @@ def test_sets_asked_by_hand(spark, tiny):
     assert rows_of(audiences.film_set_audience(spark, tiny, asked)) == [((2, 5), 4.0, 0.0), ((2, 10), 4.0, 3.0), ((5,), 0.0, 0.0), ((7, 10), 4.0, 0.0)]
 
 
+def test_popular_films_keep_a_share_of_viewers(spark, tmp_path, monkeypatch):
+    """Films 1 and 2 have 3000 and 2000 viewers, 1000 of them in common; about 512 to 1024 are kept."""
+    monkeypatch.setattr(audiences, "LOG_ENTRIES", 9)
+    ratings = [rating(u, 1) for u in range(3000)] + [rating(u, 2) for u in range(2000, 4000)] + [rating(u, 3) for u in range(50)]
+    folder = write_tables(spark, str(tmp_path), viewers=[viewer(u, "M") for u in range(4000)], ratings=ratings)
+    summaries = audiences.audience_summaries(spark, folder)
+    assert {r.movie_id: r.halvings for r in summaries.collect()} == {1: 2, 2: 1, 3: 0}
+    asked = spark.createDataFrame([([1, 2],), ([1, 3],), ([3],)], "itemset array<bigint>")
+    got = {tuple(r.itemset): (r.est_any, r.est_all) for r in audiences.audience_of_sets(summaries, asked).collect()}
+    assert got[3,] == (50, 50)
+    assert abs(got[1, 2][0] - 4000) < 400 and abs(got[1, 2][1] - 1000) < 400 and abs(got[1, 3][0] - 3000) < 300 and got[1, 3][1] < 150
+
+
 def test_breakdown_counts_each_viewer_once(spark, odd):
     traits, raters = defaultdict(set), defaultdict(set)
     for r in spark.read.parquet(f"{odd}/viewers.parquet").collect():
