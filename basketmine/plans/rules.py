@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from basketmine.operators import baskets as B
 from basketmine.operators import rules as R
-from basketmine.operators.mining import mine_levelwise, pair_support
+from basketmine.operators.mining import mine_levelwise
+from basketmine.operators.pairs import best_of_each, chosen_pairs
 from basketmine.plans.cases import FIRST_CASE_SHARE, SECOND_CASE_SHARE, movie_memberships, resolve_support, viewer_memberships
-from basketmine.runtime import broadcast_if_small, check_positive, check_support, materialize, materialize_counted
+from basketmine.runtime import check_positive, check_support, materialize, materialize_counted
 
 DEFAULT_CONFIDENCE = 0.6
 
@@ -86,15 +87,9 @@ def similar_movies(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     with its own, as a share of all who rated either (ties to the smaller id)."""
     n = check_positive("n", n)
     m = materialize(movie_memberships(spark, tables_dir))
-    held, films = materialize_counted(B.item_support(m))
-
-    def raters(film: str) -> DataFrame:
-        return broadcast_if_small(held.select(F.col("item").alias(film), F.col("support").alias(f"of_{film}")), films)
-
-    pairs = pair_support(m).join(raters("first"), "first").join(raters("second"), "second")
-    scored = pairs.withColumn("similarity", F.col("support") / (F.col("of_first") + F.col("of_second") - F.col("support")))
-    ways = [F.struct(F.col(a).alias("movie_id"), F.col(b).alias("similar_id")) for a, b in (("first", "second"), ("second", "first"))]
-    both = scored.select(F.inline(F.array(*ways)), F.col("support").alias("common"), "similarity")
-    best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_id")
-    ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
-    return ranked.select("movie_id", "rank", "similar_id", "common", "similarity")
+    near = chosen_pairs(m, best_of_each(n, lambda common, held, other_held: common / (held + other_held - common)), both_ways=True)
+    best = Window.partitionBy("item").orderBy(F.desc("score"), "other")
+    ranked = near.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.select(
+        F.col("item").alias("movie_id"), "rank", F.col("other").alias("similar_id"), F.col("support").alias("common"), F.col("score").alias("similarity")
+    )
