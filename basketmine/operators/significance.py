@@ -7,13 +7,17 @@ logarithms, so they stay finite however small.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LN_10 = float(np.log(10))
 
+# Logarithms of factorials that a task keeps at most, 8 bytes each.
+LOOKED_UP = 20_000_000
+
 # Logarithms of small factorials; larger ones follow from Stirling's series.
 _SMALL = np.concatenate([[0.0], np.cumsum(np.log(np.arange(1, 64)))])
 
@@ -26,13 +30,25 @@ def log_factorial(n: np.ndarray) -> np.ndarray:
     return np.where(n < 64, _SMALL[np.minimum(n, 63)], large)
 
 
-def log_choose(n: np.ndarray, k: np.ndarray) -> np.ndarray:
+@lru_cache(1)
+def log_factorials(n: int):
+    """:func:`log_factorial` for numbers up to ``n``, looked up where they fit in memory."""
+    return log_factorial(np.arange(n + 1)).take if n <= LOOKED_UP else log_factorial
+
+
+def log_choose(n: np.ndarray, k: np.ndarray, log_factorial=log_factorial) -> np.ndarray:
     return log_factorial(n) - log_factorial(k) - log_factorial(n - k)
 
 
+def log_same(n: int, a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """The logarithm of the chance that ``a`` and ``b`` of ``n`` baskets share exactly ``shared``."""
+    known = log_factorials(n)
+    return log_choose(b, shared, known) + log_choose(n - b, a - shared, known) - log_choose(np.full_like(a, n), a, known)
+
+
 def log_tail(n: int, a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> np.ndarray:
     """The logarithm of the chance that ``a`` and ``b`` of ``n`` baskets share ``shared`` or more."""
-    first = log_choose(b, shared) + log_choose(n - b, a - shared) - log_choose(np.full_like(a, n), a)
+    first = log_same(n, a, b, shared)
     # Each further term is the one before it times a falling ratio.
     total, term, k = np.ones(len(a)), np.ones(len(a)), shared.astype(float)
     open_rows = np.arange(len(a))
@@ -45,16 +61,21 @@ def log_tail(n: int, a: np.ndarray, b: np.ndarray, shared: np.ndarray) -> np.nda
     return np.minimum(first + np.log(total), 0.0)
 
 
-def log10_tail(n: int):
-    """:func:`log_tail` as a function of three columns, with decimal logarithms.
-
-    Columns are worked on in batches; no row is handled on its own."""
+def beyond_chance(n: int, bound: float):
+    """Chooses the pairs that share more of ``n`` baskets than expected, with a decimal
+    logarithm of the chance of at most ``bound``, for :func:`~basketmine.operators.pairs.chosen_pairs`."""
 
-    @F.pandas_udf("double")
-    def tail(a: pd.Series, b: pd.Series, shared: pd.Series) -> pd.Series:
-        return pd.Series(log_tail(n, *(c.to_numpy(np.int64) for c in (a, b, shared))) / LN_10)
+    def choose(support: np.ndarray, held: np.ndarray, other_held: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        row, column = np.nonzero(support > held * other_held / n)
+        a, b, shared = held[row, 0], other_held[0, column], support[row, column].astype(np.int64)
+        # The chance to share exactly as many is the smaller one, and quicker to find.
+        likely = log_same(n, a, b, shared) <= bound * LN_10 + 1e-6
+        row, column, a, b, shared = (x[likely] for x in (row, column, a, b, shared))
+        score = log_tail(n, a, b, shared) / LN_10
+        kept = score <= bound
+        return row[kept], column[kept], score[kept]
 
-    return tail
+    return choose
 
 
 def testable_pairs(held: DataFrame, n: int, alpha: float) -> int:

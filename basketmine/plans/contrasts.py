@@ -5,15 +5,17 @@ from __future__ import annotations
 from fractions import Fraction
 from math import ceil
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.operators import baskets as B
-from basketmine.operators.mining import mine_levelwise, pair_support
-from basketmine.operators.significance import log10_tail, testable_pairs
+from basketmine.operators.mining import mine_levelwise
+from basketmine.operators.pairs import chosen_pairs
+from basketmine.operators.significance import beyond_chance, testable_pairs
 from basketmine.operators.support import set_matches
 from basketmine.plans.cases import FEMALE, MALE, movie_memberships
-from basketmine.runtime import broadcast_if_small, materialize, materialize_counted
+from basketmine.runtime import materialize
 from basketmine.sources import tables
 
 
@@ -63,13 +65,10 @@ def significant_movie_pairs(spark: SparkSession, tables_dir: str, alpha: float =
         raise ValueError("alpha must be in (0, 1)")
     m = materialize(movie_memberships(spark, tables_dir))
     n = m.select("basket_id").distinct().count()
-    films, rows = materialize_counted(B.item_support(m).select(F.col("item").alias("film"), F.col("support").alias("held")))
-    tests = testable_pairs(films.groupBy("held").agg(F.count(F.lit(1)).alias("films")), n, alpha)
-    pairs = pair_support(m)
-    for side, of in (("first", "n_a"), ("second", "n_b")):
-        pairs = pairs.join(broadcast_if_small(films.select(F.col("film").alias(side), F.col("held").alias(of)), rows), side)
-    expected = F.col("n_a") * F.col("n_b") / F.lit(n)
-    likely = pairs.withColumn("expected", expected).where(F.col("support") > F.col("expected"))
-    scored = likely.withColumn("log10_p", log10_tail(n)("n_a", "n_b", "support"))
-    bound = F.log10(F.lit(alpha)) - F.log10(F.lit(float(tests)))
-    return scored.where(F.col("log10_p") <= bound).select("first", "second", F.col("support").cast("bigint").alias("support"), "expected", "log10_p")
+    tests = testable_pairs(B.item_support(m).groupBy(F.col("support").alias("held")).agg(F.count(F.lit(1)).alias("films")), n, alpha)
+    bound = np.log10(alpha) - np.log10(float(tests))
+    found = chosen_pairs(m, beyond_chance(n, bound))
+    return found.select(
+        F.least("item", "other").alias("first"), F.greatest("item", "other").alias("second"), "support",
+        (F.col("held") * F.col("other_held") / F.lit(n)).alias("expected"), F.col("score").alias("log10_p"),
+    )
