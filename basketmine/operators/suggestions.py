@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketmine.operators.baskets import item_support
-from basketmine.operators.mining import pair_support
+from basketmine.operators.pairs import best_of_each, chosen_pairs
 from basketmine.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small, materialize, materialize_counted
 
 PRIOR = 5
@@ -62,10 +62,9 @@ def suggest(memberships: DataFrame, n: int) -> DataFrame:
     baskets = memberships.select("basket_id").distinct().count()
     popular, items = materialize_counted(by_popularity(memberships))
     popular = broadcast_if_small(popular, items)
-    pairs = pair_support(memberships).where(F.col("support") >= LEAST_TOGETHER)
-    ways = [F.struct(F.col(a).alias("item"), F.col(b).alias("other")) for a, b in (("first", "second"), ("second", "first"))]
+    pairs = chosen_pairs(memberships, best_of_each(VOTES, lambda support, held, other_held: support, LEAST_TOGETHER), both_ways=True)
     together = Window.partitionBy("item").orderBy(F.desc("support"), "other")
-    strongest = pairs.select(F.inline(F.array(*ways)), "support").withColumn("nth", F.row_number().over(together)).where(F.col("nth") <= VOTES)
+    strongest = pairs.select("item", "other", "support").withColumn("nth", F.row_number().over(together)).where(F.col("nth") <= VOTES)
     share = F.lit(WHOLE) / (F.col("held") + PRIOR)
     vote = F.struct(F.col("other").alias("item"), F.floor(F.col("support") * share).alias("votes"))
     votes = materialize(strongest.join(popular, "item").groupBy("item").agg(F.collect_list(vote).alias("votes")))
