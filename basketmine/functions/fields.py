@@ -34,7 +34,7 @@ def field(fields: Column, n: int) -> Column:
 
 def trim_blanks(c: Column) -> Column:
     """Trim spaces and tabs from both ends."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+\z", "")
+    return F.trim(c, F.lit(" \t"))
 
 
 def parse_long(c: Column) -> Column:

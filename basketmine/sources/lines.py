@@ -42,7 +42,8 @@ class InvalidLinesError(ValueError):
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_f", split_fields(F.col("line")))
+    # Filters don't move below an explode, where they would split the line anew for every field.
+    return lines.select("*", F.explode(F.array(split_fields(F.col("line")))).alias("_f"))
 
 
 def _id(n: int) -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketmine.functions.fields import trim_blanks
 from basketmine.sources import lines as L
 
 T0 = dt.datetime(2026, 8, 1)
@@ -91,3 +93,15 @@ def test_read_text_files(spark, tmp_path):
     (tmp_path / "a.dat").write_text("1::2::3::4\n5::6\n")
     got = L.parse_rating_lines(L.read_lines(spark, str(tmp_path)))
     assert sorted((r["user_id"], r["movie_id"]) for r in got.collect()) == [(1, 2), (5, 6)]
+
+
+def test_each_line_is_split_once(spark):
+    lines = spark.range(9).selectExpr("id line_id", "timestamp_seconds(id) delivered_at", "string(id) line")
+    for read in (L.parse_rating_lines, L.rejected_rating_lines, L.parse_viewer_lines, L.rejected_viewer_lines):
+        assert read(lines)._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
+def test_blanks_around_ids(spark):
+    line = " \t1\t ::\t 2 3\t"
+    row = spark.range(1).select(trim_blanks(F.lit(line)).alias("trimmed"), trim_blanks(F.lit("\n 1\r")).alias("kept")).first()
+    assert tuple(row) == ("1\t ::\t 2 3", "\n 1\r")
