@@ -4,7 +4,7 @@ Any sets may be asked about.  Their beginnings form a tree: a basket that holds
 first items of a set is joined with its own memberships to see whether it holds the
 next one too.  So work follows what baskets hold, no basket is searched, and a basket
 with a huge share of all items is spread over all tasks, as every join has the item or
-the set in its key.  :mod:`basketmine.operators.mining` counts the sets that it forms
+the set in its key.  Only memberships of items that some set needs next are sent to it.  :mod:`basketmine.operators.mining` counts the sets that it forms
 itself.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketmine.runtime import broadcast_if_small, materialize
+from basketmine.runtime import BROADCAST_ROW_LIMIT, broadcast_if_small, materialize
 
 
 def set_matches(memberships: DataFrame, itemsets: DataFrame, since: str | None = None) -> DataFrame:
@@ -31,7 +31,8 @@ def set_matches(memberships: DataFrame, itemsets: DataFrame, since: str | None =
     nodes = materialize(
         nodes.select("node", "whole", length.alias("k"), F.slice("node", F.lit(1), length - 1).alias("start"), F.element_at("node", -1).alias("item"))
     )
-    sizes = {r["k"]: r["count"] for r in nodes.groupBy("k").count().collect()}
+    counted = nodes.groupBy("k").agg(F.count(F.lit(1)).alias("nodes"), F.count_distinct("item").alias("items")).collect()
+    sizes, items = ({r["k"]: r[c] for r in counted} for c in ("nodes", "items"))
     held, found = None, None
     for k in sorted(sizes):
         steps = broadcast_if_small(nodes.where(F.col("k") == k).drop("k"), sizes[k])
@@ -40,6 +41,8 @@ def set_matches(memberships: DataFrame, itemsets: DataFrame, since: str | None =
         else:
             begun = held.select("basket_id", F.col("node").alias("start"), *(F.col(c).alias("_since") for c in dated))
             own = memberships.select("basket_id", "item", *dated)
+            if items[k] <= BROADCAST_ROW_LIMIT:
+                own = own.join(F.broadcast(nodes.where(F.col("k") == k).select("item").distinct()), "item", "left_semi")
             held = begun.join(steps, "start").join(own, ["basket_id", "item"])
             held = held.withColumn(since, F.greatest(since, "_since")) if since else held
         held = held.select("basket_id", "node", "whole", *dated)

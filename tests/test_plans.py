@@ -50,3 +50,10 @@ def test_matches_are_equi_joins_of_memberships(spark):
         (1, (1, 2), 5), (1, (1, 2, 3), 5), (1, (2,), 5), (1, (2, 3), 5), (2, (2,), 0), (2, (2, 3), 0)
     ]
     assert set_matches(m, sets.limit(0)).count() == 0
+
+
+def test_matches_only_send_items_that_a_set_needs_next(spark):
+    m = spark.createDataFrame([(1, 1), (1, 2), (1, 3)], "basket_id bigint, item bigint")
+    found = set_matches(m, spark.createDataFrame([([1, 2],)], "itemset array<bigint>"))
+    assert "LeftSemi" in plan(found)
+    assert [(r["basket_id"], r["itemset"]) for r in found.collect()] == [(1, [1, 2])]
