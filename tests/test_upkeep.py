@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from conftest import rating, rows_of, viewer, write_tables
 
 from basketmine.plans import cases, deliveries
 from basketmine.plans.upkeep import KeptSets, movie_set_changes
+from basketmine.sources import tables
 
 
 def expected_changes(before, per_day):
@@ -74,3 +77,25 @@ def test_a_repeated_delivery_changes_nothing(spark, tiny, tmp_path):
     once = rows_of(state.frequent()), rows_of(state.changes())
     state.apply(dt.date(2026, 8, 1), lines.limit(0), lines)
     assert (rows_of(state.frequent()), rows_of(state.changes())) == once and len(state.applied()) == 2
+
+
+def test_waiting_deliveries_are_applied_in_one_go(spark, tmp_path):
+    """They give what one at a time gives, and write one part of the state."""
+    days = [dt.date(2026, 8, d) for d in (1, 2, 5)]
+    at = [dt.datetime(d.year, d.month, d.day, 23) for d in days]
+    viewers, ratings = [viewer(u, "M") for u in range(6)], [rating(u, m) for u in range(6) for m in range(u + 1)]
+    rated = [(1, at[0], "0::4::5::0"), (2, at[1], "1::4::5::0"), (3, at[1], "0::4::5::0"), (4, at[2], "7::4::5::0"), (5, at[0], "8::5::5::0")]
+    joined = [(1, at[1], "7::M::25::1::0"), (2, at[2], "8::M::25::1::0")]
+    folder = write_tables(spark, f"{tmp_path}/tables", viewers=viewers, ratings=ratings, rating_lines=rated, viewer_lines=joined)
+    lines = tables.viewer_lines(spark, folder), tables.rating_lines(spark, folder)
+    together, single = KeptSets(spark, f"{tmp_path}/together"), KeptSets(spark, f"{tmp_path}/single")
+    for state in (together, single):
+        state.begin(tables.viewers(spark, folder), tables.ratings(spark, folder))
+    together.apply_new(*lines)
+    for day in days:
+        single.apply(day, *(part.where(F.to_date("delivered_at") == F.lit(day)) for part in lines))
+    assert [r["delivery"] for r in together.applied()] == [None, *days]
+    assert len({r["part"] for r in together.applied()}) == 2
+    assert [(r["baskets"], r["min_support"]) for r in single.applied()] == [(r["baskets"], r["min_support"]) for r in together.applied()]
+    assert rows_of(single.changes()) == rows_of(together.changes()) != []
+    assert rows_of(single.frequent()) == rows_of(together.frequent())
