@@ -15,6 +15,7 @@ times still has few windows for it.
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,16 @@ from basketmine.runtime import broadcast_if_small, check_positive, materialize,
 # Events of a basket that one task pairs with the basket's windows.
 LONG_HISTORY = 10_000
 
+# Endings that one task joins.  They meet in many more runs, which the task then holds in
+# memory, so the size of what is shuffled says too little about the tasks needed.
+TASK_ENDINGS = 250_000
+
+
+def _dealt(df: DataFrame, endings: int, *keys: str) -> DataFrame:
+    """``df`` in as many tasks as ``endings`` rows need; Spark decides where one is enough."""
+    tasks = ceil(endings / TASK_ENDINGS)
+    return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *keys) if tasks > 1 else df
+
 
 def _windows(endings: DataFrame, gap: int) -> DataFrame:
     """``basket_id, parts, run_id, end_id, first, opens, closes``: when the next item may come,
@@ -36,10 +47,12 @@ def _windows(endings: DataFrame, gap: int) -> DataFrame:
     )
 
 
-def _longer(endings: DataFrame, gap: int) -> DataFrame:
-    """``basket_id, parts, start_id, end_id, at``: where runs that are one item longer can end."""
+def _longer(endings: DataFrame, rows: int, gap: int) -> DataFrame:
+    """``basket_id, parts, start_id, end_id, at``: where runs that are one item longer can end.
+    ``rows`` is the number of ``endings``."""
     part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    before = _windows(endings, gap).select(
+    keys = ["basket_id", "shared", "part"]
+    before = _windows(_dealt(endings, rows, "basket_id", "run_id"), gap).select(
         "basket_id", F.col("end_id").alias("shared"), part.alias("part"), F.col("run_id").alias("start"), "first", "opens", "closes"
     )
     after = endings.select(
@@ -47,7 +60,7 @@ def _longer(endings: DataFrame, gap: int) -> DataFrame:
         "parts", F.col("run_id").alias("end"), "last", "at",
     )
     return (
-        before.join(after, ["basket_id", "shared", "part"])
+        _dealt(before, rows, *keys).join(_dealt(after, rows, *keys), keys)
         .where("at > opens and at <= closes and first != last")
         .select("basket_id", "parts", F.col("start").alias("start_id"), F.col("end").alias("end_id"), "at")
     )
@@ -85,10 +98,10 @@ def mine_runs(events: DataFrame, min_support: int, gap: dt.timedelta, distinct:
     keys = ["item"]
     while rows:
         known = broadcast_if_small(found.select(*keys, *(c for c in ("run_id", "start_id", "end_id") if c not in keys), *ends), rows)
-        endings = materialize(endings.join(known, keys).select("basket_id", "parts", "run_id", "start_id", "end_id", "first", "last", "at"))
+        endings, n = materialize_counted(endings.join(known, keys).select("basket_id", "parts", "run_id", "start_id", "end_id", "first", "last", "at"))
         starts = found.select(F.col("run_id").alias("start_id"), F.col("run").alias("start"))
         lasts = found.select(F.col("run_id").alias("end_id"), F.element_at("run", -1).alias("last"))
-        endings, keys = _longer(endings, gap), ["start_id", "end_id"]
+        endings, keys = _longer(endings, n, gap), ["start_id", "end_id"]
         found, rows = materialize_counted(
             frequent(endings, *keys).join(starts, "start_id").join(lasts, "end_id")
             .select(*keys, F.array_append("start", F.col("last")).alias("run"), "support", F.monotonically_increasing_id().alias("run_id"))

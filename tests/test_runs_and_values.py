@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from fractions import Fraction
 
 import pytest
@@ -41,6 +42,17 @@ def test_runs_equal_brute_force(spark, monkeypatch, long_history):
     assert sorted(got) == sorted(want) and max(k for _, k, _ in want) > 2
 
 
+def test_more_endings_are_joined_by_more_tasks(spark, monkeypatch):
+    """Every viewer rates film 2 just after film 1; 24 endings, 2 for a task."""
+    monkeypatch.setattr(runs, "TASK_ENDINGS", 2)
+    rows = [(b, 1, film, 0, 0, film, film, film) for b in range(12) for film in (1, 2)]
+    names = "basket_id bigint, parts int, run_id bigint, start_id bigint, end_id bigint, first bigint, last bigint, at bigint"
+    longer = runs._longer(spark.createDataFrame(rows, names), len(rows), 5)
+    text = longer._jdf.queryExecution().executedPlan().toString()
+    assert {int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", text)} == {12}
+    assert sorted((r.basket_id, r.start_id, r.end_id, r.at) for r in longer.collect()) == [(b, 1, 2, 2) for b in range(12)]
+
+
 def test_runs_by_hand(spark, tmp_path):
     """Film 3 follows 1 only through 2; viewer 2 needs the second rating of film 1."""
     rated = [(1, 1, 0), (1, 2, 20), (1, 3, 40), (2, 1, 0), (2, 1, 60), (2, 2, 90), (2, 3, 120), (3, 1, 0), (3, 2, 0), (4, 1, 0), (4, 2, 1)]
